@@ -365,3 +365,64 @@ def explorer_rows(spark, tables_dir):
 
 def time_order(spark, tables_dir):
     return explorer.time_order(Inputs(spark, tables_dir).readings)
+
+
+# Writing runs. Each gets a fresh folder under the session's checkpoint folder.
+
+
+def catch_up(spark, tables_dir, today=DEFAULT_TODAY, layout="partitioned", work_dir=None):
+    """Run the nightly catch-up over the tables folder into a fresh store."""
+    from airvault.plans.catch_up import run_catch_up
+    from airvault.storage import shared_work_dir
+
+    work = work_dir or shared_work_dir(spark, "catch-up")
+    i = Inputs(spark, tables_dir)
+    return run_catch_up(
+        spark,
+        registry_pages=i.table("registry_pages"),
+        payloads=i.table("history_payloads"),
+        station_directory=i.table("station_directory"),
+        listing_table=i.table("archive_listing"),
+        store_root=f"{work}/store",
+        work_dir=f"{work}/run",
+        today=today,
+        layout=layout,
+    )
+
+
+def incremental_archive(spark, tables_dir, today=DEFAULT_TODAY):
+    """Rows the nightly catch-up writes, read back from the archive it wrote."""
+    return catch_up(spark, tables_dir, today).written_rows()
+
+
+def advance_inventory(spark, tables_dir, today=DEFAULT_TODAY):
+    """The inventory after the catch-up: stored station-days plus those written."""
+    return catch_up(spark, tables_dir, today).inventory
+
+
+def named_file_sink(spark, tables_dir, base=DEFAULT_ARCHIVE_PREFIX):
+    """Write the first usable landing of each station-day as one named file; receipts."""
+    from airvault.sinks.named_files import write_named_files
+    from airvault.storage import shared_work_dir
+
+    work = shared_work_dir(spark, "named-files")
+    first = history.first_landings(Inputs(spark, tables_dir).parsed, ["station", "date"])
+    rows = history.annotate_readings(first)
+    return write_named_files(rows, f"{work}/store", f"{work}/receipts", base)
+
+
+def manifest_sink(spark, tables_dir, generated_at=None, bucket_base=None):
+    """Publish the manifest JSON document and read it back as one row."""
+    from airvault.sinks.manifest import (
+        DEFAULT_BUCKET_BASE, DEFAULT_GENERATED_AT, manifest_document, publish_manifest,
+    )
+    from airvault.sources.manifest import MANIFEST_SCHEMA
+    from airvault.storage import shared_work_dir
+
+    doc = manifest_document(
+        Inputs(spark, tables_dir).manifest,
+        generated_at or DEFAULT_GENERATED_AT,
+        bucket_base or DEFAULT_BUCKET_BASE,
+    )
+    path = publish_manifest(doc, shared_work_dir(spark, "manifest"))
+    return spark.read.schema(MANIFEST_SCHEMA).option("multiLine", True).json(path)

@@ -102,3 +102,21 @@ def timestamp_render(readings: DataFrame) -> DataFrame:
 def numeric_coercion(readings: DataFrame) -> DataFrame:
     sensors = readings.select("sensor").distinct()
     return sensors.select("sensor", F.col("sensor").cast("double").alias("sensor_double"))
+
+
+# Samples outside their stored day, in SQL over the readings table.
+OUT_OF_DAY_SAMPLES_SQL = """
+SELECT station, date, sensor, time_stamp,
+       CASE WHEN epoch_us(time_stamp) < (date - DATE '1970-01-01') * 86400000000 THEN 'before' ELSE 'after' END AS side
+FROM air_readings
+WHERE epoch_us(time_stamp) < (date - DATE '1970-01-01') * 86400000000
+   OR epoch_us(time_stamp) >= (date - DATE '1970-01-01' + 1) * 86400000000
+"""
+
+# Rows stored more than once, in SQL over the readings table.
+REPEATED_SAMPLES_SQL = f"""
+SELECT station, date, sensor, time_stamp, count(*) AS copies
+FROM air_readings
+GROUP BY {", ".join(READING_COLUMNS)}
+HAVING count(*) > 1
+"""

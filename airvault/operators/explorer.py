@@ -186,3 +186,16 @@ def time_order(readings: DataFrame) -> DataFrame:
     """Each row with its rank in time inside its station; equal times share a rank."""
     day = F.floor(F.unix_seconds(F.col("time_stamp")) / F.lit(86400))
     return bucketed_rank(readings, ["station"], day, [F.col("time_stamp").asc()], "rank", ties_share=True)
+
+
+# Each station's seven latest stored dates, in SQL over the readings table.
+RECENT_DAYS_WINDOW_SQL = """
+WITH stored AS (SELECT DISTINCT station, date FROM air_readings),
+ranked AS (SELECT station, date, row_number() OVER (PARTITION BY station ORDER BY date DESC) AS recency FROM stored)
+SELECT station, date, CAST(recency AS INTEGER) AS recency FROM ranked WHERE recency <= 7
+"""
+
+# Every row with its time rank inside its station, in SQL over the readings table.
+TIME_ORDER_SQL = """
+SELECT *, rank() OVER (PARTITION BY station ORDER BY time_stamp) AS rank FROM air_readings
+"""

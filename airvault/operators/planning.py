@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from airvault.functions import date_literal, day_start_epoch
 from airvault.schema import API_MEASURE_FIELDS, PARTITION_KEYS
+from airvault.sources.listing import INVENTORY_SQL
+from airvault.sources.registry import DEPLOYMENT_KEYS_SQL
 
 SPINE_COLUMNS = ["page_no", "pos", "station", "sensor", "date"]
 
@@ -99,3 +101,25 @@ def chosen_landings(plan: DataFrame, payloads: DataFrame, first: DataFrame) -> D
 def advance_inventory(inventory: DataFrame, written: DataFrame) -> DataFrame:
     """The inventory plus the station-days this run wrote."""
     return inventory.select(*PARTITION_KEYS).unionByName(written.select(*PARTITION_KEYS)).distinct()
+
+
+# The fetch plan for a run on 2024-04-01, in SQL over the page and listing tables.
+FETCH_PLAN_SQL = f"""
+WITH keys AS ({DEPLOYMENT_KEYS_SQL}),
+inventory AS ({INVENTORY_SQL}),
+valid AS (
+  SELECT * FROM keys
+  WHERE station IS NOT NULL AND station <> '' AND sensor IS NOT NULL AND deployment_date IS NOT NULL
+), spine AS (
+  SELECT page_no, pos, station, sensor,
+         CAST(unnest(generate_series(CAST(deployment_date AS TIMESTAMP), TIMESTAMP '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS date
+  FROM valid WHERE deployment_date <= DATE '2024-03-31'
+), missing AS (
+  SELECT s.* FROM spine s ANTI JOIN inventory i ON s.station = i.station AND s.date = i.date
+)
+SELECT station, date,
+       first(sensor ORDER BY page_no, pos) AS sensor,
+       first(page_no ORDER BY page_no, pos) AS page_no,
+       first(pos ORDER BY page_no, pos) AS pos
+FROM missing GROUP BY station, date
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airvault.functions import display_name, iso_date_text, station_label as _label
 from airvault.operators.ranking import global_position
-from airvault.sources.registry import has_station
+from airvault.sources.listing import INVENTORY_SQL
+from airvault.sources.registry import DEPLOYMENT_KEYS_SQL, has_station
 
 
 def first_deployment(keys: DataFrame) -> DataFrame:
@@ -163,3 +164,43 @@ def station_id_variants(keys: DataFrame, inventory: DataFrame) -> DataFrame:
         .otherwise(F.lit("both"))
     )
     return ids.join(known, on="_norm", how="inner").select("station", "known_station", kind.alias("kind"))
+
+
+# The station manifest in SQL over the page, listing and directory tables.
+STATION_MANIFEST_SQL = f"""
+WITH keys AS ({DEPLOYMENT_KEYS_SQL}),
+inventory AS ({INVENTORY_SQL}),
+first_dep AS (
+  SELECT station, first(deployment_date ORDER BY page_no, pos) AS deployment_date
+  FROM keys WHERE station IS NOT NULL AND station <> '' GROUP BY station
+), by_station AS (
+  SELECT station, list(CAST(date AS VARCHAR) ORDER BY date) AS dates FROM inventory GROUP BY station
+), meta AS (
+  SELECT station, last(name ORDER BY pos) AS name, last(latitude ORDER BY pos) AS lat,
+         last(longitude ORDER BY pos) AS lon, last(elevation ORDER BY pos) AS elevation
+  FROM station_directory WHERE station IS NOT NULL AND station <> '' GROUP BY station
+), ids AS (
+  SELECT coalesce(f.station, b.station) AS id, f.deployment_date, b.dates
+  FROM first_dep f FULL OUTER JOIN by_station b ON f.station = b.station
+)
+SELECT ids.id, coalesce(nullif(m.name, ''), ids.id) AS name, m.lat, m.lon, m.elevation,
+       CAST(ids.deployment_date AS VARCHAR) AS deployment_date,
+       coalesce(ids.dates, CAST([] AS VARCHAR[])) AS dates
+FROM ids LEFT JOIN meta m ON ids.id = m.station
+"""
+
+# Stored days, first and last date per station, in SQL over the listing table.
+STATION_COVERAGE_SQL = f"""
+WITH inventory AS ({INVENTORY_SQL})
+SELECT station, count(*) AS days, min(date) AS first_date, max(date) AS last_date
+FROM inventory GROUP BY station
+"""
+
+# Runs of missing days between stored days, in SQL over the listing table.
+COVERAGE_GAPS_SQL = f"""
+WITH inventory AS ({INVENTORY_SQL}),
+nxt AS (SELECT station, date, lead(date) OVER (PARTITION BY station ORDER BY date) AS next_date FROM inventory)
+SELECT station, CAST(date + 1 AS DATE) AS gap_start, CAST(next_date - 1 AS DATE) AS gap_end,
+       CAST(next_date - date - 1 AS INTEGER) AS days
+FROM nxt WHERE next_date - date > 1
+"""

@@ -49,3 +49,12 @@ def station_time_filter(readings: DataFrame, station: str, lo, hi, prune_dates:
     if prune_dates:
         cond = cond & F.col("date").between(F.date_sub(utc_date(lo_ts), 1), F.date_add(utc_date(hi_ts), 1))
     return readings.filter(cond)
+
+
+# One station's samples over a half-open range (the default request), in SQL.
+STATION_TIME_FILTER_SQL = """
+SELECT * FROM air_readings
+WHERE station = 'kestrelflat'
+  AND time_stamp >= TIMESTAMPTZ '2024-02-10 00:00:00+00'
+  AND time_stamp < TIMESTAMPTZ '2024-02-11 00:00:00+00'
+"""

@@ -61,3 +61,19 @@ def list_archive_objects(spark: SparkSession, store_root: str, unescape: bool =
 def live_inventory(spark: SparkSession, store_root: str, prefix: str = DEFAULT_ARCHIVE_PREFIX) -> DataFrame:
     """Stored station-days of an archive folder, read from its file names."""
     return distinct_partitions(partition_inventory(list_archive_objects(spark, store_root), prefix))
+
+
+# The stored station-days of an object listing, in SQL over the listing table.
+INVENTORY_SQL = r"""
+WITH keyed AS (
+  SELECT path, size,
+         regexp_extract(path, 'station=([^/]+)/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS station,
+         TRY_CAST(regexp_extract(path, 'station=([^/]+)/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS date
+  FROM archive_listing
+)
+SELECT DISTINCT station, date FROM keyed
+WHERE starts_with(path, 'air-quality/') AND ends_with(path, '.parquet') AND size > 0
+  AND station <> '' AND date IS NOT NULL
+"""
+
+DISTINCT_PARTITIONS_SQL = INVENTORY_SQL

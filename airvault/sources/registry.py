@@ -101,3 +101,27 @@ def repeated_registry_records(records: DataFrame) -> DataFrame:
         .filter(F.col("copies") >= 2)
         .select(*content, "copies", F.col("first.page_no").alias("page_no"), F.col("first.pos").alias("pos"))
     )
+
+
+# Registry records with their keys, in SQL over the page table: one row per
+# record in registry order, station as the first listed id.
+DEPLOYMENT_KEYS_SQL = r"""
+WITH pages AS (
+  SELECT page_no, CAST(json_extract(body, '$.records') AS JSON[]) AS recs
+  FROM registry_pages
+  WHERE json_valid(body) AND json_type(json_extract(body, '$.records')) = 'ARRAY'
+), records AS (
+  SELECT page_no, generate_subscripts(recs, 1) - 1 AS pos, unnest(recs) AS rec FROM pages
+), fields AS (
+  SELECT page_no, pos,
+         json_extract_string(rec, '$.fields."Deployment ID"') AS deployment_id,
+         json_extract_string(rec, '$.fields."Station ID"[0]') AS station,
+         TRY_CAST(json_extract_string(rec, '$.fields."Registration ID"') AS BIGINT) AS sensor,
+         json_extract_string(rec, '$.fields."Deployment Date"') AS date_text
+  FROM records
+)
+SELECT page_no, CAST(pos AS INTEGER) AS pos, deployment_id, station, sensor,
+       CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}.*)?')
+            THEN TRY_CAST(substr(date_text, 1, 10) AS DATE) END AS deployment_date
+FROM fields
+"""
