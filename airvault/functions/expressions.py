@@ -142,7 +142,7 @@ def format_cell(v: Column) -> Column:
     while ``format_number`` rounds every other value from its exact binary
     expansion.
     """
-    whole = v == F.floor(v)
+    whole = (v % 1) == 0
     tie = F.abs(v * 8) % 2 == 1
     return (
         F.when(v.isNull(), F.lit(""))
