@@ -108,18 +108,21 @@ def parse_partition_path(path: Column, size: Column, prefix: str) -> Column:
     and holds 'station=S/date=D/' with a real calendar date D; the first such
     match gives the keys.
     """
+    first_date = F.try_to_date(F.regexp_extract(path, _KEY_PATTERN, 2), "yyyy-MM-dd")
+    first = F.struct(F.regexp_extract(path, _KEY_PATTERN, 1).alias("station"), first_date.alias("date"))
     stations = F.regexp_extract_all(path, F.lit(_KEY_PATTERN), 1)
     dates = F.regexp_extract_all(path, F.lit(_KEY_PATTERN), 2)
     pairs = F.arrays_zip(stations.alias("s"), dates.alias("d"))
     parsed = F.transform(pairs, lambda p: F.struct(p["s"].alias("station"), F.try_to_date(p["d"], "yyyy-MM-dd").alias("date")))
-    first_valid = F.get(F.filter(parsed, lambda p: p["date"].isNotNull()), 0)
+    later_valid = F.get(F.filter(parsed, lambda p: p["date"].isNotNull()), 0)
     is_data = (
         path.startswith(strip_trailing_slashes(prefix) + "/")
         & path.endswith(".parquet")
         & (size > 0)
     )
     empty = F.struct(F.lit(None).cast("string").alias("station"), F.lit(None).cast("date").alias("date"))
-    return F.when(is_data & first_valid.isNotNull(), first_valid).otherwise(empty)
+    keys = F.when(first_date.isNotNull(), first).when(F.size(stations) > 1, later_valid)
+    return F.when(is_data, F.coalesce(keys, empty)).otherwise(empty)
 
 
 def display_name(name: Column, station_id: Column) -> Column:

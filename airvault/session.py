@@ -44,3 +44,41 @@ def build_session(master: str = "local[*]", app_name: str = "airvault", extra: d
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+_SHIPPED: dict[str, str] = {}
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable by the executors' Python workers.
+
+    The package folder is zipped once per driver process and added with
+    ``addPyFile``, as with ``--py-files`` on spark-submit. Jobs call this
+    before running Python code on the executors.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    folder = os.path.dirname(os.path.abspath(package.__file__))
+    name = package.__name__
+    key = f"{id(spark.sparkContext)}:{name}"
+    if key in _SHIPPED:
+        return
+    out = os.path.join(tempfile.mkdtemp(prefix="airvault-code-"), f"{name.replace('.', '_')}.zip")
+    parent = os.path.dirname(folder)
+    with zipfile.ZipFile(out, "w") as z:
+        for root, _, files in os.walk(folder):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED[key] = out
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this library to the executors."""
+    import airvault
+
+    ship_package(spark, airvault)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, READING_COLUMNS, canonical_readings
+from airvault.session import ship_library
 from airvault.storage import local_path
 
 RECEIPT_SCHEMA = T.StructType([
@@ -67,6 +68,7 @@ def write_named_files(rows: DataFrame, store_root: str, receipts_path: str, pref
     are written exactly once, and the returned frame reads them back.
     """
     spark: SparkSession = rows.sparkSession
+    ship_library(spark)
     data = canonical_readings(rows).filter(F.col("station").isNotNull() & F.col("date").isNotNull())
     receipts = data.groupBy("station", "date").applyInArrow(_writer(store_root, prefix), RECEIPT_SCHEMA)
     receipts.write.mode("overwrite").parquet(receipts_path)

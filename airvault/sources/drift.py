@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS, READINGS_SCHEMA, c
+from airvault.session import ship_library
 from airvault.storage import local_path
 
 FOOTER_SCHEMA = T.StructType([
@@ -101,6 +102,7 @@ def file_footers(spark: SparkSession, root: str) -> DataFrame:
     Only footers are read, by the executors; ``binaryFile`` lists the files
     without loading their content.
     """
+    ship_library(spark)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
