@@ -58,3 +58,37 @@ WHERE station = 'kestrelflat'
   AND time_stamp >= TIMESTAMPTZ '2024-02-10 00:00:00+00'
   AND time_stamp < TIMESTAMPTZ '2024-02-11 00:00:00+00'
 """
+
+
+# Characters Spark escapes as %XX in partition folder names (besides control characters).
+_ESCAPED = set('"#%\'*/:=?\\{[]^') | {"\x7f"}
+
+
+def escape_partition_value(value: str) -> str:
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in value)
+
+
+def read_station_days(spark: SparkSession, root: str, station_days: DataFrame, max_listed: int = 10_000) -> DataFrame:
+    """Read the chosen station-days of a partitioned archive without listing it.
+
+    When at most ``max_listed`` station-days are chosen (counted first), their
+    folders are read directly with ``basePath``, so nothing else is listed or
+    opened. Larger selections fall back to a semi-join that Spark can turn
+    into dynamic partition pruning.
+    """
+    from airvault.storage import path_exists
+
+    pairs = station_days.select(*PARTITION_KEYS).distinct()
+    if pairs.count() > max_listed:
+        return station_days_scan(archive_scan(spark, root), pairs)
+    base = root.rstrip("/")
+    folders = [
+        f"{base}/station={escape_partition_value(r.station)}/date={r.date.isoformat()}"
+        for r in pairs.collect()
+        if r.station is not None and r.date is not None
+    ]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], READINGS_SCHEMA)
+    df = spark.read.schema(READINGS_SCHEMA).option("basePath", base).parquet(*folders)
+    return df.select(*READING_COLUMNS)
