@@ -426,3 +426,9 @@ def manifest_sink(spark, tables_dir, generated_at=None, bucket_base=None):
     )
     path = publish_manifest(doc, shared_work_dir(spark, "manifest"))
     return spark.read.schema(MANIFEST_SCHEMA).option("multiLine", True).json(path)
+
+
+def daily_measure_summary(spark, tables_dir):
+    """Per station-day statistics of each chartable measure, for charts over long ranges."""
+    i = Inputs(spark, tables_dir)
+    return audits.daily_measure_summary(i.readings, i.table("measure_catalog"))

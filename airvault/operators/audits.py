@@ -120,3 +120,32 @@ FROM air_readings
 GROUP BY {", ".join(READING_COLUMNS)}
 HAVING count(*) > 1
 """
+
+
+def daily_measure_summary(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per station-day and chartable measure: samples with a value, min, max and mean.
+
+    All 32 measures are aggregated in one wide pass per station-day (partial
+    aggregates combine map-side), and only the small result is unpivoted and
+    joined to the 32-row measure catalogue.
+    """
+    aggs = []
+    for m in MEASURES:
+        aggs += [
+            F.count(c(m)).alias(f"{m}__n"), F.min(c(m)).alias(f"{m}__min"),
+            F.max(c(m)).alias(f"{m}__max"), F.avg(c(m)).alias(f"{m}__mean"),
+        ]
+    wide = readings.groupBy(*PARTITION_KEYS).agg(*aggs)
+    long = wide.select(
+        *PARTITION_KEYS,
+        F.explode(F.array(*[
+            F.struct(F.lit(m).alias("variable"), F.col(f"{m}__n").alias("samples"), F.col(f"{m}__min").alias("min_value"),
+                     F.col(f"{m}__max").alias("max_value"), F.col(f"{m}__mean").alias("mean_value"))
+            for m in MEASURES
+        ])).alias("s"),
+    ).select(*PARTITION_KEYS, "s.*")
+    chartable = catalog.filter(F.col("chartable")).select("variable", "label", "unit")
+    return long.join(F.broadcast(chartable), on="variable", how="inner").select(
+        "station", "date", "variable", "label", "unit",
+        F.col("samples").cast("long").alias("samples"), "min_value", "max_value", "mean_value",
+    )

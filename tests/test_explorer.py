@@ -142,3 +142,21 @@ def test_recent_window_edges(spark):
     got = explorer.recent_days_window(df).collect()
     assert sum(1 for r in got if r.station == "a") == 3
     assert sorted(r.date.day for r in got if r.station == "b") == [10, 13, 16, 19, 22, 25, 28]
+
+
+def test_daily_measure_summary(spark, sf001, tables):
+    readings, _ = tables
+    catalog = pd.read_parquet(f"{sf001}/measure_catalog.parquet")
+    chartable = list(catalog[catalog.chartable].variable)
+    got = {(r.station, r.date, r.variable): r for r in jobs.daily_measure_summary(spark, sf001).collect()}
+    assert {k[2] for k in got} == set(chartable)
+    for (st, d), g in readings.groupby(["station", "date"]):
+        for m in chartable:
+            r = got[(st, d, m)]
+            vals = g[m].dropna()
+            assert r.samples == len(vals)
+            if len(vals):
+                assert r.min_value == vals.min() and r.max_value == vals.max()
+                assert abs(r.mean_value - vals.mean()) < 1e-9 * max(1.0, abs(vals.mean()))
+            else:
+                assert r.min_value is None and r.mean_value is None
