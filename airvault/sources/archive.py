@@ -16,7 +16,11 @@ from airvault.schema import PARTITION_KEYS, READING_COLUMNS, READINGS_SCHEMA, ca
 
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
     """The whole archive as one table, in archive column order."""
-    df = spark.read.schema(READINGS_SCHEMA).option("basePath", root).parquet(root)
+    from airvault.session import conf_scope
+    from airvault.storage import listing_conf
+
+    with conf_scope(spark, listing_conf(root)):
+        df = spark.read.schema(READINGS_SCHEMA).option("basePath", root).parquet(root)
     return df.select(*READING_COLUMNS)
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS, READINGS_SCHEMA, c
-from airvault.session import ship_library
-from airvault.storage import local_path
+from airvault.session import conf_scope, ship_library
+from airvault.storage import listing_conf, local_path
 
 FOOTER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -36,6 +36,10 @@ _UNIT_MICROS = {"s": 1_000_000, "ms": 1_000, "us": 1, "ns": None}
 
 CANONICAL_TYPES = {f.name: f.dataType for f in READINGS_SCHEMA.fields}
 
+# Cohort files are already known from their footers; up to this many paths
+# are checked by the driver instead of by a distributed listing job.
+DRIVER_LISTING_LIMIT = 10_000
+
 
 def _footer_reader(batches):
     import pyarrow as pa
@@ -103,13 +107,14 @@ def file_footers(spark: SparkSession, root: str) -> DataFrame:
     without loading their content.
     """
     ship_library(spark)
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(root)
-        .select("path")
-    )
+    with conf_scope(spark, listing_conf(root)):
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(root)
+            .select("path")
+        )
     return files.mapInArrow(_footer_reader, FOOTER_SCHEMA)
 
 
@@ -201,7 +206,8 @@ def read_drifted(spark: SparkSession, root: str, footers: DataFrame | None = Non
     parts = []
     for row in signature.toLocalIterator():
         schema = _read_schema(set(row["int_measures"] or []), bool(row["nanos"]))
-        df = spark.read.schema(schema).option("basePath", root).parquet(*row["paths"])
+        with conf_scope(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(DRIVER_LISTING_LIMIT), **listing_conf(root)}):
+            df = spark.read.schema(schema).option("basePath", root).parquet(*row["paths"])
         ts = F.timestamp_micros(F.floor(c("time_stamp") / 1000)) if row["nanos"] else c("time_stamp")
         parts.append(df.select(
             "station", "date", "sensor", ts.alias("time_stamp"),

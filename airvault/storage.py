@@ -77,3 +77,11 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
 
 
 __all__ = ["path_exists", "rename", "list_names", "delete_own", "shared_work_dir", "local_path", "ensure_dir"]
+
+
+def listing_conf(path: str) -> dict:
+    """Listing settings for a folder: on a local file system the driver lists
+    it directly (each call is cheap); elsewhere Spark's distributed listing
+    is kept."""
+    local = path.startswith("file:") or "://" not in path
+    return {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000"} if local else {}
