@@ -83,8 +83,7 @@ class Inputs:
 
     @cached_property
     def request_dates(self) -> DataFrame:
-        resolved = explorer.resolve_requests(self.table("view_requests"), self.stored)
-        return explorer.request_dates(resolved, self.stored)
+        return explorer.request_dates(explorer.resolve_requests(self.table("view_requests"), self.stored))
 
     @cached_property
     def request_rows(self) -> DataFrame:

@@ -35,44 +35,39 @@ def recent_days_window(stored: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     )
 
 
-def station_ranges(stored: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Per station: first, default start (seventh-last or first) and last stored date."""
-    recent = recent_days_window(stored, days).groupBy("station").agg(
-        F.min("date").alias("default_start"), F.max("date").alias("last_date")
-    )
-    first = stored.groupBy("station").agg(F.min("date").alias("first_date"))
-    return recent.join(first, on="station", how="inner")
+def station_dates(stored: DataFrame) -> DataFrame:
+    """Each station's stored dates as one ascending array.
+
+    The array is bounded by the calendar (one entry per stored day), and the
+    distinct dates combine map-side before the shuffle.
+    """
+    return stored.groupBy("station").agg(F.array_sort(F.collect_set("date")).alias("dates"))
 
 
-def resolve_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, stored: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     """Requests of known stations with their effective inclusive range.
 
-    Station ids match exactly. A request whose start falls after its end
-    keeps its row here and selects no date.
+    Station ids match exactly. A missing start is the seventh-last stored
+    date (or the first, with fewer), a missing end the last one. A request
+    whose start falls after its end keeps its row here and selects no date.
     """
-    ranges = station_ranges(stored)
-    return requests.select(*REQUEST_FIELDS).join(ranges, on="station", how="inner").select(
+    dates = station_dates(stored)
+    n = F.size("dates")
+    return requests.select(*REQUEST_FIELDS).join(dates, on="station", how="inner").select(
         "request_id", "station", "variable", "page", "search",
-        F.coalesce(F.col("start_date"), F.col("default_start")).alias("start"),
-        F.coalesce(F.col("end_date"), F.col("last_date")).alias("end"),
-        "first_date", "last_date",
+        F.coalesce(F.col("start_date"), F.element_at("dates", F.greatest(n - (days - 1), F.lit(1)))).alias("start"),
+        F.coalesce(F.col("end_date"), F.element_at("dates", -1)).alias("end"),
+        "dates",
     )
 
 
-def request_dates(resolved: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per request and per stored date inside its range.
-
-    The range is clipped to the station's stored span before it is expanded,
-    so a wide range costs no more than the station's history.
-    """
-    lo = F.greatest(F.col("start"), F.col("first_date"))
-    hi = F.least(F.col("end"), F.col("last_date"))
-    days = (
-        resolved.filter(lo <= hi)
-        .select("request_id", "station", "variable", "page", "search", "start", "end",
-                F.explode(F.sequence(lo, hi)).alias("date"))
+def request_dates(resolved: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One row per request and per stored date inside its range."""
+    inside = F.filter("dates", lambda d: (d >= F.col("start")) & (d <= F.col("end")))
+    return resolved.select(
+        "request_id", "station", "variable", "page", "search", "start", "end",
+        F.explode(inside).alias("date"),
     )
-    return days.join(stored, on=PARTITION_KEYS, how="left_semi")
 
 
 def date_range_filter(dates: DataFrame) -> DataFrame:
