@@ -40,6 +40,10 @@ CANONICAL_TYPES = {f.name: f.dataType for f in READINGS_SCHEMA.fields}
 # are checked by the driver instead of by a distributed listing job.
 DRIVER_LISTING_LIMIT = 10_000
 
+# The largest cohorts each get one scan by Spark's Parquet reader; files of
+# all other cohorts are read together by an Arrow reader in tasks.
+SPARK_READ_COHORTS = 4
+
 
 def _footer_reader(batches):
     import pyarrow as pa
@@ -183,12 +187,86 @@ def _read_schema(int_measures, time_nanos: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_drifted(spark: SparkSession, root: str, footers: DataFrame | None = None, station_days: DataFrame | None = None) -> DataFrame:
+def _folder_value(path: str, key: str):
+    """A partition value from a path, unescaped as Spark writes folder names."""
+    import re
+    from urllib.parse import unquote
+
+    m = re.search(r"/" + key + r"=([^/]*)/", path)
+    if m is None or m.group(1) == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    return unquote(m.group(1))
+
+
+def _canonical_file_reader(batches):
+    """Read whole files with pyarrow and cast them to the archive schema.
+
+    Station and date come from the folder names, as Spark's reader takes
+    them; times in any unit become microseconds (nanoseconds rounded down);
+    measures of any stored type become doubles, absent ones nulls.
+    """
+    import datetime as dt
+
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    local = pafs.LocalFileSystem()
+    out_schema = pa.schema(
+        [("station", pa.string()), ("date", pa.date32()), ("sensor", pa.int64()),
+         ("time_stamp", pa.timestamp("us", tz="UTC"))]
+        + [(m, pa.float64()) for m in MEASURES]
+    )
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            if path.startswith("file:"):
+                fs, inner = local, path[len("file:"):]
+                while inner.startswith("//"):
+                    inner = inner[1:]
+            else:
+                fs, inner = pafs.FileSystem.from_uri(path)
+            with fs.open_input_file(inner) as f:
+                table = pq.read_table(f)
+            n = table.num_rows
+            names = set(table.column_names)
+            station = _folder_value(path, "station")
+            day = _folder_value(path, "date")
+            try:
+                day = dt.date.fromisoformat(day) if day is not None else None
+            except ValueError:
+                day = None
+            cols = [pa.array([station] * n, pa.string()), pa.array([day] * n, pa.date32())]
+            cols.append(table.column("sensor").cast(pa.int64()) if "sensor" in names else pa.nulls(n, pa.int64()))
+            if "time_stamp" in names:
+                ts = table.column("time_stamp")
+                if pa.types.is_timestamp(ts.type) and ts.type.unit == "ns":
+                    raw = ts.cast(pa.int64())
+                    micros = np.floor_divide(raw.fill_null(0).to_numpy(), 1000)
+                    ts = pa.array(micros, pa.int64(), mask=raw.is_null().to_numpy(zero_copy_only=False))
+                    cols.append(ts.cast(pa.timestamp("us", tz="UTC")))
+                else:
+                    cols.append(pc.cast(ts, pa.timestamp("us", tz="UTC")))
+            else:
+                cols.append(pa.nulls(n, pa.timestamp("us", tz="UTC")))
+            for m in MEASURES:
+                cols.append(table.column(m).cast(pa.float64()) if m in names else pa.nulls(n, pa.float64()))
+            yield from pa.table(cols, schema=out_schema).to_batches()
+
+
+def read_drifted(spark: SparkSession, root: str, footers: DataFrame | None = None, station_days: DataFrame | None = None,
+                 spark_read_cohorts: int = SPARK_READ_COHORTS) -> DataFrame:
     """The drifted archive at ``root`` as one table with the canonical schema.
 
     Partition values come from folder names and are typed by the canonical
     schema, so a station such as '007' stays text. ``station_days`` limits
     the read to those station-days: files of other days are never opened.
+
+    The ``spark_read_cohorts`` largest cohorts are each read by Spark's
+    vectorized reader; the files of all smaller cohorts are read by one
+    Arrow reader in tasks over the distributed file list. The plan thus
+    holds at most ``spark_read_cohorts + 1`` scans, however varied the drift.
     """
     footers = footers if footers is not None else file_footers(spark, root)
     if station_days is not None:
@@ -199,28 +277,54 @@ def read_drifted(spark: SparkSession, root: str, footers: DataFrame | None = Non
         )
         wanted = keyed.join(station_days.select(*PARTITION_KEYS).distinct(), on=PARTITION_KEYS, how="left_semi")
         footers = footers.join(wanted.select("path"), on="path", how="left_semi")
-    cohorts = _cohorts(footers)
-    signature = cohorts.groupBy("int_measures", F.col("time_type").startswith("timestamp[ns").alias("nanos")).agg(
-        F.collect_list("path").alias("paths")
+    cohorts = _checkpointed(_cohorts(footers).select(
+        "path", "int_measures",
+        F.coalesce(F.col("time_type").startswith("timestamp[ns"), F.lit(False)).alias("nanos"),
+    ))
+    # Bounded: at most spark_read_cohorts signature rows reach the driver.
+    largest = (
+        cohorts.groupBy("int_measures", "nanos").count()
+        .orderBy(F.desc("count"), F.col("nanos"), F.col("int_measures").cast("string"))
+        .limit(spark_read_cohorts)
+        .collect()
+    ) if spark_read_cohorts > 0 else []
+    chosen = spark.createDataFrame(
+        [(i, list(r["int_measures"] or []), bool(r["nanos"])) for i, r in enumerate(largest)],
+        "cohort int, int_measures array<string>, nanos boolean",
     )
+    tagged = cohorts.join(F.broadcast(chosen), on=["int_measures", "nanos"], how="left")
     parts = []
-    for row in signature.toLocalIterator():
-        schema = _read_schema(set(row["int_measures"] or []), bool(row["nanos"]))
-        with conf_scope(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(DRIVER_LISTING_LIMIT), **listing_conf(root)}):
-            df = spark.read.schema(schema).option("basePath", root).parquet(*row["paths"])
-        ts = F.timestamp_micros(F.floor(c("time_stamp") / 1000)) if row["nanos"] else c("time_stamp")
-        parts.append(df.select(
-            "station", "date", "sensor", ts.alias("time_stamp"),
-            *[c(m).cast("double").alias(m) for m in MEASURES],
-        ))
-    if not parts:
-        return spark.createDataFrame([], READINGS_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    if largest:
+        # Spark's file index keeps the listing of every file it reads on the
+        # driver; the chosen cohorts' paths stream there partition by partition.
+        paths: dict[int, list[str]] = {i: [] for i in range(len(largest))}
+        for row in tagged.filter(F.col("cohort").isNotNull()).select("cohort", "path").toLocalIterator():
+            paths[row["cohort"]].append(row["path"])
+        for i, r in enumerate(largest):
+            schema = _read_schema(set(r["int_measures"] or []), bool(r["nanos"]))
+            with conf_scope(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(DRIVER_LISTING_LIMIT), **listing_conf(root)}):
+                df = spark.read.schema(schema).option("basePath", root).parquet(*paths[i])
+            ts = F.timestamp_micros(F.floor(c("time_stamp") / 1000)) if r["nanos"] else c("time_stamp")
+            parts.append(df.select(
+                "station", "date", "sensor", ts.alias("time_stamp"),
+                *[c(m).cast("double").alias(m) for m in MEASURES],
+            ))
+    ship_library(spark)
+    rest = tagged.filter(F.col("cohort").isNull()).select("path").mapInArrow(_canonical_file_reader, READINGS_SCHEMA)
+    out = rest
+    for p in parts:
+        out = p.unionByName(out)
     return out.select(*READING_COLUMNS)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, so it is computed once."""
+    from airvault.storage import checkpoint_base
+
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def union_by_name(frames) -> DataFrame:
     """Stack frames whose column sets differ, filling absent columns with null."""
     frames = list(frames)

@@ -43,13 +43,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run, under the session's checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage that every
-    executor can reach, so jobs that cut lineage or stage files use it. A
-    local session without that setting gets a new temporary folder, which is
-    then also set as its checkpoint folder.
+    executor can reach. A local session without that setting gets a new
+    temporary folder, which is then set as its checkpoint folder.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -57,9 +56,15 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
         base = tempfile.mkdtemp(prefix="airvault-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
-    base = base.rstrip("/")
-    return f"{base}/airvault-{name}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def shared_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run, under the session's checkpoint folder,
+    so jobs that cut lineage or stage files use shared storage."""
+    return f"{checkpoint_base(spark)}/airvault-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:
@@ -76,7 +81,7 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-__all__ = ["path_exists", "rename", "list_names", "delete_own", "shared_work_dir", "local_path", "ensure_dir"]
+__all__ = ["path_exists", "rename", "list_names", "delete_own", "checkpoint_base", "shared_work_dir", "local_path", "ensure_dir"]
 
 
 def listing_conf(path: str) -> dict:
