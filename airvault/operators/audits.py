@@ -127,7 +127,8 @@ def daily_measure_summary(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
     All 32 measures are aggregated in one wide pass per station-day (partial
     aggregates combine map-side), and only the small result is unpivoted and
-    joined to the 32-row measure catalogue.
+    joined to the measure catalogue; the planner broadcasts the catalogue
+    when its measured size allows.
     """
     aggs = []
     for m in MEASURES:
@@ -145,7 +146,7 @@ def daily_measure_summary(readings: DataFrame, catalog: DataFrame) -> DataFrame:
         ])).alias("s"),
     ).select(*PARTITION_KEYS, "s.*")
     chartable = catalog.filter(F.col("chartable")).select("variable", "label", "unit")
-    return long.join(F.broadcast(chartable), on="variable", how="inner").select(
+    return long.join(chartable, on="variable", how="inner").select(
         "station", "date", "variable", "label", "unit",
         F.col("samples").cast("long").alias("samples"), "min_value", "max_value", "mean_value",
     )

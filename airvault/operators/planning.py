@@ -103,20 +103,28 @@ def advance_inventory(inventory: DataFrame, written: DataFrame) -> DataFrame:
     return inventory.select(*PARTITION_KEYS).unionByName(written.select(*PARTITION_KEYS)).distinct()
 
 
-# The fetch plan for a run on 2024-04-01, in SQL over the page and listing tables.
-FETCH_PLAN_SQL = f"""
+# The deployment day spine for a run on 2024-04-01, in SQL over the page table.
+DEPLOYMENT_DAY_SPINE_SQL = f"""
 WITH keys AS ({DEPLOYMENT_KEYS_SQL}),
-inventory AS ({INVENTORY_SQL}),
 valid AS (
   SELECT * FROM keys
   WHERE station IS NOT NULL AND station <> '' AND sensor IS NOT NULL AND deployment_date IS NOT NULL
-), spine AS (
-  SELECT page_no, pos, station, sensor,
-         CAST(unnest(generate_series(CAST(deployment_date AS TIMESTAMP), TIMESTAMP '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS date
-  FROM valid WHERE deployment_date <= DATE '2024-03-31'
-), missing AS (
-  SELECT s.* FROM spine s ANTI JOIN inventory i ON s.station = i.station AND s.date = i.date
 )
+SELECT page_no, pos, station, sensor,
+       CAST(unnest(generate_series(CAST(deployment_date AS TIMESTAMP), TIMESTAMP '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS date
+FROM valid WHERE deployment_date <= DATE '2024-03-31'
+"""
+
+# Spine days the archive does not hold, in SQL over the page and listing tables.
+MISSING_PARTITIONS_SQL = f"""
+WITH spine AS ({DEPLOYMENT_DAY_SPINE_SQL}),
+inventory AS ({INVENTORY_SQL})
+SELECT s.* FROM spine s ANTI JOIN inventory i ON s.station = i.station AND s.date = i.date
+"""
+
+# The fetch plan for a run on 2024-04-01, in SQL over the page and listing tables.
+FETCH_PLAN_SQL = f"""
+WITH missing AS ({MISSING_PARTITIONS_SQL})
 SELECT station, date,
        first(sensor ORDER BY page_no, pos) AS sensor,
        first(page_no ORDER BY page_no, pos) AS page_no,

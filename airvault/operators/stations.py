@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airvault.functions import display_name, iso_date_text, station_label as _label
 from airvault.operators.ranking import global_position
-from airvault.sources.listing import INVENTORY_SQL
+from airvault.sources.listing import INVENTORY_SQL, PARTITION_INVENTORY_SQL
 from airvault.sources.registry import DEPLOYMENT_KEYS_SQL, has_station
 
 
@@ -204,3 +204,26 @@ SELECT station, CAST(date + 1 AS DATE) AS gap_start, CAST(next_date - 1 AS DATE)
        CAST(next_date - date - 1 AS INTEGER) AS days
 FROM nxt WHERE next_date - date > 1
 """
+
+# Each archived station's stored dates, ascending, in SQL over the listing table
+# (as ISO text, the form the comparison uses for dates inside lists).
+DATES_BY_STATION_SQL = f"""
+WITH inventory AS ({INVENTORY_SQL})
+SELECT station, list(CAST(date AS VARCHAR) ORDER BY date) AS dates FROM inventory GROUP BY station
+"""
+
+# Archived stations that no registry record names, in SQL over the page and listing tables.
+ORPHAN_STATIONS_SQL = f"""
+WITH keys AS ({DEPLOYMENT_KEYS_SQL}),
+inventory AS ({INVENTORY_SQL})
+SELECT station, count(*) AS n_dates FROM inventory
+WHERE station NOT IN (SELECT station FROM keys WHERE station IS NOT NULL AND station <> '')
+GROUP BY station
+"""
+
+# Data files, bytes and stored days per station, in SQL over the listing table.
+ARCHIVE_STORAGE_BY_STATION_SQL = f"""
+WITH files AS ({PARTITION_INVENTORY_SQL})
+SELECT station, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes, count(DISTINCT date) AS days
+FROM files GROUP BY station
+"""

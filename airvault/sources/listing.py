@@ -66,17 +66,22 @@ def live_inventory(spark: SparkSession, store_root: str, prefix: str = DEFAULT_A
     return distinct_partitions(partition_inventory(list_archive_objects(spark, store_root), prefix))
 
 
-# The stored station-days of an object listing, in SQL over the listing table.
-INVENTORY_SQL = r"""
+# The data files of an object listing with their station-day, in SQL over the listing table.
+PARTITION_INVENTORY_SQL = r"""
 WITH keyed AS (
   SELECT path, size,
          regexp_extract(path, 'station=([^/]+)/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS station,
          TRY_CAST(regexp_extract(path, 'station=([^/]+)/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS date
   FROM archive_listing
 )
-SELECT DISTINCT station, date FROM keyed
+SELECT path, station, date, size FROM keyed
 WHERE starts_with(path, 'air-quality/') AND ends_with(path, '.parquet') AND size > 0
   AND station <> '' AND date IS NOT NULL
 """
 
+# The stored station-days of an object listing, in SQL over the listing table.
+INVENTORY_SQL = f"""
+SELECT DISTINCT station, date FROM ({PARTITION_INVENTORY_SQL}) AS files
+"""
+
 DISTINCT_PARTITIONS_SQL = INVENTORY_SQL

@@ -12,6 +12,12 @@ TABLES = ["registry_pages", "station_directory", "history_payloads", "air_readin
 
 CASES = [
     ("fetch_plan", planning.FETCH_PLAN_SQL),
+    ("deployment_day_spine", planning.DEPLOYMENT_DAY_SPINE_SQL),
+    ("missing_partitions", planning.MISSING_PARTITIONS_SQL),
+    ("partition_inventory", listing.PARTITION_INVENTORY_SQL),
+    ("dates_by_station", stations.DATES_BY_STATION_SQL),
+    ("orphan_stations", stations.ORPHAN_STATIONS_SQL),
+    ("archive_storage_by_station", stations.ARCHIVE_STORAGE_BY_STATION_SQL),
     ("station_manifest", stations.STATION_MANIFEST_SQL),
     ("distinct_partitions", listing.DISTINCT_PARTITIONS_SQL),
     ("station_coverage", stations.STATION_COVERAGE_SQL),
