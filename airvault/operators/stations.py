@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airvault.functions import display_name, iso_date_text, station_label as _label
 from airvault.operators.ranking import global_position
 from airvault.sources.listing import INVENTORY_SQL, PARTITION_INVENTORY_SQL
+from airvault.sources.directory import LATEST_STATION_METADATA_SQL
 from airvault.sources.registry import DEPLOYMENT_KEYS_SQL, has_station
 
 
@@ -227,3 +228,35 @@ WITH files AS ({PARTITION_INVENTORY_SQL})
 SELECT station, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes, count(DISTINCT date) AS days
 FROM files GROUP BY station
 """
+
+# Each station's first listed record, in SQL over the page table.
+FIRST_DEPLOYMENT_SQL = f"""
+WITH keys AS ({DEPLOYMENT_KEYS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY page_no, pos) AS rn
+  FROM keys WHERE station IS NOT NULL AND station <> ''
+)
+SELECT station, page_no, pos, deployment_id, sensor, deployment_date FROM ranked WHERE rn = 1
+"""
+
+# Registered stations with their latest metadata, in SQL over the page and directory tables.
+ENRICH_STATIONS_SQL = f"""
+WITH first_dep AS ({FIRST_DEPLOYMENT_SQL}),
+meta AS ({LATEST_STATION_METADATA_SQL})
+SELECT f.station, m.name, m.lat, m.lon, m.elevation
+FROM first_dep f LEFT JOIN meta m ON f.station = m.station
+"""
+
+# Whether each manifest station has data and a position, in SQL over the three tables.
+STATION_STATUS_SQL = f"""
+WITH manifest AS ({STATION_MANIFEST_SQL})
+SELECT id, len(dates) > 0 AS has_data, lat IS NOT NULL AND lon IS NOT NULL AS located FROM manifest
+"""
+
+# The bounding box of located manifest stations, in SQL over the three tables.
+STATION_BOUNDS_SQL = f"""
+WITH manifest AS ({STATION_MANIFEST_SQL})
+SELECT min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon, count(*) AS n_located
+FROM manifest WHERE lat IS NOT NULL AND lon IS NOT NULL
+HAVING count(*) > 0
+"""

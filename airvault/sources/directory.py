@@ -24,3 +24,17 @@ def latest_station_metadata(metadata: DataFrame) -> DataFrame:
     return metadata.groupBy("station").agg(last).select(
         "station", "m.name", "m.lat", "m.lon", "m.elevation"
     )
+
+
+# Feed records that name a station, in SQL over the directory table.
+STATION_METADATA_SOURCE_SQL = """
+SELECT pos, station, name, latitude AS lat, longitude AS lon, elevation
+FROM station_directory WHERE station IS NOT NULL AND station <> ''
+"""
+
+# The last listed record of each station, taken whole, in SQL over the directory table.
+LATEST_STATION_METADATA_SQL = f"""
+WITH meta AS ({STATION_METADATA_SOURCE_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY pos DESC) AS rn FROM meta)
+SELECT station, name, lat, lon, elevation FROM ranked WHERE rn = 1
+"""

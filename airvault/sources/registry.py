@@ -125,3 +125,10 @@ SELECT page_no, CAST(pos AS INTEGER) AS pos, deployment_id, station, sensor,
             THEN TRY_CAST(substr(date_text, 1, 10) AS DATE) END AS deployment_date
 FROM fields
 """
+
+# Records that can be archived, in SQL over the page table.
+VALID_DEPLOYMENTS_SQL = f"""
+WITH keys AS ({DEPLOYMENT_KEYS_SQL})
+SELECT * FROM keys
+WHERE station IS NOT NULL AND station <> '' AND sensor IS NOT NULL AND deployment_date IS NOT NULL
+"""

@@ -5,7 +5,7 @@ import pytest
 
 from airvault import jobs
 from airvault.operators import audits, explorer, planning, stations
-from airvault.sources import archive, listing
+from airvault.sources import archive, directory, listing, registry
 from tests.helpers import date_columns, pandas_rows, spark_rows
 
 TABLES = ["registry_pages", "station_directory", "history_payloads", "air_readings", "archive_listing", "view_requests", "measure_catalog"]
@@ -16,6 +16,14 @@ CASES = [
     ("missing_partitions", planning.MISSING_PARTITIONS_SQL),
     ("partition_inventory", listing.PARTITION_INVENTORY_SQL),
     ("dates_by_station", stations.DATES_BY_STATION_SQL),
+    ("deployment_keys", registry.DEPLOYMENT_KEYS_SQL),
+    ("valid_deployments", registry.VALID_DEPLOYMENTS_SQL),
+    ("first_deployment", stations.FIRST_DEPLOYMENT_SQL),
+    ("station_metadata_source", directory.STATION_METADATA_SOURCE_SQL),
+    ("latest_station_metadata", directory.LATEST_STATION_METADATA_SQL),
+    ("enrich_stations", stations.ENRICH_STATIONS_SQL),
+    ("station_status", stations.STATION_STATUS_SQL),
+    ("station_bounds", stations.STATION_BOUNDS_SQL),
     ("orphan_stations", stations.ORPHAN_STATIONS_SQL),
     ("archive_storage_by_station", stations.ARCHIVE_STORAGE_BY_STATION_SQL),
     ("station_manifest", stations.STATION_MANIFEST_SQL),
