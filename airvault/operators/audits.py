@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airvault.functions import day_start_epoch, epoch_millis, format_cell, utc_iso_z, utc_text
 from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS, c
+from airvault.sources.listing import INVENTORY_SQL
 
 # Relative standard deviation asked of the distinct-count sketches: well
 # inside a 5% error bound.
@@ -150,3 +151,13 @@ def daily_measure_summary(readings: DataFrame, catalog: DataFrame) -> DataFrame:
         "station", "date", "variable", "label", "unit",
         F.col("samples").cast("long").alias("samples"), "min_value", "max_value", "mean_value",
     )
+
+
+# Station-days only the listing or only the readings hold, in SQL over both tables.
+LISTING_ARCHIVE_RECONCILE_SQL = f"""
+WITH listed AS ({INVENTORY_SQL}),
+stored AS (SELECT DISTINCT station, date FROM air_readings)
+SELECT l.station, l.date, 'listed_only' AS side FROM listed l ANTI JOIN stored s ON l.station = s.station AND l.date = s.date
+UNION ALL
+SELECT s.station, s.date, 'stored_only' AS side FROM stored s ANTI JOIN listed l ON l.station = s.station AND l.date = s.date
+"""

@@ -260,3 +260,31 @@ SELECT min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) A
 FROM manifest WHERE lat IS NOT NULL AND lon IS NOT NULL
 HAVING count(*) > 0
 """
+
+# Display labels of manifest stations, in SQL over the three tables.
+STATION_LABEL_SQL = f"""
+WITH manifest AS ({STATION_MANIFEST_SQL})
+SELECT id, name || ' (' || id || ')' || CASE WHEN len(dates) = 0 THEN ' — no data' ELSE '' END AS label
+FROM manifest
+"""
+
+# Manifest stations in byte order of their ids, in SQL over the three tables.
+MANIFEST_ORDER_SQL = f"""
+WITH manifest AS ({STATION_MANIFEST_SQL})
+SELECT id, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position FROM manifest
+"""
+
+# The station the explorer opens with, in SQL over the three tables.
+DEFAULT_STATION_SQL = f"""
+WITH manifest AS ({STATION_MANIFEST_SQL})
+SELECT id, len(dates) > 0 AS has_data FROM manifest
+ORDER BY len(dates) > 0 DESC, id LIMIT 1
+"""
+
+# Registered stations with their stored dates (ISO text), in SQL over the page and listing tables.
+ATTACH_STATION_DATES_SQL = f"""
+WITH first_dep AS ({FIRST_DEPLOYMENT_SQL}),
+by_station AS ({DATES_BY_STATION_SQL})
+SELECT f.station, coalesce(b.dates, CAST([] AS VARCHAR[])) AS dates
+FROM first_dep f LEFT JOIN by_station b ON f.station = b.station
+"""

@@ -64,6 +64,15 @@ WHERE station = 'kestrelflat'
 """
 
 
+# Object key of each stored station-day under the default base, in SQL over the readings table.
+PARTITION_PATH_SQL = """
+WITH days AS (SELECT DISTINCT station, date FROM air_readings)
+SELECT station, date,
+       'air-quality/station=' || station || '/date=' || strftime(date, '%Y-%m-%d') || '/'
+       || station || '_' || strftime(date, '%Y-%m-%d') || '.parquet' AS path
+FROM days
+"""
+
 # Characters Spark escapes as %XX in partition folder names (besides control characters).
 _ESCAPED = set('"#%\'*/:=?\\{[]^') | {"\x7f"}
 

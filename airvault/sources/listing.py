@@ -85,3 +85,19 @@ SELECT DISTINCT station, date FROM ({PARTITION_INVENTORY_SQL}) AS files
 """
 
 DISTINCT_PARTITIONS_SQL = INVENTORY_SQL
+
+# Station and day of every listed object, null for non-data objects, in SQL over the listing table.
+PARSE_PARTITION_PATH_SQL = r"""
+WITH keyed AS (
+  SELECT path, size,
+         regexp_extract(path, 'station=([^/]+)/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS station,
+         TRY_CAST(regexp_extract(path, 'station=([^/]+)/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS date
+  FROM archive_listing
+), flagged AS (
+  SELECT *, starts_with(path, 'air-quality/') AND ends_with(path, '.parquet') AND size > 0
+            AND station <> '' AND date IS NOT NULL AS is_data
+  FROM keyed
+)
+SELECT path, CASE WHEN is_data THEN station END AS station, CASE WHEN is_data THEN date END AS date
+FROM flagged
+"""

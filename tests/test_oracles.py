@@ -24,6 +24,13 @@ CASES = [
     ("enrich_stations", stations.ENRICH_STATIONS_SQL),
     ("station_status", stations.STATION_STATUS_SQL),
     ("station_bounds", stations.STATION_BOUNDS_SQL),
+    ("station_label", stations.STATION_LABEL_SQL),
+    ("manifest_order", stations.MANIFEST_ORDER_SQL),
+    ("default_station", stations.DEFAULT_STATION_SQL),
+    ("attach_station_dates", stations.ATTACH_STATION_DATES_SQL),
+    ("parse_partition_path", listing.PARSE_PARTITION_PATH_SQL),
+    ("partition_path", archive.PARTITION_PATH_SQL),
+    ("listing_archive_reconcile", audits.LISTING_ARCHIVE_RECONCILE_SQL),
     ("orphan_stations", stations.ORPHAN_STATIONS_SQL),
     ("archive_storage_by_station", stations.ARCHIVE_STORAGE_BY_STATION_SQL),
     ("station_manifest", stations.STATION_MANIFEST_SQL),
