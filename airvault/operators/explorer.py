@@ -194,3 +194,26 @@ SELECT station, date, CAST(recency AS INTEGER) AS recency FROM ranked WHERE rece
 TIME_ORDER_SQL = """
 SELECT *, rank() OVER (PARTITION BY station ORDER BY time_stamp) AS rank FROM air_readings
 """
+
+# Each request's stored dates inside its resolved inclusive range, in SQL over
+# the readings and request tables.
+DATE_RANGE_FILTER_SQL = """
+WITH stored AS (SELECT DISTINCT station, date FROM air_readings),
+ranked AS (SELECT station, date, row_number() OVER (PARTITION BY station ORDER BY date DESC) AS recency FROM stored),
+bounds AS (
+  SELECT station, min(date) FILTER (WHERE recency <= 7) AS default_start, max(date) AS last_date
+  FROM ranked GROUP BY station
+), resolved AS (
+  SELECT r.request_id, r.station, coalesce(r.start_date, b.default_start) AS lo, coalesce(r.end_date, b.last_date) AS hi
+  FROM view_requests r JOIN bounds b ON r.station = b.station
+)
+SELECT q.request_id, d.date FROM resolved q JOIN stored d ON q.station = d.station AND d.date >= q.lo AND d.date <= q.hi
+"""
+
+# Readings of the station-days any request selects, each row once, in SQL over
+# the readings and request tables.
+STATION_DAYS_SCAN_SQL = f"""
+WITH chosen AS ({DATE_RANGE_FILTER_SQL}),
+pairs AS (SELECT DISTINCT r.station, c.date FROM chosen c JOIN view_requests r ON c.request_id = r.request_id)
+SELECT a.* FROM air_readings a SEMI JOIN pairs p ON a.station = p.station AND a.date = p.date
+"""

@@ -131,3 +131,14 @@ SELECT station, date,
        first(pos ORDER BY page_no, pos) AS pos
 FROM missing GROUP BY station, date
 """
+
+# The history request of each planned station-day, in SQL over the page and listing tables.
+DAY_REQUEST_BOUNDS_SQL = f"""
+WITH plan AS ({FETCH_PLAN_SQL})
+SELECT station, date, sensor,
+       CAST(epoch(CAST(date AS TIMESTAMP)) AS BIGINT) AS start_timestamp,
+       CAST(epoch(CAST(date AS TIMESTAMP)) AS BIGINT) + 86400 AS end_timestamp,
+       CAST(0 AS INTEGER) AS average,
+       '{",".join(API_MEASURE_FIELDS)}' AS fields
+FROM plan
+"""

@@ -132,3 +132,16 @@ WITH keys AS ({DEPLOYMENT_KEYS_SQL})
 SELECT * FROM keys
 WHERE station IS NOT NULL AND station <> '' AND sensor IS NOT NULL AND deployment_date IS NOT NULL
 """
+
+# Records left out of archiving with the first reason that applies, in SQL over the page table.
+REGISTRY_REJECTS_SQL = f"""
+WITH keys AS ({DEPLOYMENT_KEYS_SQL}),
+reasons AS (
+  SELECT page_no, pos, deployment_id,
+         CASE WHEN station IS NULL OR station = '' THEN 'no_station'
+              WHEN sensor IS NULL THEN 'no_sensor'
+              WHEN deployment_date IS NULL THEN 'bad_date' END AS reason
+  FROM keys
+)
+SELECT * FROM reasons WHERE reason IS NOT NULL
+"""

@@ -25,6 +25,10 @@ CASES = [
     ("station_status", stations.STATION_STATUS_SQL),
     ("station_bounds", stations.STATION_BOUNDS_SQL),
     ("station_label", stations.STATION_LABEL_SQL),
+    ("registry_rejects", registry.REGISTRY_REJECTS_SQL),
+    ("day_request_bounds", planning.DAY_REQUEST_BOUNDS_SQL),
+    ("date_range_filter", explorer.DATE_RANGE_FILTER_SQL),
+    ("station_days_scan", explorer.STATION_DAYS_SCAN_SQL),
     ("manifest_order", stations.MANIFEST_ORDER_SQL),
     ("default_station", stations.DEFAULT_STATION_SQL),
     ("attach_station_dates", stations.ATTACH_STATION_DATES_SQL),
