@@ -217,3 +217,45 @@ WITH chosen AS ({DATE_RANGE_FILTER_SQL}),
 pairs AS (SELECT DISTINCT r.station, c.date FROM chosen c JOIN view_requests r ON c.request_id = r.request_id)
 SELECT a.* FROM air_readings a SEMI JOIN pairs p ON a.station = p.station AND a.date = p.date
 """
+
+# Each request's readings with display times, in SQL over the readings and request tables.
+EXPLORER_REQUEST_ROWS_SQL = f"""
+WITH chosen AS ({DATE_RANGE_FILTER_SQL})
+SELECT c.request_id, a.* EXCLUDE (time_stamp),
+       epoch_ms(a.time_stamp) AS ts_ms, strftime(a.time_stamp, '%Y-%m-%d %H:%M:%S') AS time_text
+FROM chosen c JOIN view_requests r ON c.request_id = r.request_id
+JOIN air_readings a ON a.station = r.station AND a.date = c.date
+"""
+
+# Dates, rows and effective range of each request that selects a date, in SQL
+# over the readings and request tables.
+LOAD_SUMMARY_SQL = f"""
+WITH stored AS (SELECT DISTINCT station, date FROM air_readings),
+ranked AS (SELECT station, date, row_number() OVER (PARTITION BY station ORDER BY date DESC) AS recency FROM stored),
+bounds AS (
+  SELECT station, min(date) FILTER (WHERE recency <= 7) AS default_start, max(date) AS last_date
+  FROM ranked GROUP BY station
+), resolved AS (
+  SELECT r.request_id, coalesce(r.start_date, b.default_start) AS start_date, coalesce(r.end_date, b.last_date) AS end_date
+  FROM view_requests r JOIN bounds b ON r.station = b.station
+), files AS (
+  SELECT request_id, count(*) AS files FROM ({DATE_RANGE_FILTER_SQL}) GROUP BY request_id
+), row_counts AS (
+  SELECT request_id, count(*) AS rows FROM ({EXPLORER_REQUEST_ROWS_SQL}) GROUP BY request_id
+)
+SELECT f.request_id, f.files, coalesce(n.rows, 0) AS rows, q.start_date, q.end_date
+FROM files f JOIN resolved q ON f.request_id = q.request_id LEFT JOIN row_counts n ON f.request_id = n.request_id
+"""
+
+# The requested 50-row page of each request's rows, in SQL over the readings and request tables.
+PAGE_ROWS_SQL = f"""
+WITH rows AS ({EXPLORER_REQUEST_ROWS_SQL}),
+numbered AS (
+  SELECT rows.*, row_number() OVER (
+           PARTITION BY rows.request_id
+           ORDER BY ts_ms, date, sensor, {", ".join(f'"{m}" NULLS FIRST' for m in MEASURES)}) AS row_no,
+         coalesce(r.page, 0) AS pg
+  FROM rows JOIN view_requests r ON rows.request_id = r.request_id
+)
+SELECT * EXCLUDE (ts_ms, pg) FROM numbered WHERE row_no > 50 * pg AND row_no <= 50 * pg + 50
+"""

@@ -142,3 +142,22 @@ SELECT station, date, sensor,
        '{",".join(API_MEASURE_FIELDS)}' AS fields
 FROM plan
 """
+
+# Deployments whose every spine day an earlier listed deployment of the
+# station also has, day by day, in SQL over the page table.
+SHADOWED_DEPLOYMENTS_SQL = f"""
+WITH spine AS ({DEPLOYMENT_DAY_SPINE_SQL}),
+covered AS (
+  SELECT s.page_no, s.pos, s.station, s.sensor,
+         EXISTS (SELECT 1 FROM spine e WHERE e.station = s.station AND e.date = s.date
+                 AND (e.page_no < s.page_no OR (e.page_no = s.page_no AND e.pos < s.pos))) AS cov
+  FROM spine s
+), shadowed AS (
+  SELECT page_no, pos FROM covered GROUP BY page_no, pos HAVING bool_and(cov)
+), valid AS (
+  SELECT * FROM ({DEPLOYMENT_KEYS_SQL})
+  WHERE station IS NOT NULL AND station <> '' AND sensor IS NOT NULL AND deployment_date IS NOT NULL
+)
+SELECT v.page_no, v.pos, v.station, v.sensor, v.deployment_date
+FROM valid v JOIN shadowed s ON v.page_no = s.page_no AND v.pos = s.pos
+"""

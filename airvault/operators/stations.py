@@ -288,3 +288,19 @@ by_station AS ({DATES_BY_STATION_SQL})
 SELECT f.station, coalesce(b.dates, CAST([] AS VARCHAR[])) AS dates
 FROM first_dep f LEFT JOIN by_station b ON f.station = b.station
 """
+
+# Registry ids equal to a known station only after trimming edge spaces, tabs
+# and line breaks or folding case, in SQL over the page and listing tables.
+STATION_ID_VARIANTS_SQL = rf"""
+WITH keys AS ({DEPLOYMENT_KEYS_SQL}),
+known AS (SELECT DISTINCT station AS k FROM ({INVENTORY_SQL})),
+ids AS (
+  SELECT DISTINCT station AS s FROM keys
+  WHERE station IS NOT NULL AND station <> '' AND station NOT IN (SELECT k FROM known)
+)
+SELECT s AS station, k AS known_station,
+       CASE WHEN regexp_replace(s, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') = k THEN 'space'
+            WHEN lower(s) = lower(k) THEN 'case' ELSE 'both' END AS kind
+FROM ids JOIN known
+  ON lower(regexp_replace(s, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) = lower(regexp_replace(k, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'))
+"""

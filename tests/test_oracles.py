@@ -29,6 +29,11 @@ CASES = [
     ("day_request_bounds", planning.DAY_REQUEST_BOUNDS_SQL),
     ("date_range_filter", explorer.DATE_RANGE_FILTER_SQL),
     ("station_days_scan", explorer.STATION_DAYS_SCAN_SQL),
+    ("explorer_request_rows", explorer.EXPLORER_REQUEST_ROWS_SQL),
+    ("load_summary", explorer.LOAD_SUMMARY_SQL),
+    ("page_rows", explorer.PAGE_ROWS_SQL),
+    ("shadowed_deployments", planning.SHADOWED_DEPLOYMENTS_SQL),
+    ("station_id_variants", stations.STATION_ID_VARIANTS_SQL),
     ("manifest_order", stations.MANIFEST_ORDER_SQL),
     ("default_station", stations.DEFAULT_STATION_SQL),
     ("attach_station_dates", stations.ATTACH_STATION_DATES_SQL),
