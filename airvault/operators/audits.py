@@ -161,3 +161,16 @@ SELECT l.station, l.date, 'listed_only' AS side FROM listed l ANTI JOIN stored s
 UNION ALL
 SELECT s.station, s.date, 'stored_only' AS side FROM stored s ANTI JOIN listed l ON l.station = s.station AND l.date = s.date
 """
+
+# Each distinct sample time as epoch milliseconds and UTC texts, in SQL over the readings table.
+TIMESTAMP_RENDER_SQL = """
+SELECT DISTINCT time_stamp, epoch_ms(time_stamp) AS ts_ms,
+       strftime(time_stamp, '%Y-%m-%d %H:%M:%S') AS time_text,
+       strftime(time_stamp, '%Y-%m-%dT%H:%M:%SZ') AS iso_z
+FROM air_readings
+"""
+
+# Each distinct sensor id as a double, in SQL over the readings table.
+NUMERIC_COERCION_SQL = """
+SELECT DISTINCT sensor, CAST(sensor AS DOUBLE) AS sensor_double FROM air_readings
+"""

@@ -259,3 +259,23 @@ numbered AS (
 )
 SELECT * EXCLUDE (ts_ms, pg) FROM numbered WHERE row_no > 50 * pg AND row_no <= 50 * pg + 50
 """
+
+# Every reading with epoch milliseconds and its time as UTC text, in SQL over the readings table.
+EXPLORER_ROWS_SQL = """
+SELECT * EXCLUDE (time_stamp), epoch_ms(time_stamp) AS _ts_ms,
+       strftime(time_stamp, '%Y-%m-%d %H:%M:%S') AS time_stamp
+FROM air_readings
+"""
+
+# Each request's rows as (time, value) points of its variable, in SQL over the
+# readings and request tables.
+VARIABLE_SERIES_SQL = f"""
+WITH rows AS ({EXPLORER_REQUEST_ROWS_SQL}),
+chosen AS (
+  SELECT rows.*, coalesce(r.variable, '{DEFAULT_VARIABLE}') AS var
+  FROM rows JOIN view_requests r ON rows.request_id = r.request_id
+)
+SELECT request_id, var AS variable, ts_ms AS x,
+       CASE var {" ".join(f"WHEN '{m}' THEN \"{m}\"" for m in MEASURES)} END AS y
+FROM chosen WHERE ts_ms IS NOT NULL
+"""

@@ -34,6 +34,10 @@ CASES = [
     ("page_rows", explorer.PAGE_ROWS_SQL),
     ("shadowed_deployments", planning.SHADOWED_DEPLOYMENTS_SQL),
     ("station_id_variants", stations.STATION_ID_VARIANTS_SQL),
+    ("timestamp_render", audits.TIMESTAMP_RENDER_SQL),
+    ("numeric_coercion", audits.NUMERIC_COERCION_SQL),
+    ("explorer_rows", explorer.EXPLORER_ROWS_SQL),
+    ("variable_series", explorer.VARIABLE_SERIES_SQL),
     ("manifest_order", stations.MANIFEST_ORDER_SQL),
     ("default_station", stations.DEFAULT_STATION_SQL),
     ("attach_station_dates", stations.ATTACH_STATION_DATES_SQL),
