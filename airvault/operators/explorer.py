@@ -130,17 +130,29 @@ def page_rows(rows: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The requested page of each request's rows, in display order.
 
     Rows are ordered by time, then date, sensor and the measures, nulls
-    first. The position is computed per request and UTC day, then shifted by
-    the rows of earlier days, so one large request is ranked by many tasks.
+    first. Rows are first only counted per request and UTC day (a partial
+    aggregate); each day's offset is the count of the request's earlier
+    days. Only the days that overlap the requested page are then ranked, so
+    the sort covers the pages served, not every loaded row, and a large
+    request is still split by day.
     """
     order = [F.col("ts_ms").asc(), F.col("date").asc(), F.col("sensor").asc_nulls_first()] + [
         c(m).asc_nulls_first() for m in MEASURES
     ]
-    day = F.floor(F.col("ts_ms") / F.lit(86_400_000))
-    ranked = bucketed_rank(rows, ["request_id"], day, order, "row_no", ties_share=False)
-    page = F.coalesce(F.col("page"), F.lit(0)).cast("long")
+    lo = F.coalesce(F.col("page"), F.lit(0)).cast("long") * page_size
+    keyed = rows.withColumn("_bucket", F.floor(F.col("ts_ms") / F.lit(86_400_000))).withColumn("_lo", lo)
+    keys = ["request_id", "_bucket", "_lo"]
+    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("request_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    overlapping = offsets.filter(
+        (F.col("_offset") < F.col("_lo") + page_size) & (F.col("_offset") + F.col("_n") > F.col("_lo"))
+    ).select(*keys, "_offset")
+    picked = keyed.join(overlapping, on=keys, how="inner")
+    local = F.row_number().over(Window.partitionBy("request_id", "_bucket").orderBy(*order))
+    ranked = picked.withColumn("row_no", (F.col("_offset") + local).cast("long"))
     return ranked.filter(
-        (F.col("row_no") > page * page_size) & (F.col("row_no") <= page * page_size + page_size)
+        (F.col("row_no") > F.col("_lo")) & (F.col("row_no") <= F.col("_lo") + page_size)
     ).select("request_id", "row_no", *ROW_COLUMNS, "time_text")
 
 
