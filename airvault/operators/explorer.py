@@ -148,7 +148,8 @@ def page_rows(rows: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     overlapping = offsets.filter(
         (F.col("_offset") < F.col("_lo") + page_size) & (F.col("_offset") + F.col("_n") > F.col("_lo"))
     ).select(*keys, "_offset")
-    picked = keyed.join(overlapping, on=keys, how="inner")
+    # Joined on (request, day) only, so the ranking window reuses the join's partitioning.
+    picked = keyed.drop("_lo").join(overlapping, on=["request_id", "_bucket"], how="inner")
     local = F.row_number().over(Window.partitionBy("request_id", "_bucket").orderBy(*order))
     ranked = picked.withColumn("row_no", (F.col("_offset") + local).cast("long"))
     return ranked.filter(
