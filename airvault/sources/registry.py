@@ -145,3 +145,29 @@ reasons AS (
 )
 SELECT * FROM reasons WHERE reason IS NOT NULL
 """
+
+# One row per registry record of every page, fields as sent, in SQL over the page table.
+DEPLOYMENTS_SOURCE_SQL = r"""
+WITH pages AS (
+  SELECT page_no, CAST(json_extract(body, '$.records') AS JSON[]) AS recs
+  FROM registry_pages
+  WHERE json_valid(body) AND json_type(json_extract(body, '$.records')) = 'ARRAY'
+), records AS (
+  SELECT page_no, generate_subscripts(recs, 1) - 1 AS pos, unnest(recs) AS rec FROM pages
+)
+SELECT page_no, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(rec, '$.fields."Deployment ID"') AS deployment_id,
+       TRY_CAST(json_extract_string(rec, '$.fields."Registration ID"') AS BIGINT) AS registration_id,
+       TRY_CAST(json_extract(rec, '$.fields."Station ID"') AS VARCHAR[]) AS station_ids,
+       json_extract_string(rec, '$.fields."Deployment Date"') AS deployment_date_text
+FROM records
+"""
+
+# Groups of two or more records equal in all four fields, nulls included, in SQL over the page table.
+REPEATED_REGISTRY_RECORDS_SQL = f"""
+WITH src AS ({DEPLOYMENTS_SOURCE_SQL})
+SELECT deployment_id, registration_id, station_ids, deployment_date_text, count(*) AS copies,
+       first(page_no ORDER BY page_no, pos) AS page_no, first(pos ORDER BY page_no, pos) AS pos
+FROM src GROUP BY deployment_id, registration_id, station_ids, deployment_date_text
+HAVING count(*) >= 2
+"""

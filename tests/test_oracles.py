@@ -16,6 +16,8 @@ CASES = [
     ("missing_partitions", planning.MISSING_PARTITIONS_SQL),
     ("partition_inventory", listing.PARTITION_INVENTORY_SQL),
     ("dates_by_station", stations.DATES_BY_STATION_SQL),
+    ("deployments_source", registry.DEPLOYMENTS_SOURCE_SQL),
+    ("repeated_registry_records", registry.REPEATED_REGISTRY_RECORDS_SQL),
     ("deployment_keys", registry.DEPLOYMENT_KEYS_SQL),
     ("valid_deployments", registry.VALID_DEPLOYMENTS_SQL),
     ("first_deployment", stations.FIRST_DEPLOYMENT_SQL),
