@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airvault.functions import day_start_epoch, epoch_millis, format_cell, utc_iso_z, utc_text
 from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS, c
+from airvault.sources.history import PARSED_PAYLOADS_SQL
 from airvault.sources.listing import INVENTORY_SQL
 
 # Relative standard deviation asked of the distinct-count sketches: well
@@ -174,3 +175,11 @@ FROM air_readings
 NUMERIC_COERCION_SQL = """
 SELECT DISTINCT sensor, CAST(sensor AS DOUBLE) AS sensor_double FROM air_readings
 """
+
+# Landed responses for station-days the listing already holds, in SQL over both tables.
+LATE_PAYLOADS_SQL = f"""
+WITH parsed AS ({PARSED_PAYLOADS_SQL}),
+inventory AS ({INVENTORY_SQL})
+SELECT payload_id, station, date, sensor, fetched_at, reason IS NULL AS usable
+FROM parsed p SEMI JOIN inventory i ON p.station = i.station AND p.date = i.date
+"""

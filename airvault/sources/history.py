@@ -133,3 +133,72 @@ def first_landings(parsed: DataFrame, keys) -> DataFrame:
     eligible = parsed.filter(F.col("reason").isNull() & (F.col("samples") > 0))
     order = Window.partitionBy(*keys).orderBy(F.col("fetched_at").asc(), F.col("payload_id").asc())
     return eligible.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+# Every landed response with its field list, data rows and decode problem
+# (null when usable), in SQL over the payload table. A null entry is not a
+# name, so it never makes a field repeated.
+PARSED_PAYLOADS_SQL = r"""
+WITH docs AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc FROM history_payloads
+), shaped AS (
+  SELECT *,
+         CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.fields') = 'ARRAY'
+              THEN TRY_CAST(json_extract(doc, '$.fields') AS VARCHAR[]) END AS fields,
+         coalesce(json_type(doc) = 'OBJECT' AND json_type(doc, '$.data') = 'ARRAY', false) AS has_data
+  FROM docs
+)
+SELECT * EXCLUDE (doc, has_data, payload),
+       CASE WHEN status <> 200 THEN 'http_status'
+            WHEN fields IS NULL OR NOT has_data THEN 'bad_json'
+            WHEN len(list_distinct(fields)) < len(list_filter(fields, lambda f: f IS NOT NULL)) THEN 'repeated_field'
+            WHEN NOT list_contains(fields, 'time_stamp') THEN 'no_time_stamp' END AS reason,
+       CASE WHEN has_data THEN CAST(json_extract(doc, '$.data') AS JSON[]) END AS data
+FROM shaped
+"""
+
+# Responses that cannot be decoded, with the first reason, in SQL over the payload table.
+PAYLOAD_QUARANTINE_SQL = f"""
+SELECT payload_id, station, date, sensor, status, reason
+FROM ({PARSED_PAYLOADS_SQL}) WHERE reason IS NOT NULL
+"""
+
+
+def _cell_sql(field: str) -> str:
+    return f"json_extract_string(r, '$[' || CAST(list_position(fields, '{field}') - 1 AS VARCHAR) || ']')"
+
+
+_EPOCH_SQL = "coalesce(TRY_CAST(ts_text AS BIGINT), CAST(trunc(TRY_CAST(ts_text AS DOUBLE)) AS BIGINT))"
+
+# Every sample of every usable response, cells read by the response's own
+# field positions, before any conversion; in SQL over the payload table.
+_SAMPLE_CELLS_SQL = f"""
+WITH usable AS (SELECT * FROM ({PARSED_PAYLOADS_SQL}) WHERE reason IS NULL),
+samples AS (SELECT *, unnest(data) AS r FROM usable)
+SELECT payload_id, station, date, sensor, fields,
+       {_cell_sql(TIME_FIELD)} AS ts_text,
+       {", ".join(f'{_cell_sql(f)} AS "{m}"' for m, f in zip(MEASURES, API_MEASURE_FIELDS))}
+FROM samples
+"""
+
+# The decoded samples of usable responses, in SQL over the payload table.
+DECODE_HISTORY_SQL = f"""
+SELECT payload_id, to_timestamp({_EPOCH_SQL}) AS time_stamp,
+       {", ".join(f'TRY_CAST("{m}" AS DOUBLE) AS "{m}"' for m in MEASURES)}
+FROM ({_SAMPLE_CELLS_SQL})
+"""
+
+# The sent epoch seconds of each sample next to its UTC instant, in SQL over the payload table.
+EPOCH_TO_UTC_SQL = f"""
+SELECT payload_id, {_EPOCH_SQL} AS epoch_s, to_timestamp({_EPOCH_SQL}) AS time_stamp
+FROM ({_SAMPLE_CELLS_SQL})
+"""
+
+# Missing measures and extra fields of each usable response, in SQL over the payload table.
+SELECT_MEASURES_SQL = f"""
+WITH usable AS (SELECT * FROM ({PARSED_PAYLOADS_SQL}) WHERE reason IS NULL)
+SELECT payload_id, CAST(len(fields) AS INTEGER) AS n_fields,
+       list_sort(list_filter([{", ".join(f"'{f}'" for f in API_MEASURE_FIELDS)}], lambda w: NOT list_contains(fields, w))) AS missing_measures,
+       list_sort(list_distinct(list_filter(fields, lambda f: NOT list_contains([{", ".join(f"'{f}'" for f in [TIME_FIELD] + API_MEASURE_FIELDS)}], f)))) AS extra_fields
+FROM usable
+"""

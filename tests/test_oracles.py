@@ -5,7 +5,7 @@ import pytest
 
 from airvault import jobs
 from airvault.operators import audits, explorer, planning, stations
-from airvault.sources import archive, directory, listing, registry
+from airvault.sources import archive, directory, history, listing, registry
 from tests.helpers import date_columns, pandas_rows, spark_rows
 
 TABLES = ["registry_pages", "station_directory", "history_payloads", "air_readings", "archive_listing", "view_requests", "measure_catalog"]
@@ -37,6 +37,11 @@ CASES = [
     ("shadowed_deployments", planning.SHADOWED_DEPLOYMENTS_SQL),
     ("station_id_variants", stations.STATION_ID_VARIANTS_SQL),
     ("timestamp_render", audits.TIMESTAMP_RENDER_SQL),
+    ("payload_quarantine", history.PAYLOAD_QUARANTINE_SQL),
+    ("decode_history", history.DECODE_HISTORY_SQL),
+    ("epoch_to_utc", history.EPOCH_TO_UTC_SQL),
+    ("select_measures", history.SELECT_MEASURES_SQL),
+    ("late_payloads", audits.LATE_PAYLOADS_SQL),
     ("numeric_coercion", audits.NUMERIC_COERCION_SQL),
     ("explorer_rows", explorer.EXPLORER_ROWS_SQL),
     ("variable_series", explorer.VARIABLE_SERIES_SQL),
