@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airvault.functions import date_literal, day_start_epoch
 from airvault.schema import API_MEASURE_FIELDS, PARTITION_KEYS
+from airvault.sources.history import PARSED_PAYLOADS_SQL
 from airvault.sources.listing import INVENTORY_SQL
 from airvault.sources.registry import DEPLOYMENT_KEYS_SQL
 
@@ -161,3 +162,21 @@ covered AS (
 SELECT v.page_no, v.pos, v.station, v.sensor, v.deployment_date
 FROM valid v JOIN shadowed s ON v.page_no = s.page_no AND v.pos = s.pos
 """
+
+# Per planned station-day: responses landed and the one the run takes (the
+# earliest usable one with samples, ties to the smaller id), in SQL over the
+# page, listing and payload tables.
+CHOSEN_LANDINGS_SQL = f"""
+WITH plan AS ({FETCH_PLAN_SQL}),
+counts AS (SELECT station, date, sensor, count(*) AS landings FROM history_payloads GROUP BY station, date, sensor),
+eligible AS (
+  SELECT station, date, sensor, payload_id, len(data) AS samples,
+         row_number() OVER (PARTITION BY station, date, sensor ORDER BY fetched_at, payload_id) AS rn
+  FROM ({PARSED_PAYLOADS_SQL}) WHERE reason IS NULL AND len(data) > 0
+)
+SELECT p.station, p.date, p.sensor, coalesce(c.landings, 0) AS landings, e.payload_id,
+       CAST(coalesce(e.samples, 0) AS BIGINT) AS samples
+FROM plan p
+LEFT JOIN counts c ON p.station = c.station AND p.date = c.date AND p.sensor = c.sensor
+LEFT JOIN eligible e ON p.station = e.station AND p.date = e.date AND p.sensor = e.sensor AND e.rn = 1
+"""

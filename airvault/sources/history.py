@@ -202,3 +202,11 @@ SELECT payload_id, CAST(len(fields) AS INTEGER) AS n_fields,
        list_sort(list_distinct(list_filter(fields, lambda f: NOT list_contains([{", ".join(f"'{f}'" for f in [TIME_FIELD] + API_MEASURE_FIELDS)}], f)))) AS extra_fields
 FROM usable
 """
+
+# Decoded samples labelled with the requested station, day and sensor, in
+# archive column order, in SQL over the payload table.
+ANNOTATE_READINGS_SQL = f"""
+SELECT station, date, sensor, to_timestamp({_EPOCH_SQL}) AS time_stamp,
+       {", ".join(f'TRY_CAST("{m}" AS DOUBLE) AS "{m}"' for m in MEASURES)}
+FROM ({_SAMPLE_CELLS_SQL})
+"""

@@ -39,6 +39,8 @@ CASES = [
     ("timestamp_render", audits.TIMESTAMP_RENDER_SQL),
     ("payload_quarantine", history.PAYLOAD_QUARANTINE_SQL),
     ("decode_history", history.DECODE_HISTORY_SQL),
+    ("annotate_readings", history.ANNOTATE_READINGS_SQL),
+    ("chosen_landings", planning.CHOSEN_LANDINGS_SQL),
     ("epoch_to_utc", history.EPOCH_TO_UTC_SQL),
     ("select_measures", history.SELECT_MEASURES_SQL),
     ("late_payloads", audits.LATE_PAYLOADS_SQL),
