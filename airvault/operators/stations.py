@@ -304,3 +304,10 @@ SELECT s AS station, k AS known_station,
 FROM ids JOIN known
   ON lower(regexp_replace(s, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) = lower(regexp_replace(k, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'))
 """
+
+# Each request's station resolved to its manifest entry, in SQL over the request and manifest tables.
+STATION_LOOKUP_SQL = f"""
+WITH manifest AS ({STATION_MANIFEST_SQL})
+SELECT r.request_id, m.id, m.name, CAST(len(m.dates) AS INTEGER) AS n_dates
+FROM view_requests r JOIN manifest m ON r.station = m.id
+"""

@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airvault.operators import planning, stations
+from airvault.operators.planning import CHOSEN_LANDINGS_SQL
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, DEFAULT_TODAY, PARTITION_KEYS, READINGS_SCHEMA
 from airvault.sinks.manifest import DEFAULT_BUCKET_BASE, DEFAULT_GENERATED_AT, manifest_document, publish_manifest
 from airvault.sinks.named_files import write_named_files
 from airvault.sinks.partitioned import write_partitions
 from airvault.sources import directory, history, listing, registry
+from airvault.sources.history import LABELLED_SAMPLES_SQL
+from airvault.sources.listing import INVENTORY_SQL
 from airvault.sources.archive import archive_scan
 from airvault.storage import path_exists
 
@@ -156,3 +159,21 @@ def run_catch_up(
 
 def empty_readings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], READINGS_SCHEMA)
+
+
+# The rows a catch-up run on 2024-04-01 writes: the labelled samples of each
+# planned station-day's chosen response, in SQL over the page, listing and
+# payload tables.
+INCREMENTAL_ARCHIVE_SQL = f"""
+WITH chosen AS ({CHOSEN_LANDINGS_SQL})
+SELECT s.* EXCLUDE (payload_id) FROM ({LABELLED_SAMPLES_SQL}) s
+SEMI JOIN chosen c ON s.payload_id = c.payload_id
+"""
+
+# The inventory after that run: listed station-days plus those written.
+ADVANCE_INVENTORY_SQL = f"""
+WITH chosen AS ({CHOSEN_LANDINGS_SQL})
+SELECT station, date FROM ({INVENTORY_SQL})
+UNION
+SELECT station, date FROM chosen WHERE payload_id IS NOT NULL
+"""

@@ -64,6 +64,11 @@ WHERE station = 'kestrelflat'
 """
 
 
+# The whole archive in canonical column order, in SQL over the readings table.
+ARCHIVE_SCAN_SQL = f"""
+SELECT {", ".join(f'"{col}"' for col in READING_COLUMNS)} FROM air_readings
+"""
+
 # Object key of each stored station-day under the default base, in SQL over the readings table.
 PARTITION_PATH_SQL = """
 WITH days AS (SELECT DISTINCT station, date FROM air_readings)

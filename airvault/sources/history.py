@@ -203,10 +203,16 @@ SELECT payload_id, CAST(len(fields) AS INTEGER) AS n_fields,
 FROM usable
 """
 
+# Decoded samples of usable responses with their payload id and the requested
+# station, day and sensor, in SQL over the payload table.
+LABELLED_SAMPLES_SQL = f"""
+SELECT payload_id, station, date, sensor, to_timestamp({_EPOCH_SQL}) AS time_stamp,
+       {", ".join(f'TRY_CAST("{m}" AS DOUBLE) AS "{m}"' for m in MEASURES)}
+FROM ({_SAMPLE_CELLS_SQL})
+"""
+
 # Decoded samples labelled with the requested station, day and sensor, in
 # archive column order, in SQL over the payload table.
 ANNOTATE_READINGS_SQL = f"""
-SELECT station, date, sensor, to_timestamp({_EPOCH_SQL}) AS time_stamp,
-       {", ".join(f'TRY_CAST("{m}" AS DOUBLE) AS "{m}"' for m in MEASURES)}
-FROM ({_SAMPLE_CELLS_SQL})
+SELECT * EXCLUDE (payload_id) FROM ({LABELLED_SAMPLES_SQL})
 """

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from airvault import jobs
+from airvault.plans import catch_up
 from airvault.operators import audits, explorer, planning, stations
 from airvault.sources import archive, directory, history, listing, registry
 from tests.helpers import date_columns, pandas_rows, spark_rows
@@ -41,6 +42,10 @@ CASES = [
     ("decode_history", history.DECODE_HISTORY_SQL),
     ("annotate_readings", history.ANNOTATE_READINGS_SQL),
     ("chosen_landings", planning.CHOSEN_LANDINGS_SQL),
+    ("incremental_archive", catch_up.INCREMENTAL_ARCHIVE_SQL),
+    ("advance_inventory", catch_up.ADVANCE_INVENTORY_SQL),
+    ("station_lookup", stations.STATION_LOOKUP_SQL),
+    ("archive_scan", archive.ARCHIVE_SCAN_SQL),
     ("epoch_to_utc", history.EPOCH_TO_UTC_SQL),
     ("select_measures", history.SELECT_MEASURES_SQL),
     ("late_payloads", audits.LATE_PAYLOADS_SQL),
