@@ -74,10 +74,22 @@ def date_range_filter(dates: DataFrame) -> DataFrame:
     return dates.select("request_id", "date")
 
 
-def request_rows(dates: DataFrame, readings: DataFrame) -> DataFrame:
-    """Archive rows of each request's station-days, with display times."""
-    rows = readings.join(dates.select("request_id", "station", "date", "variable", "page", "search"),
-                         on=PARTITION_KEYS, how="inner")
+# Request-days broadcast to the readings scan only up to this many rows
+# (a few tens of MB); above it the join shuffles both sides.
+BROADCAST_REQUEST_DAYS = 200_000
+
+
+def request_rows(dates: DataFrame, readings: DataFrame, broadcast_limit: int = BROADCAST_REQUEST_DAYS) -> DataFrame:
+    """Archive rows of each request's station-days, with display times.
+
+    The request-days are counted first: the planner's estimate of an
+    exploded table ignores the fan-out, so the broadcast is decided on the
+    counted size. Under the limit they are broadcast and the readings are
+    scanned without a shuffle; above it both sides are shuffled on the keys.
+    """
+    wanted = dates.select("request_id", "station", "date", "variable", "page", "search")
+    wanted = F.broadcast(wanted) if wanted.count() <= broadcast_limit else wanted.hint("merge")
+    rows = readings.join(wanted, on=PARTITION_KEYS, how="inner")
     return rows.select(
         "request_id", *ROW_COLUMNS,
         epoch_millis(F.col("time_stamp")).alias("ts_ms"),

@@ -61,6 +61,21 @@ def test_request_rows(spark, sf001, tables):
     assert keyset([r.asDict() for r in got.collect()], cols) == keyset(exp.to_dict("records"), cols)
 
 
+def test_request_rows_without_broadcast(spark, sf001, tables, capsys):
+    from airvault.operators import explorer
+
+    readings, requests = tables
+    exp = expected_rows(readings, requests)
+    i = jobs.Inputs(spark, sf001)
+    rows = explorer.request_rows(i.request_dates, i.readings, broadcast_limit=0)
+    capsys.readouterr()
+    rows.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+    got = explorer.explorer_request_rows(rows)
+    cols = ["request_id", "station", "date", "sensor", "ts_ms", "time_text"] + MEASURES
+    assert keyset([r.asDict() for r in got.collect()], cols) == keyset(exp.to_dict("records"), cols)
+
+
 def test_pages(spark, sf001, tables):
     readings, requests = tables
     exp = expected_rows(readings, requests)
