@@ -82,12 +82,16 @@ BROADCAST_REQUEST_DAYS = 200_000
 def request_rows(dates: DataFrame, readings: DataFrame, broadcast_limit: int = BROADCAST_REQUEST_DAYS) -> DataFrame:
     """Archive rows of each request's station-days, with display times.
 
-    The request-days are counted first: the planner's estimate of an
-    exploded table ignores the fan-out, so the broadcast is decided on the
-    counted size. Under the limit they are broadcast and the readings are
+    The request-days are written to the checkpoint folder and counted
+    first: the planner's estimate of an exploded table ignores the fan-out,
+    so the broadcast is decided on the counted size. Under the limit they are broadcast and the readings are
     scanned without a shuffle; above it both sides are shuffled on the keys.
     """
-    wanted = dates.select("request_id", "station", "date", "variable", "page", "search")
+    from airvault.storage import checkpoint_base
+
+    checkpoint_base(dates.sparkSession)
+    # Written once to the checkpoint folder, so counting and joining share one computation.
+    wanted = dates.select("request_id", "station", "date", "variable", "page", "search").checkpoint(eager=True)
     wanted = F.broadcast(wanted) if wanted.count() <= broadcast_limit else wanted.hint("merge")
     rows = readings.join(wanted, on=PARTITION_KEYS, how="inner")
     return rows.select(
