@@ -175,3 +175,47 @@ def test_daily_measure_summary(spark, sf001, tables):
                 assert abs(r.mean_value - vals.mean()) < 1e-9 * max(1.0, abs(vals.mean()))
             else:
                 assert r.min_value is None and r.mean_value is None
+
+
+def test_pages_across_day_boundaries(spark):
+    # Made-up rows: four UTC days of 30, 45, 10 and 60 rows, with tied times
+    # (told apart by sensor and a measure, nulls first) and null measures.
+    from airvault.operators import explorer
+
+    day_ms = 86_400_000
+    rows = []
+    for d, n in enumerate([30, 45, 10, 60]):
+        for k in range(n):
+            ts = d * day_ms + (k // 3) * 60_000
+            value = None if k % 5 == 0 else float(k % 7)
+            rows.append((ts, d, 100 + (k % 2), value))
+    requests = [(1, 0), (1, 1), (1, 2), (1, 3), (1, 5), (2, None)]
+    data = []
+    for rid, page in requests:
+        for ts, d, sensor, value in rows:
+            rec = {"request_id": rid * 10 + (page or 0), "station": "s", "date": dt.date(1970, 1, 1) + dt.timedelta(days=d),
+                   "sensor": sensor, "ts_ms": ts, "time_text": str(ts), "page": page}
+            for m in MEASURES:
+                rec[m] = value if m == "pm2_5_atm_a" else None
+            data.append(rec)
+    schema = ("request_id long, station string, date date, sensor long, ts_ms long, time_text string, page int, "
+              + ", ".join(f"{m} double" for m in MEASURES))
+    cols = ["request_id", "station", "date", "sensor", "ts_ms", "time_text", "page"] + MEASURES
+    df = spark.createDataFrame([tuple(r[c] for c in cols) for r in data], schema)
+    got = sorted((r.request_id, r.row_no, r.sensor, r.pm2_5_atm_a, r.time_text) for r in explorer.page_rows(df).collect())
+
+    def key(r):
+        v = r["pm2_5_atm_a"]
+        return (r["ts_ms"], r["date"], r["sensor"], v is not None, v if v is not None else 0.0)
+
+    expected = []
+    for rid in sorted({r["request_id"] for r in data}):
+        mine = sorted((r for r in data if r["request_id"] == rid), key=key)
+        page = mine[0]["page"] or 0
+        for i, r in enumerate(mine, start=1):
+            if 50 * page < i <= 50 * page + 50:
+                expected.append((rid, i, r["sensor"], r["pm2_5_atm_a"], r["time_text"]))
+    assert got == sorted(expected)
+    # 145 rows: page 1 spans three days, page 2 holds the last 45, pages 3 and 5 are past the end.
+    assert {r[0] for r in got} == {10, 11, 12, 20}
+    assert sum(1 for r in got if r[0] == 12) == 45
