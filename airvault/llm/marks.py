@@ -13,7 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airvault.llm.words import mix
+
+#: Groups of documents, and buckets of hashes, for each partition of the input.
+GROUPS_PER_PARTITION = 4
+LEAST_GROUPS = 64
+#: Stands for a null doc_id.
+NO_ID = 2**63 - 1
 FIELDS = "docs binary, rows binary, counts binary, places binary, hashes binary"
 _NAMES = ["docs", "rows", "counts", "places", "hashes"]
 
@@ -76,6 +86,40 @@ class Marks:
         return Marks(*map(np.concatenate, parts))
 
 
+    def at(self, doc: np.ndarray, row: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The hashes by place: of documents with these ids and checksums, whose places begin at ``first`` in a row; 0 where no mark is."""
+        key = lambda d, r: mix(d.astype(np.uint64)) + r.astype(np.uint64)
+        keys, marked = key(doc, row), key(self.doc, self.row)
+        values = np.zeros(first[-1], self.hash.dtype)
+        order = np.argsort(marked, kind="stable")
+        begin, end = np.searchsorted(marked[order], keys), np.searchsorted(marked[order], keys, "right")
+        size = end - begin
+        chosen = order[np.repeat(begin - np.concatenate(([0], np.cumsum(size)[:-1])), size) + np.arange(size.sum())]
+        values[np.repeat(first[:-1], size) + self.place[chosen]] = self.hash[chosen]
+        return values
+
+
+def identity(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The id of each document, null ones last, and the checksum in column _row that tells apart rows of one id."""
+    return pc.fill_null(part.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False), part.column("_row").to_numpy(zero_copy_only=False)
+
+
+def grouped(documents: DataFrame, names: list[str]) -> tuple[DataFrame, int]:
+    """The named columns with _row, a checksum of the text, and _group, by doc_id; and the number of groups.
+
+    Groups stay small at any size of the input, as their number follows its partitions.
+    """
+    groups = max(LEAST_GROUPS, GROUPS_PER_PARTITION * documents.rdd.getNumPartitions()) | 1
+    group = F.coalesce(F.pmod("doc_id", F.lit(groups)), F.lit(NO_ID % groups)).cast("int")
+    return documents.select(*names, F.xxhash64(F.coalesce("text", F.lit(""))).alias("_row"), group.alias("_group")), groups
+
+
+def by_hash(marks: Marks) -> tuple[Marks, np.ndarray]:
+    """The marks sorted by hash, and where each hash begins."""
+    marks = marks[np.argsort(marks.hash)]
+    return marks, np.flatnonzero(np.concatenate(([True], marks.hash[1:] != marks.hash[:-1]))) if len(marks.hash) else np.zeros(0, np.int64)
+
+
 def table_of(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_batches(list(batches), schema)
 

@@ -5,8 +5,9 @@ of its inverted lists hold the partner. DivideSkip leaves the T - 1 longest
 lists out of the merge: a partner must occur in a remaining short one, and the
 long lists are only probed for documents found there.
 
-Across the cluster, the short lists bring documents together. Documents that
-share a rare shingle meet under the smallest document of its list, and the search
+Across the cluster, a shuffle of shingle hashes gives the length of every list.
+Most documents have too many shingles of their own to reach T with any other.
+The short lists bring the rest together: those that share a rare shingle meet under the smallest document of its list, and the search
 runs in each such neighbourhood. Copies with equal shingle sets are one set from
 the start, and neighbourhoods give spanning links instead of all pairs.
 """
@@ -22,19 +23,14 @@ from pyspark.sql import functions as F
 
 from airvault.llm import tables
 from airvault.llm.components import components
-from airvault.llm.marks import pack, unpack
+from airvault.llm.marks import FIELDS, NO_ID, Marks, by_hash, grouped, identity, pack, packed_schema, table_of, unpack
 from airvault.llm.words import mix, split_words, text_slices
 
 #: Percentage of the union that two documents must share.
 SIMILARITY = 90
 SHINGLE_WORDS = 3
-#: Cells of the table of shingle frequencies. It only orders shingles from rare to
-#: frequent; any order gives the same result, and this one makes short lists.
-CELLS = 2**20
-_CELL_BLOCK = 2**14
 #: Sets of a neighbourhood that one task takes; a larger one is searched block against block.
 BLOCK_SETS = 2000
-_NO_ID = 2**63 - 1
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,50 +67,63 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), pa.array(sets)], ["id", "n_shingles", "set"])
 
 
-def _frequency_levels(documents: DataFrame) -> np.ndarray:
-    """For each cell of shingle hashes, the binary logarithm of how often documents have one of them."""
+def _candidates(documents: DataFrame, similarity: int) -> DataFrame:
+    """Sets that may have a similar one: set, shingles (packed) and short (the shingles whose lists are merged).
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int64)
+    The lists' lengths come from all documents. A set with too many shingles of
+    its own can't reach the overlap with any other and is left out here.
+    """
+    keyed, buckets = grouped(documents, ["doc_id", "text"])
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                values, _, _ = shingle_sets(part.column("text"))
-                cells += np.bincount((values % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        blocks = cells.reshape(-1, _CELL_BLOCK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([pack(x) for x in blocks], pa.binary())], ["block", "cells"])
-
-    def level(table: pa.Table) -> pa.Table:
-        total = np.zeros(_CELL_BLOCK, np.int64)
-        for cells in table.column("cells"):
-            total += unpack(cells.as_py())
-        levels = np.ceil(np.log2(total + 1)).astype(np.uint8)
-        return pa.table({"block": table.column("block")[:1], "cells": pa.array([levels.tobytes()], pa.binary())})
-
-    counted = tables.map_batches(documents, count, "block int, cells binary").groupBy("block").applyInArrow(level, "block int, cells binary")
-    levels = np.zeros(CELLS, np.uint8)
-    for block, cells in counted.collect():  # CELLS bytes in all
-        levels[block * _CELL_BLOCK:(block + 1) * _CELL_BLOCK] = np.frombuffer(cells, np.uint8)
-    return levels
-
-
-def _short_lists(documents: DataFrame, similarity: int) -> DataFrame:
-    """The rare shingles of each set that a similar one must have a part of: shingle, set."""
-    levels = _frequency_levels(documents)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+                values, first, _ = shingle_sets(part.column("text"))
+                doc, row = identity(part)
+                text = np.repeat(np.arange(len(part)), np.diff(first))
+                marks = Marks(doc[text], row[text], np.arange(len(text)) - first[text], values.astype("<u4"))
+                yield marks.packed(((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), "bucket")
+
+    def measure(table: pa.Table) -> pa.Table:
+        marks, begin = by_hash(Marks.unpacked(table, "<u4"))
+        if not len(begin):
+            return table_of([], packed_schema("_group"))
+        order = np.lexsort((marks.row, marks.hash))
+        marks = marks[order]
+        other = np.concatenate(([True], (marks.hash[1:] != marks.hash[:-1]) | (marks.row[1:] != marks.row[:-1])))  # copies of a text are one
+        length = np.repeat(np.add.reduceat(other.astype(np.int64), begin), np.diff(np.append(begin, len(other))))
+        marks.hash = np.minimum(255, np.ceil(8 * np.log2(length))).astype(np.uint8)
+        marks = marks[length > 1]
+        marks = marks[np.lexsort((marks.place, marks.row, marks.doc))]
+        return table_of([marks.packed(marks.doc % buckets, "_group")], packed_schema("_group"))
+
+    schema = pa.schema([("set", pa.int64()), ("shingles", pa.binary()), ("short", pa.list_(pa.int64()))])
+
+    def choose(rows: pa.Table, table: pa.Table) -> pa.Table:
+        marks, found = Marks.unpacked(table, np.uint8), []
+        for batch in rows.combine_chunks().to_batches() if len(marks.doc) else []:
             for part in text_slices(batch):
                 values, first, sets = shingle_sets(part.column("text"))
+                length = marks.at(*identity(part), first)  # 0: in no other text
                 size = np.diff(first)
-                text = np.repeat(np.arange(len(size)), size)
-                order = np.lexsort((values, levels[(values % np.uint64(CELLS)).astype(np.int64)], text))
+                shared = np.diff(np.concatenate(([0], np.cumsum(length > 0)))[first])
+                needed = (similarity * size + 99) // 100
                 once = np.zeros(len(size), bool)
                 once[np.unique(sets, return_index=True)[1]] = True
-                merged = np.where(once, size - (similarity * size + 99) // 100 + 1, 0)
-                chosen = order[np.arange(len(order)) - first[text] < merged[text]]
-                yield pa.RecordBatch.from_arrays([pa.array(values[chosen].view(np.int64)), pa.array(sets[text[chosen]])], ["shingle", "set"])
+                text = np.repeat(np.arange(len(size)), size)
+                order = np.lexsort((values, length, text))
+                chosen = np.flatnonzero(once & (size > 0) & (shared >= needed))
+                short = [order[first[k]:first[k] + size[k] - needed[k] + 1] for k in chosen]
+                found.append(pa.RecordBatch.from_arrays([
+                    pa.array(sets[chosen]),
+                    # 48 bits tell apart the shingles of one neighbourhood
+                    pa.array([pack((values[first[k]:first[k + 1]] >> np.uint64(16)).astype(np.int64)) for k in chosen], pa.binary()),
+                    pa.array([values[x[length[x] > 0]].view(np.int64) for x in short], pa.list_(pa.int64()))], schema=schema))
+        return table_of(found, schema)
 
-    return tables.map_batches(documents, run, "shingle bigint, set bigint")
+    posted = tables.map_batches(keyed.select("doc_id", "text", "_row"), post, f"bucket int, {FIELDS}")
+    lengths = posted.groupBy("bucket").applyInArrow(measure, f"_group int, {FIELDS}")
+    return keyed.groupBy("_group").cogroup(lengths.groupBy("_group")).applyInArrow(choose, "set bigint, shingles binary, short array<bigint>")
 
 
 def search(sizes: np.ndarray, shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
@@ -164,28 +173,17 @@ def search(sizes: np.ndarray, shingles: np.ndarray, similarity: int = SIMILARITY
     return root
 
 
-def _links(documents: DataFrame, described: DataFrame, similarity: int) -> DataFrame:
+def _links(documents: DataFrame, similarity: int) -> DataFrame:
     """Links between similar sets that connect all that are similar: set, other."""
-    lists = _short_lists(documents, similarity)
+    candidates = _candidates(documents, similarity).checkpoint()
+    lists = candidates.select("set", F.explode("short").alias("shingle"))
     heads = lists.groupBy("shingle").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head < last").select("shingle", "head")
-    members = lists.join(heads, "shingle").select("head", "set").distinct()
-    met = members.checkpoint()
+    met = lists.join(heads, "shingle").select("head", "set").distinct().checkpoint()
     sizes = met.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     meetings = (met.join(sizes, "head").withColumn("block", block)
                 .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("head", "set", F.least("block", "against").alias("low"), F.greatest("block", "against").alias("high")))
-    wanted = described.join(met.select("set").distinct(), "set").groupBy("set").agg(F.min("id").alias("id"))
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                values, first, sets = shingle_sets(part.column("text"))
-                limits = first.tolist()
-                # 48 bits tell apart the shingles of one neighbourhood
-                packed = pa.array([pack((values[a:b] >> np.uint64(16)).astype(np.int64)) for a, b in zip(limits, limits[1:])], pa.binary())
-                same = pa.array(sets == part.column("set").to_numpy())
-                yield pa.RecordBatch.from_arrays([part.column("set"), packed], ["set", "shingles"]).filter(same)
 
     def link(table: pa.Table) -> pa.Table:
         sets = table.column("set").to_numpy()
@@ -194,7 +192,7 @@ def _links(documents: DataFrame, described: DataFrame, similarity: int) -> DataF
         linked = root != np.arange(len(root))
         return pa.table({"set": sets[linked], "other": sets[root[linked]]})
 
-    filled = tables.map_batches(documents.join(wanted, "id").select("set", "text"), contents, "set bigint, shingles binary").dropDuplicates(["set"])
+    filled = candidates.select("set", "shingles").dropDuplicates(["set"])
     return meetings.join(filled, "set").select("head", "low", "high", "set", "shingles").groupBy("head", "low", "high").applyInArrow(link, "set bigint, other bigint")
 
 
@@ -206,16 +204,16 @@ def group_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) ->
     alone. Repeated ids are judged row by row; null ids count as the largest.
     Other columns are ignored.
     """
-    texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text")
+    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
     described = tables.map_batches(texts, _describe, "id bigint, n_shingles bigint, set bigint")
     described = described.checkpoint()
-    found = components(_links(texts, described.where("n_shingles > 0"), similarity)).withColumnRenamed("node", "set")
+    found = components(_links(documents, similarity)).withColumnRenamed("node", "set")
     copies = described.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("least"))
     grouped = copies.join(found, "set", "left").select("set", "least", F.coalesce("component", "set").alias("component"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     named = grouped.join(least, "component").select("set", "component_id")
-    given = lambda name: F.nullif(F.col(name), F.lit(_NO_ID)).alias(name)
-    return described.join(named, "set", "left").select(given("id").alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component_id", "id"), F.lit(_NO_ID)).alias("component_id"))
+    given = lambda name: F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
+    return described.join(named, "set", "left").select(given("id").alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component_id", "id"), F.lit(NO_ID)).alias("component_id"))
 
 
 def keep_one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:

@@ -21,48 +21,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airvault.llm import tables
-from airvault.llm.marks import FIELDS, Marks, packed_schema, table_of
+from airvault.llm.marks import FIELDS, NO_ID, Marks, by_hash, grouped, identity, packed_schema, table_of
 from airvault.llm.words import Words, mix, split_words, text_slices
 
 #: Words of the shortest passage that is removed.
 WINDOW = 13
 #: A passage of 2 * BLOCK - 1 words contains a whole block.
 BLOCK = (WINDOW + 1) // 2
-#: Buckets for each partition of the input, so that a bucket stays small at any size.
-BUCKETS_PER_PARTITION = 4
-LEAST_BUCKETS = 64
-_LAST = np.int64(2**63 - 1)
-
-
-def _identity(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The id of each document, null ones last, and the checksum that tells apart rows of one id."""
-    return pc.fill_null(part.column("doc_id"), _LAST).to_numpy(zero_copy_only=False), part.column("_row").to_numpy(zero_copy_only=False)
-
 
 def _marked(words: Words, part: pa.RecordBatch, at: np.ndarray, hashes: np.ndarray) -> Marks:
-    doc, row = _identity(part)
+    doc, row = identity(part)
     text = words.text[at]
     return Marks(doc[text], row[text], at - words.first[text], hashes)
 
 
-def _found(words: Words, part: pa.RecordBatch, marks: Marks) -> np.ndarray:
-    """Which words of a slice the marks name."""
-    doc, row = _identity(part)
-    key = lambda d, r: mix(d.astype(np.uint64)) + r.astype(np.uint64)
-    keys, wanted = key(doc, row), key(marks.doc, marks.row)
-    found = np.zeros(len(words.start) + 1, bool)
-    order = np.argsort(wanted, kind="stable")
-    first, last = np.searchsorted(wanted[order], keys), np.searchsorted(wanted[order], keys, "right")
-    size = last - first
-    chosen = order[np.repeat(first - np.concatenate(([0], np.cumsum(size)[:-1])), size) + np.arange(size.sum())]
-    found[np.repeat(words.first[:-1], size) + marks.place[chosen]] = True
-    return found[:-1]
-
-
 def _reach(found: np.ndarray, back: int, on: int) -> np.ndarray:
     """Which words have a found one at most ``back`` words before them or ``on`` words after."""
     sums = np.concatenate(([0], np.cumsum(found)))
@@ -70,12 +45,6 @@ def _reach(found: np.ndarray, back: int, on: int) -> np.ndarray:
     return sums[np.minimum(at + on + 1, len(found))] > sums[np.maximum(at - back, 0)]
 
 
-def _by_hash(marks: Marks) -> tuple[Marks, np.ndarray]:
-    order = np.argsort(marks.hash)
-    marks = marks[order]
-    return marks, np.flatnonzero(np.concatenate(([True], marks.hash[1:] != marks.hash[:-1])))
-
-
 def _covered(documents: DataFrame, buckets: int) -> DataFrame:
     """Packed marks, by group of documents, of the windows that also start in a document with a smaller id."""
 
@@ -88,16 +57,16 @@ def _covered(documents: DataFrame, buckets: int) -> DataFrame:
                 yield marks.packed(((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), "bucket")
 
     def anchors(table: pa.Table) -> pa.Table:
-        marks, begin = _by_hash(Marks.unpacked(table, "<u4"))
+        marks, begin = by_hash(Marks.unpacked(table, "<u4"))
         if not len(begin):
             return table_of([], packed_schema("_group"))
         size = np.diff(np.append(begin, len(marks.hash)))
         block = marks.place % BLOCK == 0
-        indexed = np.repeat(np.minimum.reduceat(np.where(block, marks.doc, _LAST), begin), size)
+        indexed = np.repeat(np.minimum.reduceat(np.where(block, marks.doc, NO_ID), begin), size)
         latest = np.repeat(np.maximum.reduceat(marks.doc, begin), size)
         marks = marks[(marks.doc > indexed) | block & (latest > marks.doc)]
         marks = marks[np.lexsort((marks.place, marks.row, marks.doc))]
-        marks.hash = np.zeros(len(marks.doc), np.uint8)
+        marks.hash = np.ones(len(marks.doc), np.uint8)
         return table_of([marks.packed(marks.doc % buckets, "_group")], packed_schema("_group"))
 
     def around(rows: pa.Table, table: pa.Table) -> pa.Table:
@@ -106,18 +75,18 @@ def _covered(documents: DataFrame, buckets: int) -> DataFrame:
             for part in text_slices(batch):
                 words = split_words(part.column("text"))
                 at, hashes = words.windows(WINDOW)
-                near = _reach(_found(words, part, marks), 0, WINDOW - BLOCK)[at]
+                near = _reach(marks.at(*identity(part), words.first) > 0, 0, WINDOW - BLOCK)[at]
                 hashes = hashes[near]
                 found.append(_marked(words, part, at[near], hashes).packed((mix(hashes) % np.uint64(buckets)).astype(np.int64), "bucket"))
         return table_of(found, packed_schema("bucket"))
 
     def repeats(table: pa.Table) -> pa.Table:
-        marks, begin = _by_hash(Marks.unpacked(table, "<u8"))
+        marks, begin = by_hash(Marks.unpacked(table, "<u8"))
         if not len(begin):
             return table_of([], packed_schema("_group"))
         marks = marks[marks.doc > np.repeat(np.minimum.reduceat(marks.doc, begin), np.diff(np.append(begin, len(marks.hash))))]
         marks = marks[np.lexsort((marks.place, marks.row, marks.doc))]
-        marks.hash = np.zeros(len(marks.doc), np.uint8)
+        marks.hash = np.ones(len(marks.doc), np.uint8)
         return table_of([marks.packed(marks.doc % buckets, "_group")], packed_schema("_group"))
 
     runs = tables.map_batches(documents.select("doc_id", "text", "_row"), look_up, f"bucket int, {FIELDS}")
@@ -135,19 +104,17 @@ def remove_repeats(documents: DataFrame, digests: bool = False) -> DataFrame:
     joined by single spaces). Null texts have no words and stay null. Rows with one
     id never remove each other's words, and a null id counts as the largest.
     """
-    buckets = max(LEAST_BUCKETS, BUCKETS_PER_PARTITION * documents.rdd.getNumPartitions()) | 1
     names = ["doc_id", "text"] if digests else documents.columns
     schema = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string" if digests else documents.schema
     arrow = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]) if digests else to_arrow_schema(documents.schema)
-    group = F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.lit(int(_LAST) % buckets)).cast("int")
-    keyed = documents.select(*names, F.crc32(F.coalesce("text", F.lit(""))).alias("_row"), group.alias("_group"))
+    keyed, buckets = grouped(documents, names)
 
     def cut(rows: pa.Table, table: pa.Table) -> pa.Table:
         marks, results = Marks.unpacked(table, np.uint8), []
         for batch in rows.combine_chunks().to_batches():
             for part in text_slices(batch):
                 words = split_words(part.column("text"))
-                gone = _reach(_found(words, part, marks), WINDOW - 1, 0)
+                gone = _reach(marks.at(*identity(part), words.first) > 0, WINDOW - 1, 0)
                 steps = np.zeros(len(words.data) + 1, np.int64)
                 following = np.minimum(np.append(words.start, len(words.data))[1:], words.offsets[words.text + 1])
                 np.add.at(steps, words.start[gone], 1)
