@@ -369,7 +369,7 @@ def time_order(spark, tables_dir):
 # Writing runs. Each gets a fresh folder under the session's checkpoint folder.
 
 
-def catch_up(spark, tables_dir, today=DEFAULT_TODAY, layout="partitioned", work_dir=None):
+def catch_up(spark, tables_dir, today=DEFAULT_TODAY, layout="named", work_dir=None):
     """Run the nightly catch-up over the tables folder into a fresh store."""
     from airvault.plans.catch_up import run_catch_up
     from airvault.storage import shared_work_dir
@@ -431,3 +431,8 @@ def daily_measure_summary(spark, tables_dir):
     """Per station-day statistics of each chartable measure, for charts over long ranges."""
     i = Inputs(spark, tables_dir)
     return audits.daily_measure_summary(i.readings, i.table("measure_catalog"))
+
+
+def channel_agreement(spark, tables_dir):
+    """Per station-day and quantity, whether the two channels agree or one is dead, stuck or diverging."""
+    return audits.channel_agreement(Inputs(spark, tables_dir).readings)

@@ -183,3 +183,34 @@ inventory AS ({INVENTORY_SQL})
 SELECT payload_id, station, date, sensor, fetched_at, reason IS NULL AS usable
 FROM parsed p SEMI JOIN inventory i ON p.station = i.station AND p.date = i.date
 """
+
+
+def channel_agreement(readings: DataFrame, limit: float = 0.5, least: int = 10) -> DataFrame:
+    """Whether a sensor's two channels agree, for each station-day and quantity.
+
+    ``gap`` is the channels' summed difference relative to their mean level, over
+    rows with both. A channel is dead without values and stuck when at least
+    ``least`` values are all equal while the other's vary; channels diverge when
+    the gap exceeds ``limit``.
+    """
+    quantities = [name[:-2] for name in MEASURES if name.endswith("_a")]
+    value = lambda name: F.nanvl(F.col(name), F.lit(None).cast("double"))
+    totals = []
+    for q in quantities:
+        a, b = value(f"{q}_a"), value(f"{q}_b")
+        totals.append(F.struct(
+            F.lit(q).alias("quantity"), F.count(a).alias("n_a"), F.count(b).alias("n_b"),
+            (F.min(a) == F.max(a)).alias("flat_a"), (F.min(b) == F.max(b)).alias("flat_b"),
+            F.sum(F.abs(a - b)).alias("apart"), F.sum(F.when(a.isNotNull() & b.isNotNull(), (F.abs(a) + F.abs(b)) / 2)).alias("level"),
+        ).alias(q))
+    days = readings.groupBy("station", "date").agg(*totals)
+    rows = days.select("station", "date", F.explode(F.array(*quantities)).alias("q")).select("station", "date", "q.*")
+    gap = F.when(F.col("level") == 0, 0.0).otherwise(F.col("apart") / F.nullif("level", F.lit(0.0)))
+    verdict = (
+        F.when((F.col("n_a") == 0) & (F.col("n_b") == 0), "no_data")
+        .when(F.col("n_a") == 0, "dead_a").when(F.col("n_b") == 0, "dead_b")
+        .when((F.col("n_a") >= least) & F.col("flat_a") & ~F.col("flat_b"), "stuck_a")
+        .when((F.col("n_b") >= least) & F.col("flat_b") & ~F.col("flat_a"), "stuck_b")
+        .when(F.col("gap").isNull(), "unpaired").when(F.col("gap") > limit, "diverging").otherwise("agree")
+    )
+    return rows.withColumn("gap", gap).select("station", "date", "quantity", "n_a", "n_b", "gap", verdict.alias("verdict"))

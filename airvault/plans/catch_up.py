@@ -82,7 +82,7 @@ def run_catch_up(
     listing_table: DataFrame | None = None,
     today=DEFAULT_TODAY,
     prefix: str = DEFAULT_ARCHIVE_PREFIX,
-    layout: str = "partitioned",
+    layout: str = "named",
     generated_at: str = DEFAULT_GENERATED_AT,
     bucket_base: str = DEFAULT_BUCKET_BASE,
     raise_on_failure: bool = False,
@@ -93,10 +93,10 @@ def run_catch_up(
     For each planned station-day the run takes the first usable response
     with samples for the planned sensor. Unusable responses are kept in a
     quarantine report with their reason; registry records that cannot be
-    archived go to a rejects report. ``layout`` is 'partitioned' (Spark's
-    partition overwrite) or 'named' (one named file per station-day, keys
-    inside). With ``raise_on_failure`` the run raises after writing when a
-    planned day had only failed responses.
+    archived go to a rejects report. ``layout`` is 'named' (one file per
+    station-day at the key that the explorer computes, keys inside) or
+    'partitioned' (Spark's partition overwrite). With ``raise_on_failure`` the run raises after writing, and before it
+    publishes, when a planned day had only failed responses.
     """
     work = work_dir.rstrip("/")
     archive_root = f"{store_root.rstrip('/')}/{prefix}"
@@ -130,6 +130,11 @@ def run_catch_up(
         raise ValueError(f"unknown layout {layout!r}")
 
     written_days = taken.select(*PARTITION_KEYS).distinct()
+    unfinished = plan.join(written_days, on=PARTITION_KEYS, how="left_anti")
+    if raise_on_failure:
+        failed = landings.filter(F.col("status") != 200).join(unfinished, on=PLAN_KEYS, how="left_semi")
+        if not failed.isEmpty():
+            raise IncompleteRun("some planned station-days had only failed responses; rerun to fetch them")
     advanced = stored_inventory(spark, listing_table, store_root, prefix)
     advanced.write.mode("overwrite").parquet(f"{work}/inventory")
     advanced = spark.read.parquet(f"{work}/inventory")
@@ -139,7 +144,6 @@ def run_catch_up(
     manifest = stations.station_manifest(first_dep, advanced, meta)
     manifest_path = publish_manifest(manifest_document(manifest, generated_at, bucket_base), f"{work}/manifest")
 
-    unfinished = plan.join(written_days, on=PARTITION_KEYS, how="left_anti")
     result = CatchUpResult(
         store_root=store_root,
         archive_root=archive_root,
@@ -150,17 +154,9 @@ def run_catch_up(
         unfinished=unfinished,
         manifest_path=manifest_path,
     )
-    if raise_on_failure:
-        failed = landings.filter(F.col("status") != 200).join(unfinished, on=PLAN_KEYS, how="left_semi")
-        if not failed.isEmpty():
-            raise IncompleteRun("some planned station-days had only failed responses; rerun to fetch them")
     return result
 
 
-def empty_readings(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], READINGS_SCHEMA)
-
-
 # The rows a catch-up run on 2024-04-01 writes: the labelled samples of each
 # planned station-day's chosen response, in SQL over the page, listing and
 # payload tables.

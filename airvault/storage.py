@@ -29,6 +29,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, q))
 
 
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file over another in one step; raises if it can't, and the old file stays."""
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(x) for x in (src, dst))
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = target.getFileSystem(conf).makeQualified(target)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(target.getFileSystem(conf).makeQualified(source), target, options)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -81,7 +92,7 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-__all__ = ["path_exists", "rename", "list_names", "delete_own", "checkpoint_base", "shared_work_dir", "local_path", "ensure_dir"]
+__all__ = ["path_exists", "replace_file", "rename", "list_names", "delete_own", "checkpoint_base", "shared_work_dir", "local_path", "ensure_dir"]
 
 
 def listing_conf(path: str) -> dict:

@@ -16,11 +16,11 @@ from airvault.operators import planning, stations
 from airvault.plans.catch_up import PLAN_KEYS, stored_inventory
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, DEFAULT_TODAY, PARTITION_KEYS
 from airvault.sinks.manifest import DEFAULT_BUCKET_BASE, DEFAULT_GENERATED_AT, manifest_document, publish_manifest
-from airvault.sinks.partitioned import write_partitions
+from airvault.sinks.named_files import write_named_files
 from airvault.sources import directory, history, listing, registry
 from airvault.sources.archive import archive_scan
 from airvault.sources.tables import TABLE_SCHEMAS
-from airvault.storage import path_exists
+from airvault.storage import checkpoint_base, list_names, path_exists
 
 
 def _run_available(stream_writer) -> None:
@@ -122,25 +122,31 @@ def stream_archive(
 ) -> DataFrame:
     """Archive landed responses as they arrive; returns the rows written.
 
-    The plan is fixed and saved before the stream starts. In each batch the
-    first usable response with samples for a planned station-day that no
-    earlier batch wrote is decoded and written as a whole station-day;
-    unusable responses go to a quarantine report, and the manifest is
-    republished.
+    Each start adds the station-days that are missing by then to the saved plan.
+    In each batch the first usable response with samples for a planned
+    station-day that no earlier batch wrote is decoded and written as a whole
+    station-day. Responses that match no plan yet are kept, and the next start
+    looks at them first. Unusable responses go to a quarantine report, and the
+    manifest is republished.
     """
     work = work_dir.rstrip("/")
     archive_root = f"{store_root.rstrip('/')}/{prefix}"
     keys = registry.deployment_keys(registry.deployments_source(registry_pages))
     plan_dir = f"{work}/plan"
-    if not path_exists(spark, plan_dir):
-        inventory = stored_inventory(spark, listing_table, store_root, prefix)
-        spine = planning.deployment_day_spine(registry.valid_deployments(keys), today)
-        planning.fetch_plan(planning.missing_partitions(spine, inventory)).write.parquet(plan_dir)
+    checkpoint_base(spark)
+    stored = stored_inventory(spark, listing_table, store_root, prefix).checkpoint()
+    spine = planning.deployment_day_spine(registry.valid_deployments(keys), today)
+    missing = planning.fetch_plan(planning.missing_partitions(spine, stored)).select(*PLAN_KEYS)
+    starts = len([name for name in list_names(spark, plan_dir) if name.startswith("start=")])
+    if starts:
+        missing = missing.join(spark.read.parquet(plan_dir).select(*PARTITION_KEYS), on=PARTITION_KEYS, how="left_anti").select(*PLAN_KEYS)
+    missing.write.mode("overwrite").parquet(f"{plan_dir}/start={starts}")
     plan = spark.read.parquet(plan_dir).select(*PLAN_KEYS)
     first_dep = stations.first_deployment(keys)
     meta = directory.latest_station_metadata(directory.station_metadata_source(station_directory))
     written_dir = f"{work}/written"
     quarantine_dir = f"{work}/quarantine"
+    waiting_dir = f"{work}/waiting"
 
     def by_batch(df: DataFrame, folder: str, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
@@ -149,6 +155,8 @@ def stream_archive(
 
     def archive_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        unplanned = batch.join(plan, on=PLAN_KEYS, how="left_anti").join(stored, on=PARTITION_KEYS, how="left_anti")
+        by_batch(unplanned.select(batch.columns), waiting_dir, batch_id)
         earlier = _batches(spark, written_dir, "station string, date date").filter(F.col("batch_id") < batch_id)
         planned = (
             batch.join(plan, on=PLAN_KEYS, how="left_semi")
@@ -157,13 +165,18 @@ def stream_archive(
         landings = history.parse_payloads(planned)
         by_batch(history.payload_quarantine(landings), quarantine_dir, batch_id)
         first = history.first_landings(landings, PLAN_KEYS)
-        write_partitions(history.annotate_readings(first), archive_root)
+        write_named_files(history.annotate_readings(first), store_root, f"{work}/receipts/{batch_id}", prefix)
         by_batch(first.select(*PARTITION_KEYS), written_dir, batch_id)
-        inventory = stored_inventory(spark, listing_table, store_root, prefix)
-        manifest = stations.station_manifest(first_dep, inventory, meta)
+        written = _batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS)
+        manifest = stations.station_manifest(first_dep, stored.unionByName(written).distinct(), meta)
         publish_manifest(manifest_document(manifest, generated_at, bucket_base), f"{work}/manifest")
         batch.unpersist()
 
+    if starts:
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in TABLE_SCHEMAS["history_payloads"])
+        done = _batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS)
+        kept = _batches(spark, waiting_dir, columns).drop("batch_id").join(plan, on=PLAN_KEYS, how="left_semi").join(done, on=PARTITION_KEYS, how="left_anti")
+        archive_batch(kept.select(*TABLE_SCHEMAS["history_payloads"].names).checkpoint(), -starts)
     payloads = (
         spark.readStream.schema(TABLE_SCHEMAS["history_payloads"])
         .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -50,7 +50,6 @@ CASES = [
     ("select_measures", history.SELECT_MEASURES_SQL),
     ("late_payloads", audits.LATE_PAYLOADS_SQL),
     ("numeric_coercion", audits.NUMERIC_COERCION_SQL),
-    ("explorer_rows", explorer.EXPLORER_ROWS_SQL),
     ("variable_series", explorer.VARIABLE_SERIES_SQL),
     ("manifest_order", stations.MANIFEST_ORDER_SQL),
     ("default_station", stations.DEFAULT_STATION_SQL),

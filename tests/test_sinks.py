@@ -67,3 +67,31 @@ def test_manifest_round_trip(spark, scratch):
     empty = publish_manifest(manifest_document(manifest.limit(0), "t", "b"), f"{scratch}/e")
     assert load_manifest(spark, empty).status == "empty"
     assert load_manifest(spark, f"{scratch}/nothing.json").status == "missing"
+
+
+def test_publishing_leaves_other_files(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/site")
+    open(f"{scratch}/site/index.html", "w").close()
+    manifest = spark.createDataFrame([], "id string, name string, lat double, lon double, elevation double, deployment_date date, dates array<date>")
+    for _ in range(2):
+        publish_manifest(manifest_document(manifest, "t", "b"), f"{scratch}/site")
+        assert sorted(name for name in os.listdir(f"{scratch}/site") if not name.startswith(".")) == ["index.html", "manifest.json"]
+
+
+def test_channels_are_compared(spark):
+    import datetime as dt
+
+    from airvault.operators.audits import channel_agreement
+    from airvault.schema import MEASURES
+
+    day = dt.date(2024, 1, 1)
+    pairs = {"humidity": (1.0, 1.1), "temperature": (None, 2.0), "pressure": (None, None), "voc": (1.0, 9.0), "pm1_0_atm": (5.0, None)}
+    rows = [("s", day, *((pairs.get(name[:-2], (0.0, 0.0))[name.endswith("_b")] if name[:-2] != "deciviews" else (7.0, float(k))[name.endswith("_b")]) for name in MEASURES)) for k in range(12)]
+    readings = spark.createDataFrame(rows, "station string, date date, " + ", ".join(f"{name} double" for name in MEASURES))
+    found = {row.quantity: (row.n_a, row.n_b, row.verdict) for row in channel_agreement(readings).collect()}
+    assert len(found) == 16
+    assert found["humidity"] == (12, 12, "agree") and found["temperature"] == (0, 12, "dead_a") and found["pressure"] == (0, 0, "no_data")
+    assert found["voc"] == (12, 12, "diverging") and found["pm1_0_atm"] == (12, 0, "dead_b") and found["deciviews"] == (12, 12, "stuck_a")
+    assert found["visual_range"] == (12, 12, "agree")

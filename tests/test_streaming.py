@@ -2,7 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from airvault.plans.catch_up import run_catch_up
+from airvault.sources.archive import archive_scan
+from airvault.sources.tables import read_table
 from airvault.streaming import runs
+from tests.helpers import spark_rows
 
 
 def land(spark, folder, rows):
@@ -48,3 +54,21 @@ def test_manifest_refresh_after_each_batch(spark, scratch):
     path = runs.stream_manifest_refresh(spark, landing, f"{scratch}/run", registry, directory)
     doc = json.load(open(path))
     assert [(s["id"], s["dates"]) for s in doc["stations"]] == [("a", ["2024-01-05"]), ("z", ["2024-01-01"])]
+
+
+def test_archive_stream_takes_up_later_nights(spark, sf0001, scratch):
+    payloads = read_table(spark, sf0001, "history_payloads")
+    tables = {"registry_pages": read_table(spark, sf0001, "registry_pages"), "station_directory": read_table(spark, sf0001, "station_directory"),
+              "listing_table": read_table(spark, sf0001, "archive_listing")}
+    early = F.col("payload_id") % 3 > 0  # some responses land before their day is planned
+    night = lambda today: runs.stream_archive(spark, f"{scratch}/landing", f"{scratch}/run", f"{scratch}/store", today=today, **tables)
+    payloads.where(early).coalesce(1).write.parquet(f"{scratch}/landing")
+    first = night("2024-03-28").select("station", "date").distinct().count()
+    payloads.where(~early).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    both = night("2024-04-01")
+    ordered = payloads.withColumn("fetched_at", F.when(early, F.lit(dt.datetime(2024, 1, 1))).otherwise(F.lit(dt.datetime(2024, 1, 2))))
+    once = run_catch_up(spark, payloads=ordered, store_root=f"{scratch}/once", work_dir=f"{scratch}/work", today="2024-04-01", **tables)
+    days = both.select("station", "date").distinct()
+    assert days.count() > first > 0
+    assert spark_rows(days) == spark_rows(once.written_days.select("station", "date"))
+    assert both.count() > 0 and archive_scan(spark, once.archive_root).join(days, ["station", "date"], "left_anti").count() == 0
