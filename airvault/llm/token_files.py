@@ -9,6 +9,7 @@ metadata, and a full read takes the stripes in parallel.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -24,15 +25,19 @@ from airvault import storage
 from airvault.llm import tables
 from airvault.llm.bpe import tokenizer_file
 from airvault.llm.words import text_slices
+from airvault.session import conf_scope
 
-CACHED_CHUNKS = 1_000_000
+#: Chunks in each of the two generations of the cache.
+CACHED_CHUNKS = 300_000
+_JOINED_CHUNKS = 300
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
     "orc.row.index.stride": "1000",
-    "orc.stripe.size": str(64 * 2**20),
+    "orc.stripe.size": str(32 * 2**20),
 }
-_INNER_WHITE_SPACE = re.compile(r"\s (?:\s|$)")
+_INNER_WHITE_SPACE = re.compile(r" (?<=\s )(?:\s|$)")
+_OUTER_WHITE_SPACE = re.compile(r"^(?:\s|$)|\s$")
 
 
 class ChunkEncoder:
@@ -44,9 +49,22 @@ class ChunkEncoder:
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a process for each core already
         self.library = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.cache: dict[str, bytes] = {}
+        self.former: dict[str, bytes] = {}
+        self.begins = np.zeros(self.library.get_vocab_size(), bool)
+        self.begins[[number for token, number in self.library.get_vocab().items() if token.startswith("\u0120")]] = True  # the sign for a space
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Cache the ids of " chunk". Most chunks go to the library many in a text: each begins with the text's next space."""
+        odd = [chunk for chunk in chunks if _OUTER_WHITE_SPACE.search(chunk)]
+        self.cache.update(zip(odd, self._library_ids([" " + chunk for chunk in odd])))
+        plain = [chunk for chunk in chunks if chunk not in self.cache]
+        data = b"".join(self._library_ids([" " + " ".join(plain[k:k + _JOINED_CHUNKS]) for k in range(0, len(plain), _JOINED_CHUNKS)]))
+        limits = [*(4 * np.flatnonzero(self.begins[np.frombuffer(data, "<u4")])).tolist(), len(data)]
+        self.cache.update(zip(plain, [data[a:b] for a, b in zip(limits, limits[1:])], strict=True))
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -54,12 +72,13 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.cache) > CACHED_CHUNKS:
-            self.cache = {}
+            self.cache, self.former = {}, self.cache
         whole = [k for k, text in enumerate(texts) if _INNER_WHITE_SPACE.search(text) or any(x in text for x in self.added)]
         apart = set(whole)
         split = [None if k in apart else text.split(" ") for k, text in enumerate(texts)]
         new = list({chunk for parts in split if parts for chunk in parts[1:] if chunk not in self.cache})
-        self.cache.update(zip(new, self._library_ids([" " + chunk for chunk in new])))
+        self.cache.update((chunk, self.former[chunk]) for chunk in new if chunk in self.former)
+        self._learn([chunk for chunk in new if chunk not in self.former])
         known = self.cache.__getitem__
         first = self._library_ids([parts[0] if parts else "" for parts in split])
         coded = [head + b"".join(map(known, parts[1:])) if parts else b"" for head, parts in zip(first, split)]
@@ -98,7 +117,8 @@ def write_token_files(documents: DataFrame, path: str, definition: str, end_id:
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     coded = tables.map_batches(ordered, run, "doc_id bigint, part int, start bigint, n_tokens bigint, ids array<int>")
-    coded.write.options(**ORC_OPTIONS).orc(path)
+    with conf_scope(documents.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        coded.write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
