@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airvault.functions import epoch_millis, format_cell, iso_date_text, utc_text
 from airvault.operators.ranking import bucketed_rank
 from airvault.schema import DEFAULT_VARIABLE, MEASURES, PAGE_SIZE, PARTITION_KEYS, RECENT_DAYS, c
+from airvault.storage import written
 
 REQUEST_FIELDS = ["request_id", "station", "start_date", "end_date", "variable", "page", "search"]
 ROW_COLUMNS = ["station", "date", "sensor"] + MEASURES
@@ -74,25 +75,14 @@ def date_range_filter(dates: DataFrame) -> DataFrame:
     return dates.select("request_id", "date")
 
 
-# Request-days broadcast to the readings scan only up to this many rows
-# (a few tens of MB); above it the join shuffles both sides.
-BROADCAST_REQUEST_DAYS = 200_000
-
-
-def request_rows(dates: DataFrame, readings: DataFrame, broadcast_limit: int = BROADCAST_REQUEST_DAYS) -> DataFrame:
+def request_rows(dates: DataFrame, readings: DataFrame) -> DataFrame:
     """Archive rows of each request's station-days, with display times.
 
-    The request-days are written to the checkpoint folder and counted
-    first: the planner's estimate of an exploded table ignores the fan-out,
-    so the broadcast is decided on the counted size. Under the limit they are broadcast and the readings are
-    scanned without a shuffle; above it both sides are shuffled on the keys.
+    The request-days are written first, because the planner's estimate of an
+    exploded table ignores its fan-out; knowing their size, it broadcasts them
+    or shuffles both sides.
     """
-    from airvault.storage import checkpoint_base
-
-    checkpoint_base(dates.sparkSession)
-    # Written once to the checkpoint folder, so counting and joining share one computation.
-    wanted = dates.select("request_id", "station", "date", "variable", "page", "search").checkpoint(eager=True)
-    wanted = F.broadcast(wanted) if wanted.count() <= broadcast_limit else wanted.hint("merge")
+    wanted = written(dates.select("request_id", "station", "date", "variable", "page", "search"), "request-days")
     rows = readings.join(wanted, on=PARTITION_KEYS, how="inner")
     return rows.select(
         "request_id", *ROW_COLUMNS,
@@ -187,12 +177,15 @@ def search_words(search: "F.Column") -> "F.Column":
 
 
 def row_search(rows: DataFrame) -> DataFrame:
-    """Rows whose text holds every search word, case-insensitively."""
-    text = F.lower(row_text(rows))
+    """Rows whose text holds every search word, case-insensitively.
+
+    The text is the only element of an array, so it is built once for all words.
+    """
+    text = F.array(F.lower(row_text(rows)))
     words = search_words(F.col("search"))
     return (
         rows.filter(F.col("search").isNotNull())
-        .filter(F.forall(words, lambda w: text.contains(w)))
+        .filter(F.exists(text, lambda t: F.forall(words, lambda w: t.contains(w))))
         .select("request_id", *ROW_COLUMNS, "ts_ms", "time_text")
     )
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airvault.functions import utc_date, utc_instant
-from airvault.schema import PARTITION_KEYS, READING_COLUMNS, READINGS_SCHEMA, canonical_readings
+from airvault.functions import partition_path, utc_date, utc_instant
+from airvault.schema import DEFAULT_ARCHIVE_PREFIX, PARTITION_KEYS, READING_COLUMNS, READINGS_SCHEMA, canonical_readings
+from airvault.sources.drift import read_files
 
 
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -78,35 +79,13 @@ SELECT station, date,
 FROM days
 """
 
-# Characters Spark escapes as %XX in partition folder names (besides control characters).
-_ESCAPED = set('"#%\'*/:=?\\{[]^') | {"\x7f"}
 
+def read_station_days(station_days: DataFrame, store_root: str, prefix: str = DEFAULT_ARCHIVE_PREFIX) -> DataFrame:
+    """Rows of the chosen station-days of an archive with one named file for each.
 
-def escape_partition_value(value: str) -> str:
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in value)
-
-
-def read_station_days(spark: SparkSession, root: str, station_days: DataFrame, max_listed: int = 10_000) -> DataFrame:
-    """Read the chosen station-days of a partitioned archive without listing it.
-
-    When at most ``max_listed`` station-days are chosen (counted first), their
-    folders are read directly with ``basePath``, so nothing else is listed or
-    opened. Larger selections fall back to a semi-join that Spark can turn
-    into dynamic partition pruning.
+    Each file's key follows from its station and day, so nothing is listed and
+    no other file is opened. Days without a file give no rows.
     """
-    from airvault.storage import path_exists
-
-    pairs = station_days.select(*PARTITION_KEYS).distinct()
-    if pairs.count() > max_listed:
-        return station_days_scan(archive_scan(spark, root), pairs)
-    base = root.rstrip("/")
-    folders = [
-        f"{base}/station={escape_partition_value(r.station)}/date={r.date.isoformat()}"
-        for r in pairs.collect()
-        if r.station is not None and r.date is not None
-    ]
-    folders = [f for f in folders if path_exists(spark, f)]
-    if not folders:
-        return spark.createDataFrame([], READINGS_SCHEMA)
-    df = spark.read.schema(READINGS_SCHEMA).option("basePath", base).parquet(*folders)
-    return df.select(*READING_COLUMNS)
+    pairs = station_days.select(*PARTITION_KEYS).dropna().distinct()
+    key = partition_path(f"{store_root.rstrip('/')}/{prefix}/", F.col("station"), F.col("date"))
+    return read_files(pairs.select(key.alias("path")))

@@ -2,14 +2,9 @@
 
 Files written one station-day at a time carry types inferred from that
 day's values: a silent channel is stored with the null type, a day of whole
-numbers as 64-bit integers, and times in any unit. Spark's Parquet reader
-reads null-typed and absent columns as double, but not integers or
-nanosecond times. So the footers of all files are read first, on the
-executors; files are grouped into cohorts by the few types that need a
-different read; each cohort is read once by Spark's vectorized reader with
-its own schema, cast to the canonical one, and the cohorts are unioned by
-name. The number of cohorts follows the variety of drift, never the number
-of files.
+numbers as 64-bit integers, and times in any unit. Tasks read whole files and
+cast them to the canonical schema, by the same rules for every file; the list
+of files stays distributed too.
 """
 
 from __future__ import annotations
@@ -18,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS, READINGS_SCHEMA, c
+from airvault.schema import MEASURES, READING_COLUMNS, READINGS_SCHEMA
 from airvault.session import conf_scope, ship_library
 from airvault.storage import listing_conf, local_path
 
@@ -36,31 +31,24 @@ _UNIT_MICROS = {"s": 1_000_000, "ms": 1_000, "us": 1, "ns": None}
 
 CANONICAL_TYPES = {f.name: f.dataType for f in READINGS_SCHEMA.fields}
 
-# Cohort files are already known from their footers; up to this many paths
-# are checked by the driver instead of by a distributed listing job.
-DRIVER_LISTING_LIMIT = 10_000
 
-# The largest cohorts each get one scan by Spark's Parquet reader; files of
-# all other cohorts are read together by an Arrow reader in tasks.
-SPARK_READ_COHORTS = 4
+def _opened(path: str):
+    """The file system of a path or URI, and the path inside it."""
+    import pyarrow.fs as pafs
+
+    if "://" in path and not path.startswith("file:"):
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), "/" + local_path(path).lstrip("/")
 
 
 def _footer_reader(batches):
     import pyarrow as pa
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    local = pafs.LocalFileSystem()
     for batch in batches:
         out = {"path": [], "position": [], "column": [], "type": [], "min_us": [], "max_us": [], "rows": []}
         for path in batch.column("path").to_pylist():
-            p = path
-            if p.startswith("file:"):
-                fs, inner = local, p[len("file:"):]
-                while inner.startswith("//"):
-                    inner = inner[1:]
-            else:
-                fs, inner = pafs.FileSystem.from_uri(p)
+            fs, inner = _opened(path)
             with fs.open_input_file(inner) as f:
                 meta = pq.read_metadata(f)
             schema = meta.schema.to_arrow_schema()
@@ -104,22 +92,25 @@ def _time_range(meta, column_index, arrow_type):
     return lo, hi
 
 
-def file_footers(spark: SparkSession, root: str) -> DataFrame:
-    """One row per data file and stored column: its position and Arrow type name.
-
-    Only footers are read, by the executors; ``binaryFile`` lists the files
-    without loading their content.
-    """
-    ship_library(spark)
+def data_files(spark: SparkSession, root: str) -> DataFrame:
+    """Paths of the data files, dealt to tasks by size; their content isn't loaded."""
     with conf_scope(spark, listing_conf(root)):
-        files = (
+        return (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
             .load(root)
             .select("path")
         )
-    return files.mapInArrow(_footer_reader, FOOTER_SCHEMA)
+
+
+def file_footers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per data file and stored column: its position and Arrow type name.
+
+    Only footers are read, by the executors.
+    """
+    ship_library(spark)
+    return data_files(spark, root).mapInArrow(_footer_reader, FOOTER_SCHEMA)
 
 
 def null_column_audit(footers: DataFrame) -> DataFrame:
@@ -167,26 +158,6 @@ def _by_first():
     return Window.orderBy("_first", "column")
 
 
-def _cohorts(footers: DataFrame) -> DataFrame:
-    """Per file, the read-relevant signature: integer-typed measures and time unit."""
-    measure = F.col("column").isin(*MEASURES)
-    return footers.groupBy("path").agg(
-        F.array_sort(F.collect_set(F.when(measure & F.col("type").startswith("int"), F.col("column")))).alias("int_measures"),
-        F.max(F.when(F.col("column") == "time_stamp", F.col("type"))).alias("time_type"),
-    )
-
-
-def _read_schema(int_measures, time_nanos: bool) -> T.StructType:
-    fields = [
-        T.StructField("station", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("sensor", T.LongType()),
-        T.StructField("time_stamp", T.LongType() if time_nanos else T.TimestampType()),
-    ]
-    fields += [T.StructField(m, T.LongType() if m in int_measures else T.DoubleType()) for m in MEASURES]
-    return T.StructType(fields)
-
-
 def _folder_value(path: str, key: str):
     """A partition value from a path, unescaped as Spark writes folder names."""
     import re
@@ -203,17 +174,17 @@ def _canonical_file_reader(batches):
 
     Station and date come from the folder names, as Spark's reader takes
     them; times in any unit become microseconds (nanoseconds rounded down);
-    measures of any stored type become doubles, absent ones nulls.
+    measures of any stored type become doubles, absent ones nulls. Paths
+    without a file give no rows.
     """
     import datetime as dt
 
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
+    from pyarrow.fs import FileType
 
-    local = pafs.LocalFileSystem()
     out_schema = pa.schema(
         [("station", pa.string()), ("date", pa.date32()), ("sensor", pa.int64()),
          ("time_stamp", pa.timestamp("us", tz="UTC"))]
@@ -221,12 +192,9 @@ def _canonical_file_reader(batches):
     )
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            if path.startswith("file:"):
-                fs, inner = local, path[len("file:"):]
-                while inner.startswith("//"):
-                    inner = inner[1:]
-            else:
-                fs, inner = pafs.FileSystem.from_uri(path)
+            fs, inner = _opened(path)
+            if fs.get_file_info(inner).type == FileType.NotFound:
+                continue
             with fs.open_input_file(inner) as f:
                 table = pq.read_table(f)
             n = table.num_rows
@@ -255,83 +223,23 @@ def _canonical_file_reader(batches):
             yield from pa.table(cols, schema=out_schema).to_batches()
 
 
-def read_drifted(spark: SparkSession, root: str, footers: DataFrame | None = None, station_days: DataFrame | None = None,
-                 spark_read_cohorts: int = SPARK_READ_COHORTS) -> DataFrame:
-    """The drifted archive at ``root`` as one table with the canonical schema.
-
-    Partition values come from folder names and are typed by the canonical
-    schema, so a station such as '007' stays text. ``station_days`` limits
-    the read to those station-days: files of other days are never opened.
-
-    The ``spark_read_cohorts`` largest cohorts are each read by Spark's
-    vectorized reader; the files of all smaller cohorts are read by one
-    Arrow reader in tasks over the distributed file list. The plan thus
-    holds at most ``spark_read_cohorts + 1`` scans, however varied the drift.
-    """
-    footers = footers if footers is not None else file_footers(spark, root)
-    if station_days is not None:
-        keyed = footers.select("path").distinct().select(
-            "path",
-            F.regexp_extract("path", r"station=([^/]+)/date=(\d{4}-\d{2}-\d{2})/", 1).alias("station"),
-            F.try_to_date(F.regexp_extract("path", r"station=([^/]+)/date=(\d{4}-\d{2}-\d{2})/", 2), "yyyy-MM-dd").alias("date"),
-        )
-        wanted = keyed.join(station_days.select(*PARTITION_KEYS).distinct(), on=PARTITION_KEYS, how="left_semi")
-        footers = footers.join(wanted.select("path"), on="path", how="left_semi")
-    cohorts = _checkpointed(_cohorts(footers).select(
-        "path", "int_measures",
-        F.coalesce(F.col("time_type").startswith("timestamp[ns"), F.lit(False)).alias("nanos"),
-    ))
-    # Bounded: at most spark_read_cohorts signature rows reach the driver.
-    largest = (
-        cohorts.groupBy("int_measures", "nanos").count()
-        .orderBy(F.desc("count"), F.col("nanos"), F.col("int_measures").cast("string"))
-        .limit(spark_read_cohorts)
-        .collect()
-    ) if spark_read_cohorts > 0 else []
-    chosen = spark.createDataFrame(
-        [(i, list(r["int_measures"] or []), bool(r["nanos"])) for i, r in enumerate(largest)],
-        "cohort int, int_measures array<string>, nanos boolean",
-    )
-    tagged = cohorts.join(F.broadcast(chosen), on=["int_measures", "nanos"], how="left")
-    parts = []
-    if largest:
-        # Spark's file index keeps the listing of every file it reads on the
-        # driver; the chosen cohorts' paths stream there partition by partition.
-        paths: dict[int, list[str]] = {i: [] for i in range(len(largest))}
-        for row in tagged.filter(F.col("cohort").isNotNull()).select("cohort", "path").toLocalIterator():
-            paths[row["cohort"]].append(row["path"])
-        for i, r in enumerate(largest):
-            schema = _read_schema(set(r["int_measures"] or []), bool(r["nanos"]))
-            with conf_scope(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(DRIVER_LISTING_LIMIT), **listing_conf(root)}):
-                df = spark.read.schema(schema).option("basePath", root).parquet(*paths[i])
-            ts = F.timestamp_micros(F.floor(c("time_stamp") / 1000)) if r["nanos"] else c("time_stamp")
-            parts.append(df.select(
-                "station", "date", "sensor", ts.alias("time_stamp"),
-                *[c(m).cast("double").alias(m) for m in MEASURES],
-            ))
+def read_files(paths: DataFrame) -> DataFrame:
+    """The files that ``path`` names, as one table with the canonical schema."""
+    spark = paths.sparkSession
     ship_library(spark)
-    rest = tagged.filter(F.col("cohort").isNull()).select("path").mapInArrow(_canonical_file_reader, READINGS_SCHEMA)
-    out = rest
-    for p in parts:
-        out = p.unionByName(out)
-    return out.select(*READING_COLUMNS)
-
+    # A stated number of partitions: the paths are few bytes, and would else be coalesced into one task.
+    dealt = paths.select("path").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.mapInArrow(_canonical_file_reader, READINGS_SCHEMA)
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder, so it is computed once."""
-    from airvault.storage import checkpoint_base
-
-    checkpoint_base(df.sparkSession)
-    return df.checkpoint(eager=True)
 
+def read_drifted(spark: SparkSession, root: str, footers: DataFrame | None = None) -> DataFrame:
+    """The drifted archive at ``root`` as one table with the canonical schema.
 
-def union_by_name(frames) -> DataFrame:
-    """Stack frames whose column sets differ, filling absent columns with null."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    Partition values come from folder names and are typed by the canonical
+    schema, so a station such as '007' stays text. ``footers`` limits the read
+    to the files that it holds.
+    """
+    return read_files(data_files(spark, root) if footers is None else footers.select("path").distinct())
 
 
 def relative_paths(footers: DataFrame, store_root: str) -> DataFrame:

@@ -30,14 +30,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     (the number of data rows). Reasons, first that applies: 'http_status',
     'bad_json', 'repeated_field', 'no_time_stamp'.
     """
-    doc = F.from_json(F.col("payload"), _DOC_SCHEMA)
+    # Behind explode, filters on the reason can't pull the parser into themselves and run it again.
+    doc = F.explode(F.array(F.from_json(F.col("payload"), _DOC_SCHEMA)))
     parsed = payloads.select(*[c for c in payloads.columns if c != "payload"], doc.alias("_doc"))
     fields = F.col("_doc.fields")
     data = F.col("_doc.data")
+    names = F.filter(fields, lambda f: f.isNotNull())
     reason = (
         F.when(F.col("status") != 200, F.lit("http_status"))
         .when(fields.isNull() | data.isNull(), F.lit("bad_json"))
-        .when(F.size(F.array_distinct(fields)) < F.size(fields), F.lit("repeated_field"))
+        .when(F.size(F.array_distinct(names)) < F.size(names), F.lit("repeated_field"))
         .when(~F.array_contains(fields, TIME_FIELD), F.lit("no_time_stamp"))
     )
     return parsed.select(
@@ -126,8 +128,8 @@ def first_landings(parsed: DataFrame, keys) -> DataFrame:
     """The first usable response with samples for each key, and how many landed.
 
     The first is the earliest ``fetched_at``, ties to the smaller
-    ``payload_id``. The rank is a window over each key's few landings, so
-    the parsed documents are shuffled once and never joined back.
+    ``payload_id``. The rank is a window over each key's few landings;
+    give it rows without ``fields`` and ``data``, since it shuffles them.
     """
     keys = list(keys)
     eligible = parsed.filter(F.col("reason").isNull() & (F.col("samples") > 0))
@@ -135,6 +137,16 @@ def first_landings(parsed: DataFrame, keys) -> DataFrame:
     return eligible.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def parse_first_landings(payloads: DataFrame, keys) -> DataFrame:
+    """The parsed first usable response with samples for each key.
+
+    Ids and times are ranked, and only the chosen responses are decoded.
+    """
+    landings = parse_payloads(payloads).select(*PAYLOAD_KEYS, "reason", "samples")
+    taken = first_landings(landings, keys).select("payload_id")
+    return parse_payloads(payloads.join(taken, on="payload_id", how="left_semi"))
+
+
 # Every landed response with its field list, data rows and decode problem
 # (null when usable), in SQL over the payload table. A null entry is not a
 # name, so it never makes a field repeated.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -78,6 +78,17 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/airvault-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, stored in a fresh folder and read back.
+
+    It is stored plainly, without compression or dictionaries, so the planner
+    knows its true size and broadcasts it only below the session's threshold.
+    """
+    path = shared_work_dir(df.sparkSession, name)
+    df.write.option("compression", "none").option("parquet.enable.dictionary", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """A 'file:' URI as a plain local path; other paths unchanged."""
     if path.startswith("file://"):
@@ -92,7 +103,7 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-__all__ = ["path_exists", "replace_file", "rename", "list_names", "delete_own", "checkpoint_base", "shared_work_dir", "local_path", "ensure_dir"]
+__all__ = ["path_exists", "replace_file", "rename", "list_names", "delete_own", "checkpoint_base", "shared_work_dir", "written", "local_path", "ensure_dir"]
 
 
 def listing_conf(path: str) -> dict:

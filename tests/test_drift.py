@@ -54,22 +54,17 @@ def test_drifted_files_read_as_one_table(spark, scratch):
     assert {r.path.rsplit("/", 1)[-1] for r in picked.select("path").distinct().collect()} == {"alpha_2024-01-03.parquet"}
 
 
-def test_arrow_and_spark_readers_agree(spark, scratch):
-    # Made-up files: every cohort shape, an escaped station name, a
-    # nanosecond file and a file with no measures at all.
-    write(scratch, "alpha", "2024-01-01", {**base("alpha", "2024-01-01", 3, "us"), "pm2_5_atm_a": pa.nulls(3)})
-    write(scratch, "alpha", "2024-01-02", {**base("alpha", "2024-01-02", 2, "ms"), "pm2_5_atm_a": pa.array([3, None], pa.int64())})
-    write(scratch, "alpha", "2024-01-03", {**base("alpha", "2024-01-03", 2, "s"), "voc_a": pa.array([1, 2], pa.int64()), "pm2_5_atm_a": pa.array([0.5, 1.25])})
-    write(scratch, "beta gamma", "2024-01-01", {**base("beta gamma", "2024-01-01", 2, "ns"), "voc_b": pa.array([None, 4.5])})
-    write(scratch, "007", "2024-01-02", base("007", "2024-01-02", 1, "us"))
+def test_types_are_read_alike_however_many_files_share_them(spark, scratch):
+    # Made-up files: text, whole and absent measures, times in each unit, and a station name with a space.
+    write(scratch, "alpha", "2024-01-01", {**base("alpha", "2024-01-01", 2, "us"), "humidity_a": pa.array(["41.5", None])})
+    for day in range(2, 8):
+        write(scratch, "alpha", f"2024-01-0{day}", {**base("alpha", f"2024-01-0{day}", 1, "ms"), "humidity_a": pa.array([day], pa.int64())})
+    write(scratch, "beta gamma", "2024-01-01", {**base("beta gamma", "2024-01-01", 1, "ns"), "humidity_a": pa.array([0.5])})
+    write(scratch, "007", "2024-01-02", base("007", "2024-01-02", 1, "s"))
     root = f"{scratch}/air-quality"
-    footers = drift.file_footers(spark, root)
-
-    def rows(k):
-        return sorted(tuple(r) for r in drift.read_drifted(spark, root, footers, spark_read_cohorts=k).collect())
-
-    by_arrow, mixed, by_spark = rows(0), rows(2), rows(10)
-    assert len(by_arrow) == 10
-    assert by_arrow == mixed == by_spark
-    stations = {r[0] for r in by_arrow}
-    assert stations == {"alpha", "beta gamma", "007"}
+    whole = drift.read_drifted(spark, root)
+    rows = {(r.station, r.time_stamp): r.humidity_a for r in whole.collect()}
+    first = dt.datetime(2024, 1, 1)
+    assert len(rows) == 10 and rows["alpha", first] == 41.5 and rows["alpha", first + dt.timedelta(hours=1)] is None
+    assert rows["alpha", dt.datetime(2024, 1, 7)] == 7.0 and rows["beta gamma", first] == 0.5 and rows["007", dt.datetime(2024, 1, 2)] is None
+    assert drift.read_drifted(spark, root, drift.file_footers(spark, root)).exceptAll(whole).isEmpty()

@@ -63,17 +63,19 @@ def test_request_rows(spark, sf001, tables):
 
 def test_request_rows_without_broadcast(spark, sf001, tables, capsys):
     from airvault.operators import explorer
+    from airvault.session import conf_scope
 
     readings, requests = tables
     exp = expected_rows(readings, requests)
     i = jobs.Inputs(spark, sf001)
-    rows = explorer.request_rows(i.request_dates, i.readings, broadcast_limit=0)
-    capsys.readouterr()
-    rows.explain()
-    assert "SortMergeJoin" in capsys.readouterr().out
-    got = explorer.explorer_request_rows(rows)
+    with conf_scope(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = explorer.request_rows(i.request_dates, i.readings)
+        capsys.readouterr()
+        rows.explain()
+        assert "SortMergeJoin" in capsys.readouterr().out
+        got = explorer.explorer_request_rows(rows).collect()
     cols = ["request_id", "station", "date", "sensor", "ts_ms", "time_text"] + MEASURES
-    assert keyset([r.asDict() for r in got.collect()], cols) == keyset(exp.to_dict("records"), cols)
+    assert keyset([r.asDict() for r in got], cols) == keyset(exp.to_dict("records"), cols)
 
 
 def test_pages(spark, sf001, tables):

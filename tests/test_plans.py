@@ -1,9 +1,11 @@
 """Physical plans: pushed filters, pruned columns and partitions, no Python in the reads."""
 
 import datetime as dt
+from pathlib import Path
 
 from airvault import jobs
 from airvault.schema import READINGS_SCHEMA
+from airvault.sinks.named_files import write_named_files
 from airvault.sinks.partitioned import write_partitions
 from airvault.sources.archive import archive_scan, read_station_days, station_days_scan, station_time_filter
 
@@ -35,12 +37,29 @@ def test_partitioned_archive_prunes(spark, scratch):
     assert "PartitionFilters: [isnotnull(station" in plan_text(picked).replace("\n", " ") or "PartitionFilters" in plan_text(picked)
     assert picked.count() == 1
     wanted = spark.createDataFrame([("s2", dt.date(2024, 1, 2)), ("s9", dt.date(2024, 1, 2))], "station string, date date")
-    direct = read_station_days(spark, root, wanted)
-    files = direct.inputFiles()
-    assert files and all("station=s2/date=2024-01-02/" in f for f in files)
-    assert direct.count() == 1
-    joined = station_days_scan(archive, wanted)
-    assert joined.count() == 1 and read_station_days(spark, root, wanted, max_listed=0).count() == 1
+    assert station_days_scan(archive, wanted).count() == 1
+
+
+def test_only_chosen_files_are_opened(spark, scratch):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    rows = [(s, day, 1, dt.datetime.combine(day, dt.time(1))) + (1.0,) * 32 for s in ("s'1", "s2") for day in days]
+    write_named_files(spark.createDataFrame(rows, READINGS_SCHEMA), f"{scratch}/store", f"{scratch}/receipts")
+    wanted = [("s'1", days[0]), ("s2", days[1]), ("s2", days[1]), ("s9", days[1]), (None, days[1])]
+    for file in Path(f"{scratch}/store").rglob("*.parquet"):
+        if not any(file.name == f"{s}_{day}.parquet" for s, day in wanted):
+            file.write_text("not a Parquet file")  # made up: reading it would fail
+    found = read_station_days(spark.createDataFrame(wanted, "station string, date date"), f"{scratch}/store")
+    assert sorted((r.station, r.date) for r in found.collect()) == [("s'1", days[0]), ("s2", days[1])]
+
+
+def test_responses_are_parsed_once(spark, sf0001):
+    assert plan_text(jobs.decode_history(spark, sf0001)).count("from_json") == 1
+
+
+def test_repeated_samples_shuffle_no_measures(spark, sf0001):
+    text = plan_text(jobs.repeated_samples(spark, sf0001))
+    assert text.count("Scan parquet") == 2  # once in the tree, once in the details
+    assert not any("pm2_5" in part.split("Arguments")[0] for part in text.split(") Exchange\n")[1:])
 
 
 def test_reads_stay_in_the_jvm(spark, sf001):
