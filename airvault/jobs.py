@@ -142,8 +142,9 @@ def chosen_landings(spark, tables_dir, today=DEFAULT_TODAY):
     i = Inputs(spark, tables_dir)
     plan = i.plan(today)
     keys = ["station", "date", "sensor"]
-    planned = i.parsed.join(plan.select(*keys), on=keys, how="left_semi")
-    first = history.first_landings(planned, keys)
+    planned = i.table("history_payloads").join(plan.select(*keys), on=keys, how="left_semi")
+    landings = history.parse_payloads(planned).select(*history.PAYLOAD_KEYS, "reason", "samples")
+    first = history.first_landings(landings, keys)
     return planning.chosen_landings(plan, i.table("history_payloads"), first)
 
 
@@ -405,7 +406,7 @@ def named_file_sink(spark, tables_dir, base=DEFAULT_ARCHIVE_PREFIX):
     from airvault.storage import shared_work_dir
 
     work = shared_work_dir(spark, "named-files")
-    first = history.first_landings(Inputs(spark, tables_dir).parsed, ["station", "date"])
+    first = history.parse_first_landings(read_table(spark, tables_dir, "history_payloads"), ["station", "date"])
     rows = history.annotate_readings(first)
     return write_named_files(rows, f"{work}/store", f"{work}/receipts", base)
 
@@ -436,3 +437,25 @@ def daily_measure_summary(spark, tables_dir):
 def channel_agreement(spark, tables_dir):
     """Per station-day and quantity, whether the two channels agree or one is dead, stuck or diverging."""
     return audits.channel_agreement(Inputs(spark, tables_dir).readings)
+
+
+def smoke_episodes(spark, tables_dir, limit=15.0):
+    """Each station's runs of smoky days, with their length and peak."""
+    return audits.smoke_episodes(Inputs(spark, tables_dir).readings, limit)
+
+
+def cleaned_archive(spark, tables_dir):
+    """Write a cleaned copy of the archive by station and day, sorted by time, and read it back."""
+    from airvault.sinks.partitioned import write_partitions
+    from airvault.storage import shared_work_dir
+
+    root = f"{shared_work_dir(spark, 'cleaned')}/{DEFAULT_ARCHIVE_PREFIX}"
+    write_partitions(audits.clean_readings(Inputs(spark, tables_dir).readings), root)
+    return archive.archive_scan(spark, root)
+
+
+def attempted_inventory(spark, tables_dir, today=DEFAULT_TODAY):
+    """Station-days that need no further request, those that came back empty included."""
+    i = Inputs(spark, tables_dir)
+    planned = i.table("history_payloads").join(i.plan(today), on=["station", "date", "sensor"], how="left_semi")
+    return planning.attempted_inventory(i.inventory, history.parse_payloads(planned))

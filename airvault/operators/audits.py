@@ -5,10 +5,10 @@ These report; they never change the archive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airvault.functions import day_start_epoch, epoch_millis, format_cell, utc_iso_z, utc_text
+from airvault.functions import day_start_epoch, epoch_millis, format_cell, utc_date, utc_iso_z, utc_text
 from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS, c
 from airvault.sources.history import PARSED_PAYLOADS_SQL
 from airvault.sources.listing import INVENTORY_SQL
@@ -29,18 +29,16 @@ def out_of_day_samples(readings: DataFrame) -> DataFrame:
 def repeated_samples(readings: DataFrame) -> DataFrame:
     """Rows stored more than once, equal in all 36 columns, nulls equal to nulls.
 
-    A 64-bit hash of each whole row is counted first, which shuffles eight
-    bytes per row instead of the row. Only rows whose hash repeats are then
-    grouped exactly, so hash collisions cannot create false repeats.
+    Rows are counted by their keys, time and two 64-bit hashes of the measures
+    and of which ones are null, so one scan suffices and no measure is shuffled.
     """
-    cols = [c(n) for n in READING_COLUMNS]
-    hashed = readings.select(*cols, F.xxhash64(*cols).alias("_h"))
-    repeated_hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated_hashes, on="_h", how="left_semi")
+    keys = ["station", "date", "sensor", "time_stamp"]
+    absent = F.concat(*(F.when(c(m).isNull(), "1").otherwise("0") for m in MEASURES))
+    hashes = [F.xxhash64(F.lit(seed), absent, *(c(m) for m in MEASURES)).alias(seed) for seed in ("first", "second")]
     return (
-        candidates.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        readings.select(*keys, *hashes).groupBy(*keys, "first", "second").agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
-        .select("station", "date", "sensor", "time_stamp", "copies")
+        .select(*keys, "copies")
     )
 
 
@@ -214,3 +212,35 @@ def channel_agreement(readings: DataFrame, limit: float = 0.5, least: int = 10)
         .when(F.col("gap").isNull(), "unpaired").when(F.col("gap") > limit, "diverging").otherwise("agree")
     )
     return rows.withColumn("gap", gap).select("station", "date", "quantity", "n_a", "n_b", "gap", verdict.alias("verdict"))
+
+
+def smoke_episodes(readings: DataFrame, limit: float = 15.0) -> DataFrame:
+    """Runs of consecutive stored days whose mean pm2_5_atm_a is at least ``limit``.
+
+    Readings are summed up by day first. ``mean`` is over all values of the
+    episode, and ``peak_at`` the earliest time of its largest value.
+    """
+    value = F.col("pm2_5_atm_a")
+    highest = F.max(F.struct(value.alias("value"), (-F.unix_micros("time_stamp")).alias("before"))).alias("top")
+    days = (
+        readings.filter(value.isNotNull() & ~F.isnan(value)).groupBy(*PARTITION_KEYS)
+        .agg(F.sum(value).alias("total"), F.count(value).alias("n"), highest)
+        .filter(F.col("total") / F.col("n") >= limit)
+    )
+    # Consecutive days keep the same distance from their rank.
+    rank = F.row_number().over(Window.partitionBy("station").orderBy("date"))
+    return days.withColumn("run", F.date_sub("date", rank)).groupBy("station", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("days"),
+        (F.sum("total") / F.sum("n")).alias("mean"), F.max("top").alias("top"),
+    ).select("station", "start_date", "end_date", "days", "mean", F.col("top.value").alias("peak"), F.timestamp_micros(-F.col("top.before")).alias("peak_at"))
+
+
+def clean_readings(readings: DataFrame) -> DataFrame:
+    """Readings without the values of stuck channels, under the UTC day of their time, each once."""
+    stuck = channel_agreement(readings).filter(F.col("verdict").startswith("stuck_"))
+    channel = F.concat("quantity", F.substring("verdict", 6, 2))
+    blanked = stuck.groupBy(*PARTITION_KEYS).agg(F.collect_set(channel).alias("stuck"))
+    kept = lambda m: F.when(~F.coalesce(F.array_contains("stuck", F.lit(m)), F.lit(False)), c(m)).alias(m)
+    rows = readings.join(blanked, on=PARTITION_KEYS, how="left")
+    rows = rows.select("station", utc_date(F.col("time_stamp")).alias("date"), "sensor", "time_stamp", *(kept(m) for m in MEASURES))
+    return rows.distinct().select(*READING_COLUMNS)

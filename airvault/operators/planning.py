@@ -49,6 +49,17 @@ def fetch_plan(missing: DataFrame) -> DataFrame:
     )
 
 
+def attempted_inventory(inventory: DataFrame, planned_landings: DataFrame) -> DataFrame:
+    """Station-days that are stored or were answered, and whether they have a file.
+
+    ``planned_landings`` are parsed responses to planned requests. An answer
+    without samples counts as done but leaves no file.
+    """
+    answered = planned_landings.filter(F.col("reason").isNull()).select("station", "date", (F.col("samples") > 0).alias("has_file"))
+    stored = inventory.select("station", "date", F.lit(True).alias("has_file"))
+    return stored.unionByName(answered).groupBy("station", "date").agg(F.max("has_file").alias("has_file"))
+
+
 def day_request_bounds(plan: DataFrame) -> DataFrame:
     """The history request of each planned station-day: the day's UTC bounds and fields."""
     start = day_start_epoch(F.col("date"))
