@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airvault.operators import audits, explorer, planning, stations
+from airvault.operators import audits, explorer, neighbours, planning, stations
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, DEFAULT_TODAY
 from airvault.sources import archive, directory, history, listing, registry
 from airvault.sources.tables import read_table
@@ -444,6 +444,12 @@ def smoke_episodes(spark, tables_dir, limit=15.0):
     return audits.smoke_episodes(Inputs(spark, tables_dir).readings, limit)
 
 
+def neighbour_check(spark, tables_dir, k=5):
+    """Each station-day's fine-dust level beside that of the k nearest reporting stations."""
+    i = Inputs(spark, tables_dir)
+    return neighbours.neighbour_check(i.readings, i.latest_meta, k)
+
+
 def cleaned_archive(spark, tables_dir):
     """Write a cleaned copy of the archive by station and day, sorted by time, and read it back."""
     from airvault.sinks.partitioned import write_partitions

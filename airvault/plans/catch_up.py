@@ -132,7 +132,7 @@ def run_catch_up(
     written_days = taken.select(*PARTITION_KEYS).distinct()
     unfinished = plan.join(written_days, on=PARTITION_KEYS, how="left_anti")
     if raise_on_failure:
-        failed = landings.filter(F.col("status") != 200).join(unfinished, on=PLAN_KEYS, how="left_semi")
+        failed = landings.filter(~F.col("status").eqNullSafe(200)).join(unfinished, on=PLAN_KEYS, how="left_semi")
         if not failed.isEmpty():
             raise IncompleteRun("some planned station-days had only failed responses; rerun to fetch them")
     advanced = stored_inventory(spark, listing_table, store_root, prefix)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airvault.functions import partition_path, utc_date, utc_instant
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, PARTITION_KEYS, READING_COLUMNS, READINGS_SCHEMA, canonical_readings
-from airvault.sources.drift import read_files
+from airvault.sources.drift import footers_of, read_files
+from airvault.sources.manifest import load_manifest
 
 
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -89,3 +90,20 @@ def read_station_days(station_days: DataFrame, store_root: str, prefix: str = DE
     pairs = station_days.select(*PARTITION_KEYS).dropna().distinct()
     key = partition_path(f"{store_root.rstrip('/')}/{prefix}/", F.col("station"), F.col("date"))
     return read_files(pairs.select(key.alias("path")))
+
+
+def open_stations(spark: SparkSession, manifest_path: str, store_root: str, prefix: str = DEFAULT_ARCHIVE_PREFIX, days: int = 7) -> DataFrame:
+    """What the explorer finds when it opens each station: its last listed ``days``, their files and rows.
+
+    Only the manifest and the keys computed from it lead to the files; a
+    listed day without its file raises. Stations without days give no row.
+    """
+    listed = load_manifest(spark, manifest_path).stations
+    recent = F.slice(F.reverse(F.array_sort("dates")), 1, days)
+    chosen = listed.select("id", F.explode(recent.cast("array<date>")).alias("date"))
+    key = partition_path(f"{store_root.rstrip('/')}/{prefix}/", F.col("id"), F.col("date"))
+    chosen = chosen.withColumn("path", key)
+    files = footers_of(chosen.repartition("path")).filter(F.col("position") == 1).select("path", "rows")
+    return chosen.join(files, "path").groupBy("id").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows")
+    )

@@ -109,8 +109,13 @@ def file_footers(spark: SparkSession, root: str) -> DataFrame:
 
     Only footers are read, by the executors.
     """
-    ship_library(spark)
-    return data_files(spark, root).mapInArrow(_footer_reader, FOOTER_SCHEMA)
+    return footers_of(data_files(spark, root))
+
+
+def footers_of(paths: DataFrame) -> DataFrame:
+    """``file_footers`` of the files that ``path`` names; a missing file raises."""
+    ship_library(paths.sparkSession)
+    return paths.select("path").mapInArrow(_footer_reader, FOOTER_SCHEMA)
 
 
 def null_column_audit(footers: DataFrame) -> DataFrame:
@@ -242,6 +247,24 @@ def read_drifted(spark: SparkSession, root: str, footers: DataFrame | None = Non
     return read_files(data_files(spark, root) if footers is None else footers.select("path").distinct())
 
 
+def read_silent_as_text(spark: SparkSession, root: str, footers: DataFrame) -> DataFrame:
+    """The drifted archive with measures that no file has a value of as text, other columns as ever.
+
+    The names of such measures, 32 at most, are the only thing the driver learns of the files.
+    """
+    kinds = footers.filter(F.col("column").isin(MEASURES)).groupBy("column").agg(F.every(F.col("type") == "null").alias("silent"))
+    silent = [r["column"] for r in kinds.filter("silent").collect()]
+    return read_drifted(spark, root).withColumns({name: F.col(name).cast("string") for name in silent})
+
+
+def column_fill(table: DataFrame) -> DataFrame:
+    """One row per column of a table: position, column, type and filled, its number of non-null values."""
+    counts = table.agg(*(F.count(F.col(f"`{name}`")).alias(f"c{k}") for k, name in enumerate(table.columns)))
+    rows = [F.struct(F.lit(k + 1).alias("position"), F.lit(name).alias("column"), F.lit(kind).alias("type"), F.col(f"c{k}").alias("filled"))
+            for k, (name, kind) in enumerate(table.dtypes)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def relative_paths(footers: DataFrame, store_root: str) -> DataFrame:
     """Footers with ``path`` made relative to the store root."""
     from urllib.parse import urlparse

@@ -37,7 +37,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     data = F.col("_doc.data")
     names = F.filter(fields, lambda f: f.isNotNull())
     reason = (
-        F.when(F.col("status") != 200, F.lit("http_status"))
+        F.when(~F.col("status").eqNullSafe(200), F.lit("http_status"))
         .when(fields.isNull() | data.isNull(), F.lit("bad_json"))
         .when(F.size(F.array_distinct(names)) < F.size(names), F.lit("repeated_field"))
         .when(~F.array_contains(fields, TIME_FIELD), F.lit("no_time_stamp"))
@@ -60,12 +60,13 @@ def payload_quarantine(parsed: DataFrame) -> DataFrame:
     )
 
 
-def decode_rows(parsed_usable: DataFrame, carry=("payload_id",)) -> DataFrame:
+def decode_rows(parsed_usable: DataFrame, carry=("payload_id",), place: str | None = None) -> DataFrame:
     """One row per sample of each usable response.
 
     Field positions are looked up once per response, then each data row is
     read by position. A measure the response did not send, or a short row,
     gives null; unknown fields are ignored. No sample is dropped or reordered.
+    ``place`` names an extra column for the sample's position in its response.
     """
     idx = {m: F.array_position(F.col("fields"), f).cast("int") for m, f in zip(MEASURES, API_MEASURE_FIELDS)}
     ts_idx = F.array_position(F.col("fields"), TIME_FIELD).cast("int")
@@ -74,7 +75,7 @@ def decode_rows(parsed_usable: DataFrame, carry=("payload_id",)) -> DataFrame:
     )
     rows = with_idx.select(
         *carry, *[F.col("_i_" + m) for m in ["ts"] + MEASURES],
-        F.explode("data").alias("_row"),
+        F.posexplode("data").alias(place, "_row") if place else F.explode("data").alias("_row"),
     )
 
     def cell(i):
@@ -83,7 +84,7 @@ def decode_rows(parsed_usable: DataFrame, carry=("payload_id",)) -> DataFrame:
     epoch_s = cell("_i_ts")
     epoch = F.coalesce(epoch_s.try_cast("long"), epoch_s.try_cast("double").try_cast("long"))
     return rows.select(
-        *carry,
+        *carry, *([place] if place else []),
         epoch.alias("epoch_s"),
         *[cell("_i_" + m).try_cast("double").alias(m) for m in MEASURES],
     )
