@@ -60,14 +60,20 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarra
     return values, first, np.where(np.diff(first) > 0, sets, 0)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch):
-            _, first, sets = shingle_sets(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), pa.array(sets)], ["id", "n_shingles", "set"])
+def _described(documents: DataFrame, width: int) -> DataFrame:
+    """Each document's id, number of shingles and hash of their set."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                _, first, sets = shingle_sets(part.column("text"), width)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), pa.array(sets)], ["id", "n_shingles", "set"])
+
+    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
+    return tables.map_batches(texts, describe, "id bigint, n_shingles bigint, set bigint")
 
 
-def _candidates(documents: DataFrame, similarity: int) -> DataFrame:
+def _candidates(documents: DataFrame, similarity: int, width: int) -> DataFrame:
     """Sets that may have a similar one: set, shingles (packed) and short (the shingles whose lists are merged).
 
     The lists' lengths come from all documents. A set with too many shingles of
@@ -78,7 +84,7 @@ def _candidates(documents: DataFrame, similarity: int) -> DataFrame:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                values, first, _ = shingle_sets(part.column("text"))
+                values, first, _ = shingle_sets(part.column("text"), width)
                 doc, row = identity(part)
                 text = np.repeat(np.arange(len(part)), np.diff(first))
                 marks = Marks(doc[text], row[text], np.arange(len(text)) - first[text], values.astype("<u4"))
@@ -103,7 +109,7 @@ def _candidates(documents: DataFrame, similarity: int) -> DataFrame:
         marks, found = Marks.unpacked(table, np.uint8), []
         for batch in rows.combine_chunks().to_batches() if len(marks.doc) else []:
             for part in text_slices(batch):
-                values, first, sets = shingle_sets(part.column("text"))
+                values, first, sets = shingle_sets(part.column("text"), width)
                 length = marks.at(*identity(part), first)  # 0: in no other text
                 size = np.diff(first)
                 shared = np.diff(np.concatenate(([0], np.cumsum(length > 0)))[first])
@@ -173,9 +179,9 @@ def search(sizes: np.ndarray, shingles: np.ndarray, similarity: int = SIMILARITY
     return root
 
 
-def _links(documents: DataFrame, similarity: int) -> DataFrame:
+def _links(documents: DataFrame, similarity: int, width: int) -> DataFrame:
     """Links between similar sets that connect all that are similar: set, other."""
-    candidates = _candidates(documents, similarity).checkpoint()
+    candidates = _candidates(documents, similarity, width).checkpoint()
     lists = candidates.select("set", F.explode("short").alias("shingle"))
     heads = lists.groupBy("shingle").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head < last").select("shingle", "head")
     met = lists.join(heads, "shingle").select("head", "set").distinct().checkpoint()
@@ -196,18 +202,17 @@ def _links(documents: DataFrame, similarity: int) -> DataFrame:
     return meetings.join(filled, "set").select("head", "low", "high", "set", "shingles").groupBy("head", "low", "high").applyInArrow(link, "set bigint, other bigint")
 
 
-def group_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
     """Put documents into groups that similar shingle sets connect.
 
-    Returns doc_id, n_shingles (distinct runs of three lower-cased words) and
+    Sets are similar that share ``similarity`` percent of their union. Returns
+    doc_id, n_shingles (distinct runs of ``width`` lower-cased words) and
     component_id, the smallest doc_id of the group. Documents without words are
     alone. Repeated ids are judged row by row; null ids count as the largest.
     Other columns are ignored.
     """
-    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
-    described = tables.map_batches(texts, _describe, "id bigint, n_shingles bigint, set bigint")
-    described = described.checkpoint()
-    found = components(_links(documents, similarity)).withColumnRenamed("node", "set")
+    described = _described(documents, width).checkpoint()
+    found = components(_links(documents, similarity, width)).withColumnRenamed("node", "set")
     copies = described.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("least"))
     grouped = copies.join(found, "set", "left").select("set", "least", F.coalesce("component", "set").alias("component"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -216,9 +221,9 @@ def group_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) ->
     return described.join(named, "set", "left").select(given("id").alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component_id", "id"), F.lit(NO_ID)).alias("component_id"))
 
 
-def keep_one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def keep_one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
     """The documents, with all their columns, that have the smallest id of their group."""
-    groups = group_near_duplicates(documents, similarity)
+    groups = group_near_duplicates(documents, similarity, width)
     return documents.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
 
 

@@ -1,19 +1,22 @@
 import random
 import re
 
+import pytest
+
+import corpus_pipeline
 from airvault.llm.shingle_join import group_near_duplicates, keep_one_of_each_group
 
 
-def slow_groups(rows):
+def slow_groups(rows, similarity=90, width=3):
     sets = []
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     root = list(range(len(rows)))
     find = lambda k: k if root[k] == k else find(root[k])
     for i, one in enumerate(sets):
         for j in range(i):
-            if one and 100 * len(one & sets[j]) >= 90 * len(one | sets[j]):
+            if one and 100 * len(one & sets[j]) >= similarity * len(one | sets[j]):
                 root[find(i)] = find(j)
     least = {}
     for k, (doc_id, _) in enumerate(rows):
@@ -21,7 +24,8 @@ def slow_groups(rows):
     return sorted((doc_id, len(sets[k]), least[find(k)]) for k, (doc_id, _) in enumerate(rows))
 
 
-def test_groups_equal_plain_comparison(spark):
+@pytest.mark.parametrize(("similarity", "width"), [(90, 3), (80, 5)])
+def test_groups_equal_plain_comparison(spark, similarity, width):
     rng = random.Random(8)
     rows = []
     for _ in range(15):
@@ -35,9 +39,9 @@ def test_groups_equal_plain_comparison(spark):
     rng.shuffle(rows)
     rows = [(k * 3 + 1, text) for k, text in enumerate(rows)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
-    expected = slow_groups(rows)
-    assert sorted(map(tuple, group_near_duplicates(documents).collect())) == expected
-    kept = keep_one_of_each_group(documents)
+    expected = slow_groups(rows, similarity, width)
+    assert sorted(map(tuple, group_near_duplicates(documents, similarity, width).collect())) == expected
+    kept = keep_one_of_each_group(documents, similarity, width)
     assert sorted(row.doc_id for row in kept.collect()) == [a for a, _, b in expected if a == b]
 
 
@@ -63,3 +67,11 @@ def test_no_documents_and_clashing_columns(spark):
     rows = [(2, "a b c d", "x", 1), (1, "A b c d", None, None), (3, None, "z", 3)]
     kept = keep_one_of_each_group(spark.createDataFrame(rows, schema))
     assert sorted(map(tuple, kept.collect())) == [rows[1], rows[2]]
+
+
+def test_corpus_has_no_copy_with_two_words_changed(spark):
+    words = [f"w{k}" for k in range(100)]
+    copy = [*words[:30], "x", *words[31:70], "y", *words[71:]]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id bigint, text string")
+    assert [row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()] == [1]
+    assert keep_one_of_each_group(documents).count() == 2
