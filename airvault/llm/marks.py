@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airvault.llm.words import mix
@@ -104,6 +104,11 @@ def identity(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return pc.fill_null(part.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False), part.column("_row").to_numpy(zero_copy_only=False)
 
 
+def checksum() -> Column:
+    """Of a document's text; tells apart rows that share an id."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def grouped(documents: DataFrame, names: list[str]) -> tuple[DataFrame, int]:
     """The named columns with _row, a checksum of the text, and _group, by doc_id; and the number of groups.
 
@@ -111,7 +116,7 @@ def grouped(documents: DataFrame, names: list[str]) -> tuple[DataFrame, int]:
     """
     groups = max(LEAST_GROUPS, GROUPS_PER_PARTITION * documents.rdd.getNumPartitions()) | 1
     group = F.coalesce(F.pmod("doc_id", F.lit(groups)), F.lit(NO_ID % groups)).cast("int")
-    return documents.select(*names, F.xxhash64(F.coalesce("text", F.lit(""))).alias("_row"), group.alias("_group")), groups
+    return documents.select(*names, checksum().alias("_row"), group.alias("_group")), groups
 
 
 def by_hash(marks: Marks) -> tuple[Marks, np.ndarray]:

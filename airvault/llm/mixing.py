@@ -175,11 +175,12 @@ def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """The documents, with all their columns, drawn by their rates; the draw depends on doc_id alone."""
-    rates = document_rates(documents, fit_domains(documents, labels), [targets[x] for x in DOMAINS])
+    """The documents, with all their columns, drawn by their rates; the draw depends on a row's id and text alone."""
+    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    rates = document_rates(rows.select(F.col("_row").alias("doc_id"), "text"), fit_domains(documents, labels), [targets[x] for x in DOMAINS])
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(10**6)) / 10**6
-    dropped = rates.where((F.col("rate") <= draw) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    dropped = rates.where(F.col("rate") <= draw).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(dropped, "_row", "left_anti").select(*documents.columns)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

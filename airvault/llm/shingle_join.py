@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from airvault.llm import tables
 from airvault.llm.components import components
-from airvault.llm.marks import FIELDS, NO_ID, Marks, by_hash, grouped, identity, pack, packed_schema, table_of, unpack
+from airvault.llm.marks import FIELDS, NO_ID, Marks, by_hash, checksum, grouped, identity, pack, packed_schema, table_of, unpack
 from airvault.llm.words import mix, split_words, text_slices
 
 #: Percentage of the union that two documents must share.
@@ -61,16 +61,16 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarra
 
 
 def _described(documents: DataFrame, width: int) -> DataFrame:
-    """Each document's id, number of shingles and hash of their set."""
+    """Each document's id, checksum of its text, number of shingles and hash of their set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 _, first, sets = shingle_sets(part.column("text"), width)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), pa.array(sets)], ["id", "n_shingles", "set"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("row"), pa.array(np.diff(first)), pa.array(sets)], ["id", "row", "n_shingles", "set"])
 
-    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
-    return tables.map_batches(texts, describe, "id bigint, n_shingles bigint, set bigint")
+    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), checksum().alias("row"), "text")
+    return tables.map_batches(texts, describe, "id bigint, row bigint, n_shingles bigint, set bigint")
 
 
 def _candidates(documents: DataFrame, similarity: int, width: int) -> DataFrame:
@@ -202,6 +202,17 @@ def _links(documents: DataFrame, similarity: int, width: int) -> DataFrame:
     return meetings.join(filled, "set").select("head", "low", "high", "set", "shingles").groupBy("head", "low", "high").applyInArrow(link, "set bigint, other bigint")
 
 
+def _with_first(documents: DataFrame, similarity: int, width: int) -> DataFrame:
+    """The described documents with ``first``, the smallest id and checksum of each one's group."""
+    described = _described(documents, width).checkpoint()
+    found = components(_links(documents, similarity, width)).withColumnRenamed("node", "set")
+    copies = described.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("id", "row")).alias("least"))
+    grouped = copies.join(found, "set", "left").select("set", "least", F.coalesce("component", "set").alias("component"))
+    least = grouped.groupBy("component").agg(F.min("least").alias("first"))
+    named = grouped.join(least, "component").select("set", "first")
+    return described.join(named, "set", "left").withColumn("first", F.coalesce("first", F.struct("id", "row")))
+
+
 def group_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
     """Put documents into groups that similar shingle sets connect.
 
@@ -211,20 +222,20 @@ def group_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY, wi
     alone. Repeated ids are judged row by row; null ids count as the largest.
     Other columns are ignored.
     """
-    described = _described(documents, width).checkpoint()
-    found = components(_links(documents, similarity, width)).withColumnRenamed("node", "set")
-    copies = described.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("least"))
-    grouped = copies.join(found, "set", "left").select("set", "least", F.coalesce("component", "set").alias("component"))
-    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = grouped.join(least, "component").select("set", "component_id")
-    given = lambda name: F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
-    return described.join(named, "set", "left").select(given("id").alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component_id", "id"), F.lit(NO_ID)).alias("component_id"))
+    given = lambda name: F.nullif(F.col(name), F.lit(NO_ID))
+    return _with_first(documents, similarity, width).select(given("id").alias("doc_id"), "n_shingles", given("first.id").alias("component_id"))
 
 
 def keep_one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group."""
-    groups = group_near_duplicates(documents, similarity, width)
-    return documents.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """One document of each group, the one with the smallest id, with all its columns.
+
+    Rows that share an id are judged by their own texts. Of rows with the same id
+    and text one stays, also if they have no words.
+    """
+    others = _with_first(documents, similarity, width).where("id <> first.id or row <> first.row")
+    others = others.select(F.col("id").alias("_id"), F.col("row").alias("_row")).distinct()
+    rows = documents.select("*", F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), checksum().alias("_row"))
+    return rows.dropDuplicates(["_id", "_row"]).join(others, ["_id", "_row"], "left_anti").select(*documents.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

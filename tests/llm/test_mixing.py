@@ -20,3 +20,11 @@ def test_odd_rows_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id bigint, label int")
     assert mixing.mix_documents(documents.limit(0), labels).count() == 0
     assert mixing.mix_documents(documents, labels).columns == documents.columns
+
+
+def test_rows_of_one_id_are_drawn_by_their_own_texts(spark, monkeypatch):
+    rates = lambda documents, *_: documents.select("doc_id", F.when(F.col("text") == "good", 1.0).otherwise(0.0).alias("rate"))
+    monkeypatch.setattr(mixing, "document_rates", rates)
+    monkeypatch.setattr(mixing, "fit_domains", lambda *_: None)
+    documents = spark.createDataFrame([(5, "good"), (5, "bad"), (None, "good"), (None, "bad")], "doc_id bigint, text string")
+    assert {tuple(row) for row in mixing.mix_documents(documents, documents).collect()} == {(5, "good"), (None, "good")}

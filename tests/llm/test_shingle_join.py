@@ -75,3 +75,10 @@ def test_corpus_has_no_copy_with_two_words_changed(spark):
     documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id bigint, text string")
     assert [row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()] == [1]
     assert keep_one_of_each_group(documents).count() == 2
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = ("one two three four", "five six seven eight", "nine ten eleven twelve", "red green blue white")
+    rows = [(1, a), (5, a), (5, b), (7, c), (7, c), (None, d), (None, d), (None, a), (8, None), (9, "")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, a), (5, b), (7, c), (None, d), (8, None), (9, "")], key=repr)
