@@ -75,6 +75,10 @@ class Marks:
                 column.append(value)
         return pa.RecordBatch.from_arrays([pa.array(bucket[limits[:-1]], pa.int32()), *(pa.array(x, pa.binary()) for x in columns)], [name, *_NAMES])
 
+    def by_group(self, groups: int) -> pa.RecordBatch:
+        """Packed for the groups of documents that ``grouped`` makes."""
+        return self.packed((self.doc ^ self.row) % groups, "_group")
+
     @staticmethod
     def unpacked(table: pa.Table, hash_type: type) -> Marks:
         """The marks of all rows of a table of packed ones."""
@@ -110,12 +114,12 @@ def checksum() -> Column:
 
 
 def grouped(documents: DataFrame, names: list[str]) -> tuple[DataFrame, int]:
-    """The named columns with _row, a checksum of the text, and _group, by doc_id; and the number of groups.
+    """The named columns with _row, a checksum of the text, and _group, by both id and checksum; and the number of groups.
 
-    Groups stay small at any size of the input, as their number follows its partitions.
+    Rows that share an id, or have none, spread over the groups by their texts. Groups stay small at any size of the input, as their number follows its partitions.
     """
     groups = max(LEAST_GROUPS, GROUPS_PER_PARTITION * documents.rdd.getNumPartitions()) | 1
-    group = F.coalesce(F.pmod("doc_id", F.lit(groups)), F.lit(NO_ID % groups)).cast("int")
+    group = F.pmod(F.coalesce("doc_id", F.lit(NO_ID)).bitwiseXOR(checksum()), F.lit(groups)).cast("int")
     return documents.select(*names, checksum().alias("_row"), group.alias("_group")), groups
 
 

@@ -101,7 +101,7 @@ def _candidates(documents: DataFrame, similarity: int, width: int) -> DataFrame:
         marks.hash = np.minimum(255, np.ceil(8 * np.log2(length))).astype(np.uint8)
         marks = marks[length > 1]
         marks = marks[np.lexsort((marks.place, marks.row, marks.doc))]
-        return table_of([marks.packed(marks.doc % buckets, "_group")], packed_schema("_group"))
+        return table_of([marks.by_group(buckets)], packed_schema("_group"))
 
     schema = pa.schema([("set", pa.int64()), ("shingles", pa.binary()), ("short", pa.list_(pa.int64()))])
 

@@ -9,7 +9,7 @@ a row make up the maximal repeat, and its words go from all documents but the
 one with the smallest id.
 
 Three shuffles do this: runs of seven words by hash, runs of thirteen around
-anchors by hash, and the documents themselves by id.
+anchors by hash, and the documents themselves by id and text.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def _covered(documents: DataFrame, buckets: int) -> DataFrame:
         marks = marks[(marks.doc > indexed) | block & (latest > marks.doc)]
         marks = marks[np.lexsort((marks.place, marks.row, marks.doc))]
         marks.hash = np.ones(len(marks.doc), np.uint8)
-        return table_of([marks.packed(marks.doc % buckets, "_group")], packed_schema("_group"))
+        return table_of([marks.by_group(buckets)], packed_schema("_group"))
 
     def around(rows: pa.Table, table: pa.Table) -> pa.Table:
         marks, found = Marks.unpacked(table, np.uint8), []
@@ -87,7 +87,7 @@ def _covered(documents: DataFrame, buckets: int) -> DataFrame:
         marks = marks[marks.doc > np.repeat(np.minimum.reduceat(marks.doc, begin), np.diff(np.append(begin, len(marks.hash))))]
         marks = marks[np.lexsort((marks.place, marks.row, marks.doc))]
         marks.hash = np.ones(len(marks.doc), np.uint8)
-        return table_of([marks.packed(marks.doc % buckets, "_group")], packed_schema("_group"))
+        return table_of([marks.by_group(buckets)], packed_schema("_group"))
 
     runs = tables.map_batches(documents.select("doc_id", "text", "_row"), look_up, f"bucket int, {FIELDS}")
     anchored = runs.groupBy("bucket").applyInArrow(anchors, f"_group int, {FIELDS}")
