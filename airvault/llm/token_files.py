@@ -9,115 +9,28 @@ metadata, and a full read takes the stripes in parallel.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from airvault import storage
 from airvault.llm import tables
 from airvault.llm.bpe import tokenizer_file
+from airvault.llm.pieces import encoder
 from airvault.llm.words import text_slices
 from airvault.session import conf_scope
 
-#: The cache starts again beyond this number of chunks.
-CACHED_CHUNKS = 600_000
-_JOINED_CHUNKS = 300
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(32 * 2**20),
 }
-_INNER_WHITE_SPACE = re.compile(r" (?<=\s )(?:\s|$)")
-_DOUBLE_WHITE_SPACE = re.compile(r"\s\s")
-_OUTER_WHITE_SPACE = re.compile(r"^(?:\s|$)|\s$")
-
-
-class ChunkEncoder:
-    """The tokenizers library behind a cache of text chunks.
-
-    Byte-level splitting never joins what stands before a space to the space
-    and the word after it, so a text's ids are those of its chunks " word" in
-    a row. Texts with longer white space or added tokens go to the library whole.
-    The ids of known chunks lie in one array, from which those of a text are gathered.
-    """
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a process for each core already
-        self.library = Tokenizer.from_str(definition)
-        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self.begins = np.zeros(self.library.get_vocab_size(), bool)
-        self.begins[[number for token, number in self.library.get_vocab().items() if token.startswith("\u0120")]] = True  # the sign for a space
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.limits = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Store the ids of " chunk". Most chunks go to the library many in a text: each begins with the text's next space."""
-        plain, odd, joined = [], [], []
-        for k in range(0, len(chunks), _JOINED_CHUNKS):
-            group = chunks[k:k + _JOINED_CHUNKS]
-            if _DOUBLE_WHITE_SPACE.search(f" {' '.join(group)} "):
-                odd += [chunk for chunk in group if _OUTER_WHITE_SPACE.search(chunk)]
-                group = [chunk for chunk in group if not _OUTER_WHITE_SPACE.search(chunk)]
-            if group:
-                plain += group
-                joined.append(" " + " ".join(group))
-        ids = np.concatenate([self.ids[:0], *self._library_ids(joined)])
-        begin = np.flatnonzero(self.begins[ids])
-        if len(begin) != len(plain):
-            raise ValueError("the tokenizer doesn't begin a token at each single space")
-        apart = self._library_ids([" " + chunk for chunk in odd])
-        sizes = np.concatenate((np.diff(np.append(begin, len(ids))), np.array([len(x) for x in apart], np.int64)))
-        self.known.update(zip([*plain, *odd], range(len(self.known), len(self.known) + len(chunks))))
-        self.limits = np.concatenate((self.limits, len(self.ids) + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, ids, *apart))
-
-    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, "<u4") for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        if not texts:
-            return []
-        if len(self.known) > CACHED_CHUNKS:
-            self._forget()
-        whole = [bool(_INNER_WHITE_SPACE.search(text)) or any(x in text for x in self.added) for text in texts]
-        split = pc.split_pattern(pa.array(["" if apart else text for text, apart in zip(texts, whole)], pa.large_string()), " ")
-        offsets = split.offsets.to_numpy().astype(np.int64)
-        first = np.zeros(offsets[-1], bool)
-        first[offsets[:-1]] = True
-        later = split.values.filter(pa.array(~first)).dictionary_encode()
-        chunks = later.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
-        self._learn([chunk for chunk in chunks if chunk not in self.known])
-        heads = self._library_ids([text if apart else text.partition(" ")[0] for text, apart in zip(texts, whole)])
-
-        # Every chunk's place in the stored ids, the first ones of texts behind them.
-        stored = np.concatenate((self.ids, *heads))
-        limits = np.concatenate((self.limits, len(self.ids) + np.cumsum([len(x) for x in heads])))
-        number = np.empty(len(first), np.int64)
-        number[first] = len(self.known) + np.arange(len(texts))
-        number[~first] = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))[later.indices.to_numpy()]
-        size = limits[number + 1] - limits[number]
-        ends = np.concatenate(([0], np.cumsum(size)))
-        data = stored[np.repeat(limits[number] - ends[:-1], size) + np.arange(ends[-1])].tobytes()
-        cuts = (4 * ends[offsets]).tolist()
-        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
-
-
-_encoders: dict[int, ChunkEncoder] = {}
-
 
 def write_token_files(documents: DataFrame, path: str, definition: str, end_id: int = 0) -> None:
     """Encode each document's whole text, append ``end_id``, and write the ids as ORC under ``path``.
@@ -128,19 +41,13 @@ def write_token_files(documents: DataFrame, path: str, definition: str, end_id:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(definition)
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = ChunkEncoder(definition)
-        part, start = TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
+        coder, part, start = encoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_slices(batch):
-                coded = _encoders[key].encode([text or "" for text in rows.column("text").to_pylist()])
-                counts = np.fromiter((len(ids) // 4 + 1 for ids in coded), np.int64, len(coded))
-                limits = np.concatenate(([0], np.cumsum(counts)))
-                ids = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(np.frombuffer(end.join([*coded, b""]), "<i4")))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.full(len(coded), part, np.int32)), pa.array(start + limits[:-1]), pa.array(counts), ids],
+                ids, begins = coder.encode(rows.column("text"))
+                limits = begins + np.arange(len(begins))
+                ids = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(np.insert(ids, begins[1:], end_id).view("<i4")))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.full(len(rows), part, np.int32)), pa.array(start + limits[:-1]), pa.array(np.diff(limits)), ids],
                                                  ["doc_id", "part", "start", "n_tokens", "ids"])
                 start += int(limits[-1])
 

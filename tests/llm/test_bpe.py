@@ -3,7 +3,6 @@ import os
 import random
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
 from airvault.llm import bpe, token_files
@@ -17,19 +16,15 @@ def texts(seed):
     return ODD + ["".join(rng.choice(["th", "e", "ing", "É", "x", "9", "'s", ".", "|"]) + rng.choice(["", "", "", " ", "  ", "\n", " \n"]) for _ in range(rng.randrange(200))) for _ in range(200)]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_codec_equals_library(name):
-    definition = bpe.tokenizer_file(name)
-    library = Tokenizer.from_str(definition)
+def test_codec_equals_library():
+    definition = bpe.tokenizer_file("word_bpe_49k.json")
+    library, coder = Tokenizer.from_str(definition), bpe.Codec(definition)
     expected = [x.ids for x in library.encode_batch(texts(1), add_special_tokens=False)]
-    coders = [bpe.Codec(definition)] if name.startswith("word") else [token_files.ChunkEncoder(definition)]
-    for coder in coders:
-        for _ in range(2):  # the second time from the cache
-            found = coder.encode(texts(1))
-            assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
-    if name.startswith("word"):
-        assert [coders[0].decode(ids) for ids in found] == [library.decode(ids, skip_special_tokens=False) for ids in expected]
-        assert coders[0].speculated and coders[0].merged
+    for _ in range(2):  # the second time from the cache
+        found = coder.encode(texts(1))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    assert [coder.decode(ids) for ids in found] == [library.decode(ids, skip_special_tokens=False) for ids in expected]
+    assert coder.speculated and coder.merged
 
 
 def test_encoded_rows(spark):
