@@ -115,26 +115,27 @@ class HashTable:
         self.used += len(keys)
 
 
-class PieceEncoder:
-    """The tokenizers library behind a cache of pieces.
+class CachedEncoder:
+    """A tokenizer behind a cache of pieces: parts of texts whose ids don't depend on what stands around them.
 
-    Piece number k has the ids from ``limits[k]`` to ``limits[k + 1]``. With
-    ``plain``, strings of added tokens in a text are ordinary text.
+    Piece number k has the ids from ``limits[k]`` to ``limits[k + 1]``. Given the
+    ``spelling`` of each token, ``exact`` tells whether they spell the piece.
     """
 
-    def __init__(self, definition: str, plain: bool = False):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a process for each core already
-        self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = plain
-        self.special = [] if plain else [token.content for token in self.library.get_added_tokens_decoder().values()]
+    spelling: list[bytes] | None = None
+
+    def __init__(self):
         self._forget()
 
+    def split(self, texts: pa.Array) -> Words:
+        raise NotImplementedError
+
+    def library_ids(self, texts: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.known = HashTable()
-        self.ids, self.limits = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
-    def split(self, texts: pa.Array) -> Words:
-        return split_pieces(texts, self.special)
+        self.ids, self.limits, self.exact = np.zeros(0, "<u4"), np.zeros(1, np.int64), np.zeros(0, bool)
 
     def numbers(self, pieces: Words, hashes: np.ndarray, which: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The number of each piece, or of the chosen ones; new ones are encoded. Valid until the next call."""
@@ -146,30 +147,53 @@ class PieceEncoder:
         if len(missed):
             new, first = np.unique(hashes[missed], return_index=True)
             start, end = pieces.start[which][missed[first]].tolist(), pieces.end[which][missed[first]].tolist()
-            texts = [pieces.data[a:b].tobytes().decode() for a, b in zip(start, end)]
-            coded = [np.array(x.ids, "<u4") for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+            spelled = [pieces.data[a:b].tobytes() for a, b in zip(start, end)]
+            coded = self.library_ids([text.decode() for text in spelled])
             self.known.add(new, np.arange(self.known.used, self.known.used + len(new), dtype=np.int32))
-            self.ids = np.concatenate((self.ids, *coded))
+            self.ids = np.concatenate((self.ids, *(np.array(ids, "<u4") for ids in coded)))
             self.limits = np.concatenate((self.limits, self.limits[-1] + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))))
+            if self.spelling:
+                exact = [b"".join(map(self.spelling.__getitem__, ids)) == text for ids, text in zip(coded, spelled)]
+                self.exact = np.append(self.exact, np.array(exact, bool))
             found[missed] = self.known.find(hashes[missed])
         return found
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where those of each text begin (and the last ones end)."""
-        pieces = self.split(texts)
-        number = self.numbers(pieces, pieces.hashes())
+    def gathered(self, pieces: Words, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered pieces in a row, and where those of each text begin (and the last ones end)."""
         size = self.limits[number + 1] - self.limits[number]
         ends = np.concatenate(([0], np.cumsum(size)))
         return self.ids[np.repeat(self.limits[number] - ends[:-1], size) + np.arange(ends[-1])], ends[pieces.first]
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text begin (and the last ones end)."""
+        pieces = self.split(texts)
+        return self.gathered(pieces, self.numbers(pieces, pieces.hashes()))
+
+
+class PieceEncoder(CachedEncoder):
+    """A byte-level tokenizer of the tokenizers library; with ``plain``, strings of added tokens are ordinary text."""
+
+    def __init__(self, definition: str, plain: bool = False):
+        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a process for each core already
+        self.library = Tokenizer.from_str(definition)
+        self.library.encode_special_tokens = plain
+        self.special = [] if plain else [token.content for token in self.library.get_added_tokens_decoder().values()]
+
+    def split(self, texts: pa.Array) -> Words:
+        return split_pieces(texts, self.special)
+
+    def library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [coded.ids for coded in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
 
-_encoders: dict[tuple[str, bool], PieceEncoder] = {}
+_encoders: dict[str, PieceEncoder] = {}
 
 
-def encoder(definition: str, plain: bool = False) -> PieceEncoder:
+def encoder(definition: str) -> PieceEncoder:
     """The encoder of a tokenizer file's text, kept for later tasks of the same Python process."""
-    key = hashlib.sha256(definition.encode()).hexdigest(), plain
+    key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = PieceEncoder(definition, plain)
+        _encoders[key] = PieceEncoder(definition)
     return _encoders[key]
