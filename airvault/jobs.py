@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airvault.operators import audits, explorer, neighbours, planning, stations
+from airvault.operators import audits, charts, explorer, neighbours, planning, stations
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, DEFAULT_TODAY
 from airvault.sources import archive, directory, history, listing, registry
 from airvault.sources.tables import read_table
@@ -351,6 +351,11 @@ def variable_series(spark, tables_dir):
     return explorer.variable_series(Inputs(spark, tables_dir).request_rows)
 
 
+def chart_downsampling(spark, tables_dir, points=100):
+    """Each request's series with few enough points to draw."""
+    return charts.thin_series(variable_series(spark, tables_dir), points)
+
+
 def page_rows(spark, tables_dir):
     return explorer.page_rows(Inputs(spark, tables_dir).request_rows)
 
