@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airvault.operators import audits, charts, explorer, neighbours, planning, stations
+from airvault.operators import audits, charts, explorer, levels, neighbours, planning, stations
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, DEFAULT_TODAY
 from airvault.sources import archive, directory, history, listing, registry
 from airvault.sources.tables import read_table
@@ -455,6 +455,27 @@ def neighbour_check(spark, tables_dir, k=5):
     return neighbours.neighbour_check(i.readings, i.latest_meta, k)
 
 
+def time_aligned_stations(spark, tables_dir, minutes=10):
+    """Each station's samples beside its nearest neighbour's at about the same time."""
+    i = Inputs(spark, tables_dir)
+    return neighbours.time_aligned_stations(i.readings, i.latest_meta, minutes)
+
+
+def spike_filter(spark, tables_dir, hours=3, factor=3, floor=5, least=5):
+    """Samples that jump out of the hours around them."""
+    return levels.spike_filter(Inputs(spark, tables_dir).readings, hours, factor, floor, least)
+
+
+def hourly_nowcast(spark, tables_dir):
+    """Each station's fine-dust level per hour, as public maps average it."""
+    return levels.hourly_nowcast(Inputs(spark, tables_dir).readings)
+
+
+def channel_change_points(spark, tables_dir, penalty=0.5):
+    """When a sensor's two channels began or ceased to disagree."""
+    return levels.channel_change_points(channel_agreement(spark, tables_dir), penalty)
+
+
 def cleaned_archive(spark, tables_dir):
     """Write a cleaned copy of the archive by station and day, sorted by time, and read it back."""
     from airvault.sinks.partitioned import write_partitions
