@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airvault.operators import audits, charts, explorer, levels, neighbours, planning, stations
+from airvault.operators import audits, charts, explorer, levels, neighbours, planning, stations, summaries
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, DEFAULT_TODAY
 from airvault.sources import archive, directory, history, listing, registry
 from airvault.sources.tables import read_table
@@ -476,6 +476,16 @@ def channel_change_points(spark, tables_dir, penalty=0.5):
     return levels.channel_change_points(channel_agreement(spark, tables_dir), penalty)
 
 
+def stored_measure_quantiles(spark, tables_dir):
+    """Store a summary of every station-day, then answer each request from these alone."""
+    from airvault.storage import shared_work_dir
+
+    i = Inputs(spark, tables_dir)
+    path = shared_work_dir(spark, "summaries")
+    summaries.daily_summaries(i.readings).write.parquet(path)
+    return summaries.measure_quantiles(i.table("view_requests"), spark.read.parquet(path))
+
+
 def cleaned_archive(spark, tables_dir):
     """Write a cleaned copy of the archive by station and day, sorted by time, and read it back."""
     from airvault.sinks.partitioned import write_partitions

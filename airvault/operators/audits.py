@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airvault.functions import day_start_epoch, epoch_millis, format_cell, utc_date, utc_iso_z, utc_text
-from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS, c
+from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS, c, measure_hashes
 from airvault.sources.history import PARSED_PAYLOADS_SQL
 from airvault.sources.listing import INVENTORY_SQL
 
@@ -33,10 +33,8 @@ def repeated_samples(readings: DataFrame) -> DataFrame:
     and of which ones are null, so one scan suffices and no measure is shuffled.
     """
     keys = ["station", "date", "sensor", "time_stamp"]
-    absent = F.concat(*(F.when(c(m).isNull(), "1").otherwise("0") for m in MEASURES))
-    hashes = [F.xxhash64(F.lit(seed), absent, *(c(m) for m in MEASURES)).alias(seed) for seed in ("first", "second")]
     return (
-        readings.select(*keys, *hashes).groupBy(*keys, "first", "second").agg(F.count(F.lit(1)).alias("copies"))
+        readings.select(*keys, *measure_hashes()).groupBy(*keys, "first", "second").agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select(*keys, "copies")
     )

@@ -69,6 +69,12 @@ def c(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def measure_hashes() -> list[Column]:
+    """Two 64-bit hashes, named first and second, of a row's measures and of which of them are null; NaN equals NaN."""
+    absent = F.concat(*(F.when(c(m).isNull(), "1").otherwise("0") for m in MEASURES))
+    return [F.xxhash64(F.lit(seed), absent, *(c(m) for m in MEASURES)).alias(seed) for seed in ("first", "second")]
+
+
 def canonical_readings(df, keep_extra: bool = False):
     """Project readings to the 36 archive columns with their archive types.
 

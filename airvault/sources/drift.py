@@ -177,8 +177,8 @@ def _folder_value(path: str, key: str):
 def _canonical_file_reader(batches):
     """Read whole files with pyarrow and cast them to the archive schema.
 
-    Station and date come from the folder names, as Spark's reader takes
-    them; times in any unit become microseconds (nanoseconds rounded down);
+    The date comes from the folder name, as Spark's reader takes it, and so
+    does the station unless the file names it; times in any unit become microseconds (nanoseconds rounded down);
     measures of any stored type become doubles, absent ones nulls. Paths
     without a file give no rows.
     """
@@ -210,7 +210,9 @@ def _canonical_file_reader(batches):
                 day = dt.date.fromisoformat(day) if day is not None else None
             except ValueError:
                 day = None
-            cols = [pa.array([station] * n, pa.string()), pa.array([day] * n, pa.date32())]
+            inside = table.column("station") if "station" in names else None
+            named = inside is not None and not pa.types.is_null(inside.type)
+            cols = [inside.cast(pa.string()) if named else pa.array([station] * n, pa.string()), pa.array([day] * n, pa.date32())]
             cols.append(table.column("sensor").cast(pa.int64()) if "sensor" in names else pa.nulls(n, pa.int64()))
             if "time_stamp" in names:
                 ts = table.column("time_stamp")

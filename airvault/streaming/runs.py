@@ -20,23 +20,32 @@ from airvault.sinks.named_files import write_named_files
 from airvault.sources import directory, history, listing, registry
 from airvault.sources.archive import archive_scan
 from airvault.sources.tables import TABLE_SCHEMAS
-from airvault.storage import checkpoint_base, list_names, path_exists
+from airvault.storage import checkpoint_base, path_exists
 
 
-def _run_available(stream_writer) -> None:
+def run_available(stream_writer) -> None:
+    """Run a stream until it has handled all that landed before it started."""
     q = stream_writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
-def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def stored_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that all batches stored under a folder."""
     full = schema + ", batch_id long"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(folder)
 
 
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Store a batch's rows under its number, in place of an earlier try's."""
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(folder)
+
+
 def stream_inventory(
     spark: SparkSession,
     landing_dir: str,
@@ -57,7 +66,7 @@ def stream_inventory(
         .parquet(landing_dir)
     )
     keys = listing.partition_inventory(objects, prefix).select(*PARTITION_KEYS).dropDuplicates(PARTITION_KEYS)
-    _run_available(
+    run_available(
         keys.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint_dir).option("path", inventory_dir)
     )
@@ -89,10 +98,8 @@ def stream_manifest_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         days = listing.partition_inventory(batch, prefix).select(*PARTITION_KEYS).distinct()
-        days.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(seen_dir)
-        inventory = _batches(spark, seen_dir, "station string, date date").select(*PARTITION_KEYS).distinct()
+        write_batch(days, seen_dir, batch_id)
+        inventory = stored_batches(spark, seen_dir, "station string, date date").select(*PARTITION_KEYS).distinct()
         manifest = stations.station_manifest(first, inventory, meta)
         publish_manifest(manifest_document(manifest, generated_at, bucket_base), manifest_dir)
 
@@ -102,7 +109,7 @@ def stream_manifest_refresh(
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
-    _run_available(objects.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{work}/checkpoint"))
+    run_available(objects.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{work}/checkpoint"))
     return f"{manifest_dir}/manifest.json"
 
 
@@ -137,45 +144,45 @@ def stream_archive(
     stored = stored_inventory(spark, listing_table, store_root, prefix).checkpoint()
     spine = planning.deployment_day_spine(registry.valid_deployments(keys), today)
     missing = planning.fetch_plan(planning.missing_partitions(spine, stored)).select(*PLAN_KEYS)
-    starts = len([name for name in list_names(spark, plan_dir) if name.startswith("start=")])
+    # A start that was stopped while saving its plan left no _SUCCESS; its number is used again.
+    starts = 0
+    while path_exists(spark, f"{plan_dir}/start={starts}/_SUCCESS"):
+        starts += 1
+    plans = [f"{plan_dir}/start={k}" for k in range(starts + 1)]
+    read_plan = spark.read.schema("station string, date date, sensor bigint")
     if starts:
-        missing = missing.join(spark.read.parquet(plan_dir).select(*PARTITION_KEYS), on=PARTITION_KEYS, how="left_anti").select(*PLAN_KEYS)
-    missing.write.mode("overwrite").parquet(f"{plan_dir}/start={starts}")
-    plan = spark.read.parquet(plan_dir).select(*PLAN_KEYS)
+        missing = missing.join(read_plan.parquet(*plans[:-1]).select(*PARTITION_KEYS), on=PARTITION_KEYS, how="left_anti").select(*PLAN_KEYS)
+    missing.write.mode("overwrite").parquet(plans[-1])
+    plan = read_plan.parquet(*plans)
     first_dep = stations.first_deployment(keys)
     meta = directory.latest_station_metadata(directory.station_metadata_source(station_directory))
     written_dir = f"{work}/written"
     quarantine_dir = f"{work}/quarantine"
     waiting_dir = f"{work}/waiting"
 
-    def by_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(folder)
-
     def archive_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         unplanned = batch.join(plan, on=PLAN_KEYS, how="left_anti").join(stored, on=PARTITION_KEYS, how="left_anti")
-        by_batch(unplanned.select(batch.columns), waiting_dir, batch_id)
-        earlier = _batches(spark, written_dir, "station string, date date").filter(F.col("batch_id") < batch_id)
+        write_batch(unplanned.select(batch.columns), waiting_dir, batch_id)
+        earlier = stored_batches(spark, written_dir, "station string, date date").filter(F.col("batch_id") < batch_id)
         planned = (
             batch.join(plan, on=PLAN_KEYS, how="left_semi")
             .join(earlier.select(*PARTITION_KEYS), on=PARTITION_KEYS, how="left_anti")
         )
         landings = history.parse_payloads(planned)
-        by_batch(history.payload_quarantine(landings), quarantine_dir, batch_id)
+        write_batch(history.payload_quarantine(landings), quarantine_dir, batch_id)
         first = history.first_landings(landings, PLAN_KEYS)
         write_named_files(history.annotate_readings(first), store_root, f"{work}/receipts/{batch_id}", prefix)
-        by_batch(first.select(*PARTITION_KEYS), written_dir, batch_id)
-        written = _batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS)
+        write_batch(first.select(*PARTITION_KEYS), written_dir, batch_id)
+        written = stored_batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS)
         manifest = stations.station_manifest(first_dep, stored.unionByName(written).distinct(), meta)
         publish_manifest(manifest_document(manifest, generated_at, bucket_base), f"{work}/manifest")
         batch.unpersist()
 
     if starts:
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in TABLE_SCHEMAS["history_payloads"])
-        done = _batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS)
-        kept = _batches(spark, waiting_dir, columns).drop("batch_id").join(plan, on=PLAN_KEYS, how="left_semi").join(done, on=PARTITION_KEYS, how="left_anti")
+        done = stored_batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS)
+        kept = stored_batches(spark, waiting_dir, columns).drop("batch_id").join(plan, on=PLAN_KEYS, how="left_semi").join(done, on=PARTITION_KEYS, how="left_anti")
         archive_batch(kept.select(*TABLE_SCHEMAS["history_payloads"].names).checkpoint(), -starts)
     payloads = (
         spark.readStream.schema(TABLE_SCHEMAS["history_payloads"])
@@ -183,8 +190,8 @@ def stream_archive(
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
-    _run_available(payloads.writeStream.foreachBatch(archive_batch).option("checkpointLocation", f"{work}/checkpoint"))
-    written = _batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS).distinct()
+    run_available(payloads.writeStream.foreachBatch(archive_batch).option("checkpointLocation", f"{work}/checkpoint"))
+    written = stored_batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS).distinct()
     if not path_exists(spark, archive_root):
         return archive_scan_empty(spark)
     return archive_scan(spark, archive_root).join(written, on=PARTITION_KEYS, how="left_semi")
