@@ -337,11 +337,6 @@ def explorer_request_rows(spark, tables_dir):
     return explorer.explorer_request_rows(Inputs(spark, tables_dir).request_rows)
 
 
-def station_days_scan(spark, tables_dir):
-    i = Inputs(spark, tables_dir)
-    return archive.station_days_scan(i.readings, i.request_dates)
-
-
 def load_summary(spark, tables_dir):
     i = Inputs(spark, tables_dir)
     return explorer.load_summary(i.request_dates, i.readings)

@@ -27,7 +27,7 @@ from airvault.sinks.partitioned import write_partitions
 from airvault.sources import directory, history, listing, registry
 from airvault.sources.history import LABELLED_SAMPLES_SQL
 from airvault.sources.listing import INVENTORY_SQL
-from airvault.sources.archive import archive_scan
+from airvault.sources.archive import archive_scan, read_station_days
 from airvault.storage import path_exists
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,14 @@ PLAN_KEYS = ["station", "date", "sensor"]
 
 
 class IncompleteRun(RuntimeError):
-    """Some planned station-days had only failed responses; the rest were written."""
+    """Some planned station-days had only failed responses; the rest were written.
+
+    ``report`` is the folder of the run's report, if it keeps one.
+    """
+
+    def __init__(self, message: str, report: str | None = None):
+        super().__init__(message)
+        self.report = report
 
 
 @dataclass
@@ -49,9 +56,16 @@ class CatchUpResult:
     rejects: DataFrame
     unfinished: DataFrame
     manifest_path: str
+    prefix: str
+    layout: str
 
     def written_rows(self) -> DataFrame:
-        """Rows of the station-days this run wrote, read back from the archive."""
+        """Rows of the station-days this run wrote, read back from the archive.
+
+        With named files no others are opened.
+        """
+        if self.layout == "named":
+            return read_station_days(self.written_days, self.store_root, self.prefix)
         spark = self.written_days.sparkSession
         return archive_scan(spark, self.archive_root).join(self.written_days, on=PARTITION_KEYS, how="left_semi")
 
@@ -86,6 +100,7 @@ def run_catch_up(
     generated_at: str = DEFAULT_GENERATED_AT,
     bucket_base: str = DEFAULT_BUCKET_BASE,
     raise_on_failure: bool = False,
+    manifest_dir: str | None = None,
 ) -> CatchUpResult:
     """Plan, decode, write and publish one catch-up run.
 
@@ -96,7 +111,8 @@ def run_catch_up(
     archived go to a rejects report. ``layout`` is 'named' (one file per
     station-day at the key that the explorer computes, keys inside) or
     'partitioned' (Spark's partition overwrite). With ``raise_on_failure`` the run raises after writing, and before it
-    publishes, when a planned day had only failed responses.
+    publishes, when a planned day had only failed responses. The manifest goes to
+    ``manifest_dir``, by default ``<work_dir>/manifest``.
     """
     work = work_dir.rstrip("/")
     archive_root = f"{store_root.rstrip('/')}/{prefix}"
@@ -142,7 +158,7 @@ def run_catch_up(
     first_dep = stations.first_deployment(keys)
     meta = directory.latest_station_metadata(directory.station_metadata_source(station_directory))
     manifest = stations.station_manifest(first_dep, advanced, meta)
-    manifest_path = publish_manifest(manifest_document(manifest, generated_at, bucket_base), f"{work}/manifest")
+    manifest_path = publish_manifest(manifest_document(manifest, generated_at, bucket_base), manifest_dir or f"{work}/manifest")
 
     result = CatchUpResult(
         store_root=store_root,
@@ -153,6 +169,8 @@ def run_catch_up(
         rejects=spark.read.parquet(f"{work}/rejects"),
         unfinished=unfinished,
         manifest_path=manifest_path,
+        prefix=prefix,
+        layout=layout,
     )
     return result
 

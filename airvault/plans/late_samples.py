@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airvault.functions import epoch_seconds_to_utc
-from airvault.schema import MEASURES, PARTITION_KEYS, READING_COLUMNS
-from airvault.sinks.partitioned import write_partitions
+from airvault.schema import DEFAULT_ARCHIVE_PREFIX, MEASURES, PARTITION_KEYS, READING_COLUMNS
+from airvault.sinks.named_files import write_named_files
 from airvault.sources import history
+from airvault.sources.archive import read_station_days
 from airvault.sources.history import LABELLED_SAMPLES_SQL
-from airvault.storage import written
+from airvault.storage import shared_work_dir, written
 
 SAMPLE_KEYS = ["station", "date", "sensor", "time_stamp"]
 
@@ -31,17 +32,18 @@ def missed_samples(archive: DataFrame, payloads: DataFrame) -> DataFrame:
     return new.groupBy(*SAMPLE_KEYS).agg(last.alias("measures")).select(*SAMPLE_KEYS, "measures.*")
 
 
-def merge_late_samples(archive: DataFrame, payloads: DataFrame, archive_root: str) -> DataFrame:
-    """Add missed samples to the archive stored at ``archive_root``, which ``archive`` reads.
+def merge_late_samples(payloads: DataFrame, store_root: str, prefix: str = DEFAULT_ARCHIVE_PREFIX) -> DataFrame:
+    """Add missed samples to an archive with one named file for each station-day.
 
-    Station-days that gain samples are replaced whole, and others aren't
-    touched. Returns all rows of the replaced ones, with ``added`` true for new rows.
+    Only files of station-days that responses landed for are opened, and only
+    those that gain samples are replaced. Returns all rows of the replaced ones,
+    with ``added`` true for new rows.
     """
+    archive = written(read_station_days(payloads, store_root, prefix), "answered-days")
     new = written(missed_samples(archive, payloads), "missed-samples")
     stored = archive.join(new.select(*PARTITION_KEYS).distinct(), PARTITION_KEYS, "left_semi")
     merged = stored.select(*READING_COLUMNS, F.lit(False).alias("added")).unionByName(new.select(*READING_COLUMNS, F.lit(True).alias("added")))
-    merged = written(merged, "merged-days")  # the write below replaces the files that this reads
-    write_partitions(merged.drop("added"), archive_root)
+    write_named_files(merged.drop("added"), store_root, shared_work_dir(payloads.sparkSession, "receipts"), prefix)
     return merged
 
 

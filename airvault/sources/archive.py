@@ -31,17 +31,6 @@ def readings_table(readings: DataFrame) -> DataFrame:
     return canonical_readings(readings)
 
 
-def station_days_scan(archive: DataFrame, station_days: DataFrame) -> DataFrame:
-    """Rows of the chosen station-days only, each row once.
-
-    The chosen pairs are deduplicated and semi-joined on the partition keys.
-    Over a partitioned archive Spark turns the join into dynamic partition
-    pruning, so files of other station-days are not opened.
-    """
-    pairs = station_days.select(*PARTITION_KEYS).distinct()
-    return archive.join(pairs, on=PARTITION_KEYS, how="left_semi")
-
-
 def station_time_filter(readings: DataFrame, station: str, lo, hi, prune_dates: bool = False) -> DataFrame:
     """One station's samples with lo <= time_stamp < hi (half-open).
 

@@ -34,7 +34,8 @@ def deployments_source(pages: DataFrame) -> DataFrame:
 
     A page without a ``records`` array, or one that does not parse, gives no
     rows; a record without ``fields`` gives a row of nulls. Text is kept as
-    sent.
+    sent. Parsed fields pass through ``explode``, which filters don't cross, so
+    they are parsed once however often they are used.
     """
     records = pages.select(
         "page_no",
@@ -42,15 +43,16 @@ def deployments_source(pages: DataFrame) -> DataFrame:
     )
     fields = records.select(
         "page_no", "pos",
-        F.from_json(F.from_json("record", _RECORD_SCHEMA)["fields"], _FIELDS_SCHEMA).alias("f"),
+        F.explode(F.array(F.from_json(F.from_json("record", _RECORD_SCHEMA)["fields"], _FIELDS_SCHEMA))).alias("f"),
     )
     f = F.col("f")
-    return fields.select(
+    ids = F.from_json(f[FIELD_STATION_ID], T.ArrayType(T.StringType()))
+    return fields.withColumn("ids", F.explode(F.array(ids))).select(
         F.col("page_no").cast("long").alias("page_no"),
         F.col("pos").cast("int").alias("pos"),
         f[FIELD_DEPLOYMENT_ID].alias("deployment_id"),
         f[FIELD_REGISTRATION_ID].try_cast("long").alias("registration_id"),
-        F.from_json(f[FIELD_STATION_ID], T.ArrayType(T.StringType())).alias("station_ids"),
+        F.col("ids").alias("station_ids"),
         f[FIELD_DEPLOYMENT_DATE].alias("deployment_date_text"),
     )
 

@@ -18,7 +18,7 @@ from airvault.schema import DEFAULT_ARCHIVE_PREFIX, DEFAULT_TODAY, PARTITION_KEY
 from airvault.sinks.manifest import DEFAULT_BUCKET_BASE, DEFAULT_GENERATED_AT, manifest_document, publish_manifest
 from airvault.sinks.named_files import write_named_files
 from airvault.sources import directory, history, listing, registry
-from airvault.sources.archive import archive_scan
+from airvault.sources.archive import read_station_days
 from airvault.sources.tables import TABLE_SCHEMAS
 from airvault.storage import checkpoint_base, path_exists
 
@@ -137,7 +137,6 @@ def stream_archive(
     manifest is republished.
     """
     work = work_dir.rstrip("/")
-    archive_root = f"{store_root.rstrip('/')}/{prefix}"
     keys = registry.deployment_keys(registry.deployments_source(registry_pages))
     plan_dir = f"{work}/plan"
     checkpoint_base(spark)
@@ -192,12 +191,4 @@ def stream_archive(
     )
     run_available(payloads.writeStream.foreachBatch(archive_batch).option("checkpointLocation", f"{work}/checkpoint"))
     written = stored_batches(spark, written_dir, "station string, date date").select(*PARTITION_KEYS).distinct()
-    if not path_exists(spark, archive_root):
-        return archive_scan_empty(spark)
-    return archive_scan(spark, archive_root).join(written, on=PARTITION_KEYS, how="left_semi")
-
-
-def archive_scan_empty(spark: SparkSession) -> DataFrame:
-    from airvault.schema import READINGS_SCHEMA
-
-    return spark.createDataFrame([], READINGS_SCHEMA)
+    return read_station_days(written, store_root, prefix)

@@ -31,7 +31,6 @@ CASES = [
     ("registry_rejects", registry.REGISTRY_REJECTS_SQL),
     ("day_request_bounds", planning.DAY_REQUEST_BOUNDS_SQL),
     ("date_range_filter", explorer.DATE_RANGE_FILTER_SQL),
-    ("station_days_scan", explorer.STATION_DAYS_SCAN_SQL),
     ("explorer_request_rows", explorer.EXPLORER_REQUEST_ROWS_SQL),
     ("load_summary", explorer.LOAD_SUMMARY_SQL),
     ("page_rows", explorer.PAGE_ROWS_SQL),

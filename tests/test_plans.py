@@ -7,7 +7,7 @@ from airvault import jobs
 from airvault.schema import READINGS_SCHEMA
 from airvault.sinks.named_files import write_named_files
 from airvault.sinks.partitioned import write_partitions
-from airvault.sources.archive import archive_scan, read_station_days, station_days_scan, station_time_filter
+from airvault.sources.archive import archive_scan, read_station_days, station_time_filter
 
 
 def plan_text(df):
@@ -34,10 +34,9 @@ def test_partitioned_archive_prunes(spark, scratch):
     write_partitions(spark.createDataFrame(rows, READINGS_SCHEMA), root)
     archive = archive_scan(spark, root)
     picked = station_time_filter(archive, "s1", "2024-01-02 00:00:00", "2024-01-02 12:00:00", prune_dates=True)
-    assert "PartitionFilters: [isnotnull(station" in plan_text(picked).replace("\n", " ") or "PartitionFilters" in plan_text(picked)
+    filters = next(line for line in plan_text(picked).splitlines() if line.startswith("PartitionFilters"))
+    assert "(station#" in filters and "(date#" in filters and "2024-01-01" in filters and "2024-01-03" in filters
     assert picked.count() == 1
-    wanted = spark.createDataFrame([("s2", dt.date(2024, 1, 2)), ("s9", dt.date(2024, 1, 2))], "station string, date date")
-    assert station_days_scan(archive, wanted).count() == 1
 
 
 def test_only_chosen_files_are_opened(spark, scratch):
@@ -52,6 +51,11 @@ def test_only_chosen_files_are_opened(spark, scratch):
     assert sorted((r.station, r.date) for r in found.collect()) == [("s'1", days[0]), ("s2", days[1])]
 
 
+def test_registry_is_parsed_once(spark, sf0001):
+    assert plan_text(jobs.valid_deployments(spark, sf0001)).count("from_json") == 4
+    assert plan_text(jobs.fetch_plan(spark, sf0001)).count("from_json") == 4
+
+
 def test_responses_are_parsed_once(spark, sf0001):
     assert plan_text(jobs.decode_history(spark, sf0001)).count("from_json") == 1
 

@@ -1,6 +1,7 @@
 """Streaming runs over small landed listings: results, and restarts that repeat nothing."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,9 @@ def test_archive_stream_takes_up_later_nights(spark, sf0001, scratch):
     night = lambda today: runs.stream_archive(spark, f"{scratch}/landing", f"{scratch}/run", f"{scratch}/store", today=today, **tables)
     payloads.where(early).coalesce(1).write.parquet(f"{scratch}/landing")
     first = night("2024-03-28").select("station", "date").distinct().count()
+    half_saved = Path(f"{scratch}/run/plan/start=1")  # as a start leaves it that was stopped while saving its plan
+    half_saved.mkdir()
+    (half_saved / "part-0.parquet").write_text("")
     payloads.where(~early).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
     both = night("2024-04-01")
     ordered = payloads.withColumn("fetched_at", F.when(early, F.lit(dt.datetime(2024, 1, 1))).otherwise(F.lit(dt.datetime(2024, 1, 2))))
