@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airvault.schema import MEASURES, READING_COLUMNS, READINGS_SCHEMA
-from airvault.session import conf_scope, ship_library
-from airvault.storage import listing_conf, local_path
+from airvault.session import ship_library
+from airvault.sources.files import list_files, opened
 
 FOOTER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -32,15 +32,6 @@ _UNIT_MICROS = {"s": 1_000_000, "ms": 1_000, "us": 1, "ns": None}
 CANONICAL_TYPES = {f.name: f.dataType for f in READINGS_SCHEMA.fields}
 
 
-def _opened(path: str):
-    """The file system of a path or URI, and the path inside it."""
-    import pyarrow.fs as pafs
-
-    if "://" in path and not path.startswith("file:"):
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), "/" + local_path(path).lstrip("/")
-
-
 def _footer_reader(batches):
     import pyarrow as pa
     import pyarrow.parquet as pq
@@ -48,7 +39,7 @@ def _footer_reader(batches):
     for batch in batches:
         out = {"path": [], "position": [], "column": [], "type": [], "min_us": [], "max_us": [], "rows": []}
         for path in batch.column("path").to_pylist():
-            fs, inner = _opened(path)
+            fs, inner = opened(path)
             with fs.open_input_file(inner) as f:
                 meta = pq.read_metadata(f)
             schema = meta.schema.to_arrow_schema()
@@ -92,24 +83,12 @@ def _time_range(meta, column_index, arrow_type):
     return lo, hi
 
 
-def data_files(spark: SparkSession, root: str) -> DataFrame:
-    """Paths of the data files, dealt to tasks by size; their content isn't loaded."""
-    with conf_scope(spark, listing_conf(root)):
-        return (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
-            .load(root)
-            .select("path")
-        )
-
-
 def file_footers(spark: SparkSession, root: str) -> DataFrame:
     """One row per data file and stored column: its position and Arrow type name.
 
     Only footers are read, by the executors.
     """
-    return footers_of(data_files(spark, root))
+    return footers_of(list_files(spark, root))
 
 
 def footers_of(paths: DataFrame) -> DataFrame:
@@ -197,7 +176,7 @@ def _canonical_file_reader(batches):
     )
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            fs, inner = _opened(path)
+            fs, inner = opened(path)
             if fs.get_file_info(inner).type == FileType.NotFound:
                 continue
             with fs.open_input_file(inner) as f:
@@ -246,7 +225,7 @@ def read_drifted(spark: SparkSession, root: str, footers: DataFrame | None = Non
     schema, so a station such as '007' stays text. ``footers`` limits the read
     to the files that it holds.
     """
-    return read_files(data_files(spark, root) if footers is None else footers.select("path").distinct())
+    return read_files(list_files(spark, root) if footers is None else footers.select("path").distinct())
 
 
 def read_silent_as_text(spark: SparkSession, root: str, footers: DataFrame) -> DataFrame:

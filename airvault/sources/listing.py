@@ -2,7 +2,7 @@
 
 Only object keys and sizes are used; file contents are never read. The
 listing can be a table of keys, or a live listing of an archive folder
-through Spark's ``binaryFile`` source without its ``content`` column.
+by the executors.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from airvault.functions import parse_partition_path as _parse
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX
-from airvault.session import conf_scope
-from airvault.storage import listing_conf
+from airvault.sources.files import list_files
 
 
 def parse_partition_path(listing: DataFrame, prefix: str = DEFAULT_ARCHIVE_PREFIX) -> DataFrame:
@@ -47,14 +46,7 @@ def list_archive_objects(spark: SparkSession, store_root: str, unescape: bool =
     """
     root = store_root.rstrip("/")
     root_path = urlparse(root).path or root
-    with conf_scope(spark, listing_conf(root)):
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
-            .load(root)
-            .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("last_modified"))
-        )
+    files = list_files(spark, root)
     rel = F.regexp_replace(F.col("path"), r"^.*?\Q" + root_path + r"\E/", "")
     if unescape:
         rel = F.url_decode(F.regexp_replace(rel, r"\+", "%2B"))
