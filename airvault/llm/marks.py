@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airvault.llm.words import mix
+from airvault.storage import written
 
 #: Groups of documents, and buckets of hashes, for each partition of the input.
 GROUPS_PER_PARTITION = 4
@@ -113,14 +114,26 @@ def checksum() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def grouped(documents: DataFrame, names: list[str]) -> tuple[DataFrame, int]:
-    """The named columns with _row, a checksum of the text, and _group, by both id and checksum; and the number of groups.
+def grouped(documents: DataFrame, names: list[str], row: Column | None = None) -> tuple[DataFrame, int]:
+    """The named columns with _row and _group; and the number of groups.
 
-    Rows that share an id, or have none, spread over the groups by their texts. Groups stay small at any size of the input, as their number follows its partitions.
+    ``row``, by default a checksum of the text, becomes _row, and _group follows from id
+    and _row: rows that share an id, or have none, spread over the groups by their texts.
+    Groups stay small at any size of the input, as their number follows its partitions.
     """
     groups = max(LEAST_GROUPS, GROUPS_PER_PARTITION * documents.rdd.getNumPartitions()) | 1
-    group = F.pmod(F.coalesce("doc_id", F.lit(NO_ID)).bitwiseXOR(checksum()), F.lit(groups)).cast("int")
-    return documents.select(*names, checksum().alias("_row"), group.alias("_group")), groups
+    keyed = documents.select(*names, (checksum() if row is None else row).alias("_row"))
+    group = F.pmod(F.coalesce("doc_id", F.lit(NO_ID)).bitwiseXOR(F.col("_row")), F.lit(groups)).cast("int")
+    return keyed.withColumn("_group", group), groups
+
+
+def with_repeated_ids(documents: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents with a column _again, and a ``row`` for ``grouped``: a checksum where the id is null or repeats, else 0.
+
+    Marks of many buckets carry it, and a column of zeros takes no room. Ids alone are shuffled to find repeated ones.
+    """
+    again = written(documents.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id", F.lit(True).alias("_again")), "repeated-ids")
+    return documents.join(again, "doc_id", "left"), F.when(F.col("_again") | F.col("doc_id").isNull(), checksum()).otherwise(F.lit(0))
 
 
 def by_hash(marks: Marks) -> tuple[Marks, np.ndarray]:

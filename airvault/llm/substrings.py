@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airvault.llm import tables
-from airvault.llm.marks import FIELDS, NO_ID, Marks, by_hash, grouped, identity, packed_schema, table_of
+from airvault.llm.marks import FIELDS, NO_ID, Marks, by_hash, grouped, identity, packed_schema, table_of, with_repeated_ids
 from airvault.llm.words import Words, mix, split_words, text_slices
 
 #: Words of the shortest passage that is removed.
@@ -104,10 +104,12 @@ def remove_repeats(documents: DataFrame, digests: bool = False) -> DataFrame:
     joined by single spaces). Null texts have no words and stay null. Rows with one
     id never remove each other's words, and a null id counts as the largest.
     """
-    names = ["doc_id", "text"] if digests else documents.columns
+    # Columns besides these two are carried under names that can't clash with this module's own.
+    names = ["doc_id", "text"] if digests else [name if name in ("doc_id", "text") else f"given{k}" for k, name in enumerate(documents.columns)]
     schema = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string" if digests else documents.schema
     arrow = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]) if digests else to_arrow_schema(documents.schema)
-    keyed, buckets = grouped(documents, names)
+    marked, row = with_repeated_ids(documents.select("doc_id", "text") if digests else documents.toDF(*names))
+    keyed, buckets = grouped(marked, names, row)
 
     def cut(rows: pa.Table, table: pa.Table) -> pa.Table:
         marks, results = Marks.unpacked(table, np.uint8), []
@@ -129,7 +131,7 @@ def remove_repeats(documents: DataFrame, digests: bool = False) -> DataFrame:
                     results.append(pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(words.counts), pa.array(removed), pa.array(sums, pa.string())], schema=arrow))
                 else:
                     new = pc.if_else(pc.is_valid(part.column("text")), pa.array(texts, pa.binary()).cast(pa.string()), None)
-                    results.append(pa.RecordBatch.from_arrays([(new if name == "text" else part.column(name)).cast(arrow.field(name).type) for name in names], schema=arrow))
+                    results.append(pa.RecordBatch.from_arrays([(new if name == "text" else part.column(name)).cast(field.type) for name, field in zip(names, arrow)], schema=arrow))
         return table_of(results, arrow)
 
     covered = _covered(keyed, buckets)
