@@ -10,6 +10,7 @@ its document's probabilities and the steps so far.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,9 +27,10 @@ from airvault.llm.words import split_words, text_slices
 #: Labelled texts of each domain to fit the classifier on.
 SAMPLE_ROWS = 3000
 CELLS = 2**18
-MOST_STEPS = 15
-#: Relative error of the domains' tokens at which the steps end.
-TOLERANCE = 1e-3
+MOST_STEPS = 150
+STEP_LENGTH = 1.8
+#: Error of a domain's tokens, as a share of all, at which the steps end.
+TOLERANCE = 5e-3
 
 DOMAINS = ("clean", "poor", "toxic")
 #: Shares of tokens that training is to see.
@@ -131,43 +133,71 @@ def _memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
     return tables.map_batches(documents.select("doc_id", "text"), run, "doc_id bigint, tokens bigint, domains array<double>")
 
 
-def _rate(steps: list[np.ndarray], most: float) -> Column:
-    """A document's rate after the steps: from 1, less its part of each step, never outside 0 to ``most``."""
-    rate = F.lit(1.0)
+def _rates(domains: np.ndarray, steps: list[np.ndarray], most: float) -> np.ndarray:
+    """Documents' rates after the steps: from 1, less their part of each step, never outside 0 to ``most``."""
+    rate = np.ones(len(domains))
     for step in steps:
-        change = sum((F.col("domains")[k] * float(value) for k, value in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rate - change))
+        rate = np.clip(rate - domains @ step, 0, most)
     return rate
 
 
+def _members(batch: pa.RecordBatch, n: int) -> np.ndarray:
+    return batch.column("domains").flatten().to_numpy().reshape(-1, n)
+
+
+def _expected(known: DataFrame, steps: list[np.ndarray], most: float, n: int) -> np.ndarray:
+    """Each domain's expected tokens after the steps."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n)
+        for batch in batches:
+            domains = _members(batch, n)
+            total += (batch.column("tokens").to_numpy() * _rates(domains, steps, most)) @ domains
+        yield pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(total)], ["domain", "tokens"])
+
+    rows = tables.map_batches(known, run, "domain bigint, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()
+    return np.array([row.tokens for row in sorted(rows)])
+
+
 def document_rates(documents: DataFrame, model: DomainModel, targets: list[float], most: float = 1.0) -> DataFrame:
     """How often each document is to be seen: doc_id, tokens (words), domains (probabilities), rate (0 to ``most``).
 
-    Expected tokens of each domain are to have the shares ``targets``. The total is
-    set so that the domain in the shortest supply is used up at rate ``most``. Texts
-    without words change nothing and keep the rate that their probabilities give.
-    Repeated rows and ids count each; columns besides doc_id and text are ignored.
+    Expected tokens of each domain are to have the shares ``targets``. The total
+    begins where the domain in the shortest supply would be used up at rate
+    ``most``, and is lowered for as long as rates can't reach the shares. If none
+    can, as when all documents are alike, a warning tells how near the rates come.
+    Texts without words change nothing and keep the rate that their probabilities
+    give. Repeated rows and ids count each; columns besides doc_id and text are ignored.
     """
     storage.checkpoint_base(documents.sparkSession)
     known = _memberships(documents, model).checkpoint()
     wanted = np.array(targets) / sum(targets)
     n = len(wanted)
-    steps: list[np.ndarray] = []
-    goal = None
     part = lambda k: F.col("tokens") * F.col("domains")[k]
-    # Scaled by this matrix, a gradient step of length 1 never increases the squared error.
     curvature = known.agg(*(F.sum(part(j) * F.col("domains")[k]) for j in range(n) for k in range(n))).first()
     if not curvature[0]:
         return known.withColumn("rate", F.lit(1.0))
-    scale = np.linalg.pinv(np.array(curvature, float).reshape(n, n), rcond=1e-9, hermitian=True)
-    for _ in range(MOST_STEPS):
-        have = np.array(known.agg(*(F.sum(part(k) * _rate(steps, most)) for k in range(n))).first(), float)
-        if goal is None:
-            goal = (most * have[wanted > 0] / wanted[wanted > 0]).min() * wanted
-        if np.abs(have - goal).max() <= TOLERANCE * goal.sum():
+    # Scaled by this matrix, a gradient step of a length below 2 never increases the squared error.
+    scale = STEP_LENGTH * np.linalg.pinv(np.array(curvature, float).reshape(n, n), rcond=1e-9, hermitian=True)
+    steps: list[np.ndarray] = []
+    have = _expected(known, steps, most, n)
+    total = (most * have[wanted > 0] / wanted[wanted > 0]).min()
+    errors: list[float] = []
+    while (error := np.abs(have - total * wanted).max() / total) > TOLERANCE:
+        if len(steps) == MOST_STEPS:
+            warnings.warn(f"domains get shares of {np.round(have / max(1, have.sum()), 4).tolist()} in place of {wanted.tolist()}")
             break
-        steps.append(scale @ (have - goal))
-    return known.withColumn("rate", _rate(steps, most))
+        errors.append(error)
+        if len(errors) > 5 and error > 0.8 * errors[-6]:
+            total, errors = 0.97 * total, []
+        steps.append(scale @ (have - total * wanted))
+        have = _expected(known, steps, most, n)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_members(batch, n), steps, most))], [*batch.schema.names, "rate"])
+
+    return tables.map_batches(known, run, "doc_id bigint, tokens bigint, domains array<double>, rate double")
 
 
 def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,11 +206,11 @@ def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_documents(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """The documents, with all their columns, drawn by their rates; the draw depends on a row's id and text alone."""
-    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    rates = document_rates(rows.select(F.col("_row").alias("doc_id"), "text"), fit_domains(documents, labels), [targets[x] for x in DOMAINS])
+    rows = documents.select(F.struct("*").alias("given"), F.xxhash64("doc_id", "text").alias("key"))
+    rates = document_rates(rows.select(F.col("key").alias("doc_id"), "given.text"), fit_domains(documents, labels), [targets[x] for x in DOMAINS])
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(10**6)) / 10**6
-    dropped = rates.where(F.col("rate") <= draw).select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(dropped, "_row", "left_anti").select(*documents.columns)
+    dropped = rates.where(F.col("rate") <= draw).select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(dropped, "key", "left_anti").select("given.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
