@@ -234,8 +234,8 @@ def keep_one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY, w
     """
     others = _with_first(documents, similarity, width).where("id <> first.id or row <> first.row")
     others = others.select(F.col("id").alias("_id"), F.col("row").alias("_row")).distinct()
-    rows = documents.select("*", F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), checksum().alias("_row"))
-    return rows.dropDuplicates(["_id", "_row"]).join(others, ["_id", "_row"], "left_anti").select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("given"), F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), checksum().alias("_row"))
+    return rows.dropDuplicates(["_id", "_row"]).join(others, ["_id", "_row"], "left_anti").select("given.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

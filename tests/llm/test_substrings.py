@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from airvault.llm.shingle_join import keep_one_of_each_group
 from airvault.llm.substrings import remove_repeats
 
 
@@ -44,6 +45,12 @@ def test_rest_keeps_white_space_and_columns(spark):
     assert sorted(map(tuple, left.collect())) == [(1, f"before {passage}", "y", None), (2, "one\n\ntwo\tthree\n", "x", 1), (3, None, None, 2)]
 
 
+def test_columns_may_have_any_name(spark):
+    documents = spark.createDataFrame([(1, "a b", 1, 2, 3, 4), (1, "c d", 5, 6, 7, 8)], "doc_id bigint, text string, _row int, _id int, _group int, _again int")
+    for kept in (remove_repeats(documents), keep_one_of_each_group(documents)):
+        assert kept.columns == documents.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, documents.collect()))
+
+
 @pytest.mark.parametrize("digests", [True, False])
 def test_no_documents(spark, digests):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string"), digests).count() == 0
