@@ -1,8 +1,9 @@
 """Chat conversations from messages that quote what they answer.
 
-Each quoted line begins with a ``>`` for each level of nesting. Quoted lines are
-normalised and looked up among the lines their authors first wrote: the message
-whose lines are quoted at the outermost level is the one answered. Answers
+Each quoted line begins with a ``>`` for each level of nesting. A quoted passage, all
+its lines together, is normalised and looked up by hash among what authors first
+wrote; single lines count where no passage is found whole. The message that is
+quoted at the outermost level is the one answered. Answers
 connect messages to threads, and a thread without its quotes, in order, is a
 conversation to train on.
 """
@@ -42,19 +43,42 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
             .withColumn("lines", F.transform(F.filter("_lines", lambda line: line["says"]), lambda line: F.struct(line["level"].alias("level"), line["hash"].alias("hash")))).drop("_lines"))
 
 
+def _passages(messages: DataFrame) -> DataFrame:
+    """Each run of lines of one level: conv_id, turn, level and the lines' hashes in order."""
+    text = F.xxhash64("text").alias("text")  # tells apart messages that share a turn
+    lines = parse_quotes(messages.distinct()).select("conv_id", "turn", text, F.posexplode("lines").alias("at", "line")).select("conv_id", "turn", "text", "at", "line.*")
+    same = Window.partitionBy("conv_id", "turn", "text", "level").orderBy("at")
+    runs = lines.withColumn("run", F.col("at") - F.row_number().over(same)).groupBy("conv_id", "turn", "text", "level", "run")
+    return runs.agg(F.array_sort(F.collect_list(F.struct("at", "hash")))["hash"].alias("hashes")).select("conv_id", "turn", "level", "hashes")
+
+
+def _originals(quoted: DataFrame, own: DataFrame) -> DataFrame:
+    """For each quoted hash, the last earlier message of the conversation that has it as its own."""
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    both = quoted.select("conv_id", "turn", "hash", "level", "size").unionByName(own.select("conv_id", "turn", "hash", F.lit(0).alias("level"), F.lit(0).alias("size")))
+    return both.withColumn("original", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)).where("level > 0 and original is not null")
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Which earlier message each message answers: conv_id, turn, reply_to.
 
-    For each quoted line, the original is the last earlier message of the same
-    conv_id that has the line as its own. The least nested lines decide, then the
-    number of lines, then the later message. Messages that quote nothing known
-    have no row.
+    The original of a quoted passage is the last earlier message of the same
+    conv_id that has all its lines, one after the other, as its own. The same
+    goes for each line alone. The least nested quotes decide; among these whole
+    passages come before lines, then the number of lines counts, then the later
+    message. Messages that quote nothing known have no row.
     """
-    lines = parse_quotes(messages.select("conv_id", "turn", "text").where("conv_id is not null and turn is not null")).select("conv_id", "turn", F.explode("lines").alias("line")).select("conv_id", "turn", "line.*")
-    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    found = lines.withColumn("original", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)).where("level > 0 and original is not null")
-    votes = found.groupBy("conv_id", "turn", "original").agg(F.min("level").alias("level"), F.count("*").alias("lines"))
-    return votes.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "lines", "original"))["original"].alias("reply_to"))
+    storage.checkpoint_base(messages.sparkSession)
+    passages = _passages(messages.select("conv_id", "turn", "text").where("conv_id is not null and turn is not null")).checkpoint()
+    quoted, own = (passages.where(rule).withColumn("size", F.size("hashes")) for rule in ("level > 0", "level = 0"))
+    # Own lines are hashed in runs only as long as passages quoted in the same conversation.
+    sizes = quoted.where("size > 1").select("conv_id", F.col("size").alias("quoted")).distinct()
+    windows = own.join(sizes, "conv_id").where("quoted <= size").withColumn("from", F.explode(F.expr("sequence(1, size - quoted + 1)")))
+    whole = _originals(quoted.where("size > 1").withColumn("hash", F.xxhash64("hashes")), windows.withColumn("hash", F.xxhash64(F.slice("hashes", F.col("from"), F.col("quoted")))))
+    single = lambda rows: rows.withColumn("hash", F.explode("hashes")).withColumn("size", F.lit(1))
+    found = whole.withColumn("whole", F.lit(1)).unionByName(_originals(single(quoted), single(own)).withColumn("whole", F.lit(0)))
+    votes = found.groupBy("conv_id", "turn", "original", "level", "whole").agg(F.sum("size").alias("lines"))
+    return votes.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "whole", "lines", "original"))["original"].alias("reply_to"))
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
@@ -68,7 +92,6 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     side by side; null texts count as empty, null roles as "user".
     """
     own = parse_quotes(messages.select("conv_id", "turn", "role", "text")).select("conv_id", "turn", "role", F.col("own").alias("text"))
-    storage.checkpoint_base(messages.sparkSession)
     replies = link_replies(messages).checkpoint()
     node = lambda turn: F.xxhash64(F.isnull("conv_id"), "conv_id", F.isnull(turn), turn)  # the hash passes over nulls
     threads = components(replies.select(node("turn").alias("a"), node("reply_to").alias("b")))
