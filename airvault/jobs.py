@@ -138,6 +138,12 @@ def shadowed_deployments(spark, tables_dir, today=DEFAULT_TODAY):
     return planning.shadowed_deployments(Inputs(spark, tables_dir).valid, today)
 
 
+def replacement_refetch(spark, tables_dir, today=DEFAULT_TODAY):
+    """Station-days to fetch again because their sensor had been replaced."""
+    i = Inputs(spark, tables_dir)
+    return planning.replacement_refetch(i.readings, i.plan(today), i.valid)
+
+
 def chosen_landings(spark, tables_dir, today=DEFAULT_TODAY):
     i = Inputs(spark, tables_dir)
     plan = i.plan(today)

@@ -13,7 +13,7 @@ from airvault.functions import date_literal, day_start_epoch
 from airvault.schema import API_MEASURE_FIELDS, PARTITION_KEYS
 from airvault.sources.history import PARSED_PAYLOADS_SQL
 from airvault.sources.listing import INVENTORY_SQL
-from airvault.sources.registry import DEPLOYMENT_KEYS_SQL
+from airvault.sources.registry import DEPLOYMENT_KEYS_SQL, VALID_DEPLOYMENTS_SQL
 
 SPINE_COLUMNS = ["page_no", "pos", "station", "sensor", "date"]
 
@@ -72,6 +72,24 @@ def day_request_bounds(plan: DataFrame) -> DataFrame:
     )
 
 
+def replacement_refetch(readings: DataFrame, plan: DataFrame, valid: DataFrame) -> DataFrame:
+    """Station-days held or planned for another sensor than the one deployed there by then.
+
+    The current sensor is that of the station's latest deployment on or before the
+    date, of several on one date the last listed. ``rows`` counts the stored samples
+    of ``held_sensor``, 0 for planned days; ``sensor`` is the one to ask instead. Days
+    before a station's first deployment have no current sensor and no row.
+    """
+    stored = readings.groupBy(*PARTITION_KEYS, "sensor").agg(F.count(F.lit(1)).alias("rows"))
+    planned = plan.join(stored, PARTITION_KEYS, "left_anti").select(*PARTITION_KEYS, "sensor", F.lit(0).cast("long").alias("rows"))
+    held = stored.unionByName(planned).withColumnRenamed("sensor", "held_sensor")
+    changes = valid.groupBy("station", "deployment_date").agg(F.max_by("sensor", F.struct("page_no", "pos")).alias("sensor"))
+    until = F.lead("deployment_date").over(Window.partitionBy("station").orderBy("deployment_date"))
+    spans = changes.withColumn("until", until)
+    current = (F.col("date") >= F.col("deployment_date")) & (F.col("until").isNull() | (F.col("date") < F.col("until")))
+    return held.join(spans, "station").filter(current & (F.col("held_sensor") != F.col("sensor"))).select(*PARTITION_KEYS, "held_sensor", "sensor", "rows")
+
+
 def shadowed_deployments(valid: DataFrame, today) -> DataFrame:
     """Valid deployments whose every spine day an earlier listed one already covers.
 
@@ -191,3 +209,17 @@ FROM plan p
 LEFT JOIN counts c ON p.station = c.station AND p.date = c.date AND p.sensor = c.sensor
 LEFT JOIN eligible e ON p.station = e.station AND p.date = e.date AND p.sensor = e.sensor AND e.rn = 1
 """
+
+# Station-days held or planned for a sensor that was replaced by then, in SQL over the page, listing and readings tables.
+REPLACEMENT_REFETCH_SQL = f"""
+WITH valid AS ({VALID_DEPLOYMENTS_SQL}),
+stored AS (SELECT station, date, sensor AS held_sensor, count(*) AS rows FROM air_readings GROUP BY ALL),
+held AS (
+  SELECT * FROM stored
+  UNION ALL SELECT station, date, sensor, 0 FROM ({FETCH_PLAN_SQL}) ANTI JOIN stored USING (station, date)
+), latest AS (
+  SELECT h.*, v.sensor FROM held h JOIN valid v ON v.station = h.station AND v.deployment_date <= h.date
+  QUALIFY row_number() OVER (PARTITION BY h.station, h.date, held_sensor ORDER BY v.deployment_date DESC, page_no DESC, pos DESC) = 1
+)
+SELECT station, date, held_sensor, sensor, rows FROM latest WHERE held_sensor <> sensor
+"""

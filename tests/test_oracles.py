@@ -13,6 +13,7 @@ TABLES = ["registry_pages", "station_directory", "history_payloads", "air_readin
 
 CASES = [
     ("fetch_plan", planning.FETCH_PLAN_SQL),
+    ("replacement_refetch", planning.REPLACEMENT_REFETCH_SQL),
     ("deployment_day_spine", planning.DEPLOYMENT_DAY_SPINE_SQL),
     ("missing_partitions", planning.MISSING_PARTITIONS_SQL),
     ("partition_inventory", listing.PARTITION_INVENTORY_SQL),
