@@ -11,8 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airvault.operators import audits, charts, explorer, levels, neighbours, planning, stations, summaries
+from airvault.operators import audits, charts, explorer, fronts, levels, neighbours, planning, stations, summaries
 from airvault.schema import DEFAULT_ARCHIVE_PREFIX, DEFAULT_TODAY
 from airvault.sources import archive, directory, history, listing, registry
 from airvault.sources.tables import read_table
@@ -450,6 +451,12 @@ def smoke_episodes(spark, tables_dir, limit=15.0):
     return audits.smoke_episodes(Inputs(spark, tables_dir).readings, limit)
 
 
+def smoke_fronts(spark, tables_dir, limit=15.0, km=250.0, least=2):
+    """Regional smoke events: smoky days of stations close in space and time."""
+    i = Inputs(spark, tables_dir)
+    return fronts.smoke_fronts(i.readings, i.latest_meta, limit, km, least)
+
+
 def neighbour_check(spark, tables_dir, k=5):
     """Each station-day's fine-dust level beside that of the k nearest reporting stations."""
     i = Inputs(spark, tables_dir)
@@ -497,6 +504,18 @@ def cleaned_archive(spark, tables_dir):
     return archive.archive_scan(spark, root)
 
 
+def monthly_archive(spark, tables_dir, today=DEFAULT_TODAY):
+    """Copy the archive into one file per station and month, fold the nightly catch-up in, and list the files."""
+    from airvault.sinks.monthly import write_months
+    from airvault.storage import shared_work_dir
+
+    work = shared_work_dir(spark, "monthly")
+    copied = write_months(Inputs(spark, tables_dir).readings, f"{work}/copy", f"{work}/copied")
+    folded = write_months(incremental_archive(spark, tables_dir, today), f"{work}/copy", f"{work}/folded", fold=True)
+    untouched = copied.join(folded, ["station", "month"], "left_anti").withColumn("rewritten", F.lit(False))
+    return untouched.unionByName(folded.withColumn("rewritten", F.lit(True)))
+
+
 def attempted_inventory(spark, tables_dir, today=DEFAULT_TODAY):
     """Station-days that need no further request, those that came back empty included."""
     i = Inputs(spark, tables_dir)
