@@ -24,15 +24,15 @@ from airvault.llm.words import Words, span_hashes, split_words, text_slices
 #: The shortest repeat that counts, in words.
 LEAST_REPEAT = 5
 LEAST_WORDS = 10
-#: Percentage of the words that repeats may cover.
-MOST_COVERED = 20
+#: Percentage of the words' characters that repeats may cover: few words can be much of a text when they are long.
+MOST_COVERED = 25
 #: Words that the longest repeat may have.
 LONGEST_REPEAT = 60
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(x) for x in "#*$%&|<>"]] = True
 _SCHEMA = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-           "longest_repeat bigint, base_failed boolean, kept boolean")
+           "n_repeat_chars bigint, longest_repeat bigint, base_failed boolean, kept boolean")
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,19 +110,24 @@ def assess(texts: pa.Array) -> dict[str, np.ndarray]:
     inside[words.start] += 1
     inside[words.end] -= 1
     letters = (np.cumsum(inside)[:-1] > 0) & ((words.data & 0xC0) != 0x80)
-    repeated = _per_text(np.cumsum(steps)[:-1] > 0, words.first)
+    letters_before = np.concatenate(([0], np.cumsum(letters)))
+    word_chars = np.diff(letters_before[words.offsets])
+    covered = np.cumsum(steps)[:-1] > 0
+    repeated = _per_text(covered, words.first)
+    repeated_chars = _per_text(np.where(covered, letters_before[words.end] - letters_before[words.start], 0), words.first)
     longest_repeat = np.zeros(len(n_words), np.int64)
     np.maximum.at(longest_repeat, words.text, longest)
     base_failed = (n_words < LEAST_WORDS) | (100 * repeated > 20 * n_words)
     return {
         "n_words": n_words,
-        "word_chars": _per_text(letters, words.offsets),
+        "word_chars": word_chars,
         "n_symbols": _per_text(_SYMBOL[words.data], words.offsets),
         "n_dup_lines": _repeated_lines(words),
         "n_repeat_words": repeated,
+        "n_repeat_chars": repeated_chars,
         "longest_repeat": longest_repeat,
         "base_failed": base_failed,
-        "kept": ~base_failed & (100 * repeated <= MOST_COVERED * n_words) & (longest_repeat <= LONGEST_REPEAT),
+        "kept": ~base_failed & (100 * repeated_chars <= MOST_COVERED * word_chars) & (longest_repeat <= LONGEST_REPEAT),
     }
 
 
@@ -132,8 +137,9 @@ def assess_documents(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_words, word_chars (code points in words), n_symbols,
     n_dup_lines (lines with a word that equal an earlier one), n_repeat_words
     (words inside repeats of five words or more, first occurrences too),
-    longest_repeat (words), base_failed (fewer than ten words, or over a fifth
-    of them repeated) and kept. Null and empty texts have no words and fail.
+    n_repeat_chars (their code points), longest_repeat (words), base_failed (fewer
+    than ten words, or over a fifth of them repeated) and kept: neither that, nor
+    over a quarter of the characters repeated, nor a repeat of over 60 words. Null and empty texts have no words and fail.
     Rows are judged one by one; columns besides doc_id and text are ignored.
     """
 

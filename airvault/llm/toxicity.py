@@ -1,10 +1,12 @@
 """Toxicity by a weighted lexicon, matched with an Aho-Corasick automaton.
 
-Texts are folded first: lower case, letters of other scripts that look Latin,
-and digits or signs written for letters. The lexicon holds beginnings of words,
+Texts are folded first: lower case, plain forms of styled letters, letters of
+other scripts that look Latin, and digits or signs written for letters. They are
+also read without accents, since these tell words apart in some languages but
+hide them in others; the reading with more weight counts. The lexicon holds beginnings of words,
 so that inflected forms match, each weighted by how much likelier it is in a
 toxic text. Phrases that begin with an entry but stand in harmless texts are
-exceptions. A text's weight is set against its length.
+exceptions. A text's weight is set against its number of words.
 
 Lexicon, exceptions and the scale of the score are learned from labelled texts.
 """
@@ -15,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import exp, log, log1p
+from unicodedata import normalize
 
 import ahocorasick
 import numpy as np
@@ -41,10 +44,16 @@ FOLDED = str.maketrans(
     "abcdehijklmonqpstwyxvaevikoptuxy" + "oieastas",
 )
 _WORD = regex.compile(r"[\p{L}\p{M}]+")
+_ACCENTS = regex.compile("[\u0300-\u036f]+")
 
 
 def fold(text: str) -> str:
-    return text.lower().translate(FOLDED)
+    """The text as the lexicon has it. Full-width and other styled letters become plain ones."""
+    return (text if text.isascii() else normalize("NFKC", text)).lower().translate(FOLDED)
+
+
+def without_accents(text: str) -> str:
+    return text if text.isascii() else normalize("NFC", _ACCENTS.sub("", normalize("NFD", text)))
 
 
 @dataclass
@@ -72,14 +81,17 @@ class Lexicon:
             start = last + 1 - len(entry)
             if start == 0 or not text[start - 1].isalpha():
                 word = _WORD.match(text, start)
-                following = _WORD.search(text, word.end(), word.end() + 40)
+                following = _WORD.search(text, word.end())
                 yield entry, f"{word[0]} {following[0]}" if following else word[0]
 
     def evidence(self, text: str) -> float:
         """The weight of a text's hits for its length, on a logarithmic scale."""
         folded = fold(text)
-        total = sum(self.weights[entry] for entry, phrase in self.hits(folded) if phrase not in self.exceptions and phrase.split(" ")[0] not in self.exceptions)
-        return log1p(1000 * total / (20 + folded.count(" "))) if total else 0.0
+        total = max(
+            sum(self.weights[entry] for entry, phrase in self.hits(reading) if phrase not in self.exceptions and phrase.split(" ")[0] not in self.exceptions)
+            for reading in {folded, without_accents(folded)}
+        )
+        return log1p(1000 * total / (20 + len(folded.split()))) if total else 0.0
 
     def score(self, text: str) -> float:
         slope, offset = self.scale
@@ -138,7 +150,11 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_RO
 
 
 def score_documents(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Score each row's whole text: doc_id, score (0 to 1) and predicted (1 from 0.7). Null texts count as empty."""
+    """Score each row's whole text: doc_id, score (0 to 1) and predicted (1 from 0.7).
+
+    Null texts count as empty. Repeated rows are scored one by one, and columns
+    besides doc_id and text are ignored.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

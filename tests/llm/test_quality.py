@@ -27,8 +27,11 @@ def slow_assess(text):
             repeated += line in seen
             seen.add(line)
     failed = len(words) < 10 or 100 * len(covered) > 20 * len(words)
-    return {"n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": len(re.findall(r"[#*$%&|<>]", text)), "n_dup_lines": repeated,
-            "n_repeat_words": len(covered), "longest_repeat": longest, "base_failed": failed, "kept": not failed and longest <= quality.LONGEST_REPEAT}
+    chars, repeated_chars = sum(map(len, words)), sum(len(words[i]) for i in covered)
+    kept = not failed and longest <= quality.LONGEST_REPEAT and 100 * repeated_chars <= quality.MOST_COVERED * chars
+    return {"n_words": len(words), "word_chars": chars, "n_symbols": len(re.findall(r"[#*$%&|<>]", text)), "n_dup_lines": repeated,
+            "n_repeat_words": len(covered), "n_repeat_chars": repeated_chars,
+            "longest_repeat": longest, "base_failed": failed, "kept": kept}
 
 
 ODD = [None, "", " \n\t\n ", "a", "é é é é é é é é é é é", "a\n a\na\na \n\na", "\x0b\x0cx\ry # <b>", "one two three four five six one two three four five six seven"]
@@ -51,6 +54,15 @@ def test_long_repeat_is_rejected_though_little_is_covered():
     assert found["longest_repeat"].tolist() == [0, 70]
 
 
+def test_coverage_alone_rejects():
+    """Ten of a hundred words repeat, but they are so long that they are half of the text."""
+    others, long = [f"w{k}" for k in range(90)], [x * 30 for x in "vwxyz"]
+    texts = [" ".join(others[:45] + passage + others[45:] + passage) for passage in (long, ["v", "w", "x", "y", "z"])]
+    found = quality.assess(pa.array(texts))
+    assert found["base_failed"].tolist() == [False, False] and found["longest_repeat"].tolist() == [5, 5]
+    assert found["kept"].tolist() == [False, True]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b", "x"), (1, None, None), (None, " ".join(map(str, range(20))), "x")]])
 def test_filter_keeps_rows_and_columns(spark, rows):
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, kept string")

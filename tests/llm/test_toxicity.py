@@ -11,6 +11,9 @@ def test_folding_exceptions_and_length():
     assert lexicon.evidence("You IDIOTS") == lexicon.evidence("You 1d1оts") > 0  # digits and a Cyrillic letter
     assert lexicon.evidence("the trash can") == lexicon.evidence("a trashy film") == lexicon.evidence("vidiot") == lexicon.evidence("") == 0
     assert lexicon.evidence("what trash") > lexicon.evidence("what trash" + " and more" * 100) > 0
+    assert lexicon.evidence("You ídiots") == lexicon.evidence("You ｉｄｉｏｔｓ") == lexicon.evidence("You i\u0301diots") == lexicon.evidence("You idiots")
+    assert lexicon.evidence("what trash " + "and more " * 250) == lexicon.evidence("what\n\ntrash\t" + "and\r\nmore  " * 250)
+    assert lexicon.evidence("the trash" + " " * 50 + "can") == 0
     assert lexicon.score("idiot") > 0.7 > 0.1 > lexicon.score("")
 
 
