@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airvault.session import ship_library
@@ -23,10 +25,51 @@ def fine_dust(readings: DataFrame) -> DataFrame:
         "station", "date", "sensor", "time_stamp", value.alias("value"), F.unix_micros("time_stamp").alias("at"))
 
 
-def _middle(values: Column) -> Column:
-    """The median of a sorted array."""
-    n = F.size(values)
-    return (F.get(values, ((n - 1) / 2).cast("int")) + F.get(values, (n / 2).cast("int"))) / 2
+def _median_difference(near: list[float], median: float) -> float:
+    """The median of the absolute differences of sorted values from ``median``.
+
+    The k values closest to it are neighbours, so halving finds where they begin.
+    """
+    n, found = len(near), []
+    for k in ((n + 1) // 2, n // 2 + 1):
+        first, last = 0, n - k
+        while first < last:
+            at = (first + last) // 2
+            if median - near[at] > near[at + k] - median:
+                first = at + 1
+            else:
+                last = at
+        found.append(max(median - near[first], near[first + k - 1] - median))
+    return sum(found) / 2
+
+
+def _spikes(reach: int, factor: float, floor: float, least: int):
+    """The spikes of one station's day. The values around each sample stay sorted from one sample to the next."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("at")
+        at, value, day = table.column("at").to_numpy(), table.column("value").to_numpy(), table.column("day")[0].as_py()
+        begin, end = np.searchsorted(at, at - reach, "left").tolist(), np.searchsorted(at, at + reach, "right").tolist()
+        values, near, first, last = value.tolist(), [], 0, 0
+        found, medians, spreads = [], [], []
+        for k in range(*np.searchsorted(at, [day * _DAY, (day + 1) * _DAY]).tolist()):
+            for v in values[last:end[k]]:
+                insort(near, v)
+            for v in values[first:begin[k]]:
+                del near[bisect_left(near, v)]
+            first, last, n = begin[k], end[k], len(near)
+            median = (near[(n - 1) // 2] + near[n // 2]) / 2
+            apart = abs(values[k] - median)
+            if n >= least and apart > floor:
+                spread = _median_difference(near, median)
+                if apart > factor * NORMAL_SPREAD * spread:
+                    found.append(k)
+                    medians.append(median)
+                    spreads.append(spread)
+        spikes = table.select(["station", "date", "sensor", "time_stamp", "value"]).take(pa.array(found, pa.int64()))
+        return spikes.append_column("median", pa.array(medians, pa.float64())).append_column("spread", pa.array(spreads, pa.float64()))
+
+    return run
 
 
 def spike_filter(readings: DataFrame, hours: float = 3, factor: float = 3, floor: float = 5, least: int = 5) -> DataFrame:
@@ -41,15 +84,12 @@ def spike_filter(readings: DataFrame, hours: float = 3, factor: float = 3, floor
     day has all that its own samples need.
     """
     reach = int(hours * _HOUR)
+    ship_library(readings.sparkSession)
     rows = fine_dust(readings)
     days = F.sequence(F.floor((F.col("at") - reach) / _DAY), F.floor((F.col("at") + reach) / _DAY))
-    around = Window.partitionBy("station", "day").orderBy("at").rangeBetween(-reach, reach)
-    near = rows.withColumn("day", F.explode(days)).withColumn("near", F.sort_array(F.collect_list("value").over(around)))
-    own = near.filter((F.col("day") == F.floor(F.col("at") / _DAY)) & (F.size("near") >= least)).withColumn("median", _middle(F.col("near")))
-    apart = F.abs(F.col("value") - F.col("median"))
-    spread = _middle(F.sort_array(F.transform("near", lambda v: F.abs(v - F.col("median")))))
-    return own.filter(apart > floor).withColumn("spread", spread).filter(apart > factor * NORMAL_SPREAD * F.col("spread")).select(
-        "station", "date", "sensor", "time_stamp", "value", "median", "spread")
+    return rows.withColumn("day", F.explode(days)).groupBy("station", "day").applyInArrow(
+        _spikes(reach, factor, floor, least),
+        "station string, date date, sensor bigint, time_stamp timestamp, value double, median double, spread double")
 
 
 def hourly_nowcast(readings: DataFrame) -> DataFrame:

@@ -50,6 +50,27 @@ def test_spikes_across_midnight(spark):
     assert levels.spike_filter(readings(spark, [])).isEmpty()
 
 
+def test_spikes_of_a_busy_station(spark):
+    """Made-up day of 60,000 samples: windows of 15,000 values or more, too many to hold or sort for each sample."""
+    rng = np.random.default_rng(5)
+    level = rng.normal(20, 4, 60_000).round(2)
+    level[::6000] += 80
+    second = np.arange(60_000) * 86_400 // 60_000
+    frame = pd.DataFrame({"at": second, "pm2_5_atm_a": level})
+    rows = spark.createDataFrame(frame).selectExpr("'s' station", "date'2024-01-01' date", "1L sensor", "timestamp_seconds(1704067200 + at) time_stamp", "pm2_5_atm_a")
+    found = {(int(r.time_stamp.timestamp()) - 1704067200, r.value): (r.median, r.spread) for r in levels.spike_filter(rows).collect()}
+    expected = {}
+    for k in np.flatnonzero(np.abs(level - 20) > 14):
+        near = level[(second >= second[k] - 10_800) & (second <= second[k] + 10_800)]
+        middle = np.median(near)
+        spread = np.median(np.abs(near - middle))
+        if abs(level[k] - middle) > 3 * levels.NORMAL_SPREAD * spread:
+            expected[second[k], level[k]] = (middle, spread)
+    checked = {key: value for key, value in found.items() if abs(key[1] - 20) > 14}
+    assert len(expected) >= 10 and checked.keys() == expected.keys()
+    assert np.allclose([checked[key] for key in expected], list(expected.values()))
+
+
 def slow_total(values, begins, penalty):
     parts = np.split(values, begins[1:])
     return sum(((part - part.mean()) ** 2).sum() + penalty for part in parts)
