@@ -221,3 +221,28 @@ def test_pages_across_day_boundaries(spark):
     # 145 rows: page 1 spans three days, page 2 holds the last 45, pages 3 and 5 are past the end.
     assert {r[0] for r in got} == {10, 11, 12, 20}
     assert sum(1 for r in got if r[0] == 12) == 45
+
+
+def busy_station(spark, requests):
+    """Made-up samples of one station, 70 a day, some stored under the day before or after, and the dates of ``requests``."""
+    from airvault.operators import explorer
+    from airvault.schema import canonical_readings
+
+    readings = canonical_readings(spark.range(280).selectExpr(
+        "'s' station", "date_add(date'2024-01-01', cast(id div 70 as int)) date", "id % 2 sensor",
+        "timestamp_seconds(1704067200 + 86400 * (id div 70) - 1200 + (id % 70) div 2 * 2600) time_stamp", "cast(id % 7 as double) pm2_5_atm_a"))
+    table = spark.createDataFrame(requests, "request_id long, station string, start_date date, end_date date, variable string, page int, search string")
+    return readings, explorer.request_dates(explorer.resolve_requests(table, explorer.stored_dates(readings)))
+
+
+@pytest.mark.parametrize("of", ["explorer_request_rows"])
+def test_busy_day_is_shared_out(spark, of):
+    from airvault.operators import explorer
+    from airvault.session import conf_scope
+
+    day = dt.date(2024, 1, 2)
+    readings, dates = busy_station(spark, [(k, "s", day, day, None, None, None) for k in range(20)])
+    with conf_scope(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = getattr(explorer, of)(explorer.request_rows(dates, readings.coalesce(1)))
+        sizes = [len(part) for part in rows.rdd.glom().collect() if part]
+    assert sum(sizes) == 20 * 70 and max(sizes) < sum(sizes)
