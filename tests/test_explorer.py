@@ -246,3 +246,12 @@ def test_busy_day_is_shared_out(spark, of):
         rows = getattr(explorer, of)(explorer.request_rows(dates, readings.coalesce(1)))
         sizes = [len(part) for part in rows.rdd.glom().collect() if part]
     assert sum(sizes) == 20 * 70 and max(sizes) < sum(sizes)
+
+
+def test_text_is_made_once_for_all_requests(spark):
+    from airvault.operators import explorer
+
+    readings, dates = busy_station(spark, [(k, "s", None, None, None, None, "2024-01-03 S") for k in range(3)])
+    rows = explorer.request_rows(dates, readings, searchable=True)
+    assert rows.filter(rows.text != explorer.F.lower(explorer.row_text(rows))).isEmpty()
+    assert explorer.row_search(rows).count() == rows.filter("text like '%2024-01-03%'").count() > 0
