@@ -235,7 +235,7 @@ def busy_station(spark, requests):
     return readings, explorer.request_dates(explorer.resolve_requests(table, explorer.stored_dates(readings)))
 
 
-@pytest.mark.parametrize("of", ["explorer_request_rows"])
+@pytest.mark.parametrize("of", ["explorer_request_rows", "variable_series"])
 def test_busy_day_is_shared_out(spark, of):
     from airvault.operators import explorer
     from airvault.session import conf_scope
