@@ -8,7 +8,7 @@ import pytest
 
 from airvault import jobs
 from airvault.schema import MEASURES
-from tests.helpers import canon
+from tests.helpers import canon, spark_rows
 
 
 def cell_text(v):
@@ -255,3 +255,16 @@ def test_text_is_made_once_for_all_requests(spark):
     rows = explorer.request_rows(dates, readings, searchable=True)
     assert rows.filter(rows.text != explorer.F.lower(explorer.row_text(rows))).isEmpty()
     assert explorer.row_search(rows).count() == rows.filter("text like '%2024-01-03%'").count() > 0
+
+
+def test_shared_rows_give_the_same_pages(spark):
+    from airvault.operators import explorer
+
+    day = lambda d: dt.date(2024, 1, d)
+    ranges = [(None, None), (day(2), day(3)), (day(2), None), (None, day(2)), (day(3), day(3))]
+    readings, dates = busy_station(spark, [(10 * k + page, "s", *r, None, page, None) for k, r in enumerate(ranges) for page in range(6)])
+    shown = explorer.shared_dates(dates)
+    once = explorer.request_rows(explorer.dates_once(shown), readings)
+    assert once.count() == readings.count()
+    own = spark_rows(explorer.page_rows(explorer.request_rows(dates, readings)))
+    assert len(own) == 280 + 140 + 210 + 140 + 70 and spark_rows(explorer.page_rows(once, shown=shown)) == own
