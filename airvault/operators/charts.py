@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airvault.schema import DEFAULT_VARIABLE
 from airvault.session import ship_library
 from airvault.storage import written
 
@@ -22,6 +23,10 @@ DAY_MS = 86_400_000
 _KEYS = ["request_id", "variable"]
 #: Areas this close, relative to the chart's width and height, count as equal.
 _SAME_AREA = 1e-9
+_SUMMARY = pa.schema([
+    ("request_id", pa.int64()), ("variable", pa.string()), ("day", pa.int64()), ("total", pa.int64()), ("part", pa.int64()), ("size", pa.int64()),
+    ("sum_x", pa.int64()), ("sum_y", pa.float64()), ("x", pa.list_(pa.int64())), ("y", pa.list_(pa.float64())), ("gap", pa.list_(pa.int64())),
+])
 
 
 def outline(x: np.ndarray, y: np.ndarray, part: np.ndarray) -> np.ndarray:
@@ -41,36 +46,48 @@ def outline(x: np.ndarray, y: np.ndarray, part: np.ndarray) -> np.ndarray:
 
 
 def _summarised(points: int):
-    """One day of a series as a row for each group: its number of points, their sums, and its corners.
+    """One day of each request's series as a row for each group: its number of points, their sums, and its corners.
 
     ``gap`` is the time of the day's first point without value after the
-    corner. A row without group tells the day's first such point at all.
+    corner. A row without group tells the day's first such point at all. The
+    day's points are given once for all requests, and those that show the same
+    of them in the same place share the work.
     """
 
-    def run(table: pa.Table) -> pa.Table:
-        x, y = table.column("x").to_numpy(), table.column("y").to_numpy()
-        order = np.lexsort((y, ~np.isnan(y), x))
-        x, y = x[order], y[order]
+    def groups(x: np.ndarray, y: np.ndarray, day: int, before: int, total: int) -> dict:
         empty = np.isnan(y)
         gap = np.append(x, -1)[np.minimum.accumulate(np.where(empty, np.arange(len(x)), len(x))[::-1])[::-1]]
         first_empty = x[empty][:1]
         x, y, gap = x[~empty], y[~empty], gap[~empty]
 
-        total, place = table.column("total")[0].as_py(), table.column("before")[0].as_py() + np.arange(len(x))
+        place = before + np.arange(len(x))
         group = place if total <= points else np.where(place == total - 1, points - 2, (place - 1) * (points - 2) // (total - 2))
         group[place == 0] = -1
         begin = np.flatnonzero(np.diff(group, prepend=-2))
         corner = outline((x - x[:1]).astype(float), y, group)
         limits = np.searchsorted(corner, [*begin, len(x)])
         size = np.diff([*begin, len(x)])
-        sums = [np.add.reduceat(v, begin) if len(begin) else v for v in (x - DAY_MS * table.column("day")[0].as_py(), y)]
-        rows = len(begin) + len(first_empty)
+        sums = [np.add.reduceat(v, begin) if len(begin) else v for v in (x - DAY_MS * day, y)]
         lists = [pa.ListArray.from_arrays(pa.array([*limits, *[limits[-1] + 1] * len(first_empty)], pa.int32()), pa.array(np.append(v[corner], e)))
                  for v, e in ((x, first_empty), (y, first_empty * np.nan), (gap, first_empty))]
         fill = lambda values, kind: pa.array([*values.tolist(), *[None] * len(first_empty)], kind)
-        return pa.table([*(pa.array([table.column(k)[0].as_py()] * rows, table.schema.field(k).type) for k in (*_KEYS, "day", "total")),
-                         fill(group[begin], pa.int64()), fill(size, pa.int64()), fill(sums[0], pa.int64()), fill(sums[1], pa.float64()), *lists],
-                        names=[*_KEYS, "day", "total", "part", "size", "sum_x", "sum_y", "x", "y", "gap"])
+        return dict(zip(("part", "size", "sum_x", "sum_y", "x", "y", "gap"), (
+            fill(group[begin], pa.int64()), fill(size, pa.int64()), fill(sums[0], pa.int64()), fill(sums[1], pa.float64()), *lists)))
+
+    def run(series: pa.Table, shown: pa.Table) -> pa.Table:
+        x, y, date = (series.column(k).to_numpy() for k in ("x", "y", "date"))
+        order = np.lexsort((y, ~np.isnan(y), x))
+        x, y, date = x[order], y[order], date[order]
+        done, found = {}, [_SUMMARY.empty_table()]
+        for row in shown.to_pylist():
+            key = tuple(row[k] for k in ("first", "last", "before", "total"))
+            if key not in done:
+                own = (date >= row["first"]) & (date <= row["last"])
+                done[key] = groups(x[own], y[own], row["day"], row["before"], row["total"])
+            n = len(done[key]["part"])
+            keys = {k: pa.array([row[k]] * n, _SUMMARY.field(k).type) for k in (*_KEYS, "day", "total")}
+            found.append(pa.table({**keys, **done[key]}, schema=_SUMMARY))
+        return pa.concat_tables(found)
 
     return run
 
@@ -110,7 +127,7 @@ def _chosen(points: int):
     return run
 
 
-def thin_series(series: DataFrame, points: int = 100) -> DataFrame:
+def thin_series(series: DataFrame, points: int = 100, shown: DataFrame | None = None) -> DataFrame:
     """At most ``points`` values of each series, and a gap wherever one lies between them.
 
     ``series`` has request_id, variable, x (epoch milliseconds) and y, as
@@ -118,16 +135,29 @@ def thin_series(series: DataFrame, points: int = 100) -> DataFrame:
     one of each of ``points - 2`` groups, of equal number, between. NaN counts
     as no value. Where points without value lie between two that stay, the
     first of them stays too. A series without values gives no rows.
+
+    Requests can share their points: with ``shown``, from ``shared_dates``, ``series``
+    are those of the shared requests, with the date each point is stored under.
     """
     if points < 3:
         raise ValueError("a thinned series needs three points at least")
     ship_library(series.sparkSession)
-    day = F.floor(F.col("x") / DAY_MS)
-    rows = written(series.select(*_KEYS, "x", F.nanvl("y", F.lit(None).cast("double")).alias("y"), day.alias("day")), "series")
-    days = rows.groupBy(*_KEYS, "day").agg(F.count("y").alias("n"))
+    shared, day = ["shared", "variable"], F.floor(F.col("x") / DAY_MS)
+    date = F.lit(0) if shown is None else F.unix_date("date")
+    rows = written(series.select(
+        F.col("request_id").alias("shared"), "variable", date.alias("date"), "x", F.nanvl("y", F.lit(None).cast("double")).alias("y"), day.alias("day")), "series")
+    days = rows.groupBy(*shared, "date", "day").agg(F.count("y").alias("n"))
+    if shown is None:
+        days = days.withColumn("request_id", F.col("shared"))
+    else:
+        dates = shown.select("request_id", "shared", F.coalesce("variable", F.lit(DEFAULT_VARIABLE)).alias("variable"), F.unix_date("date").alias("date"))
+        days = dates.join(days, [*shared, "date"])
+    days = days.groupBy("request_id", *shared, "day").agg(F.sum("n").alias("n"), F.min("date").alias("first"), F.max("date").alias("last"))
     series_days = Window.partitionBy(*_KEYS)
     earlier = series_days.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*_KEYS, "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(series_days).alias("total")).filter("total > 0")
+    days = days.withColumns({"before": F.coalesce(F.sum("n").over(earlier), F.lit(0)), "total": F.sum("n").over(series_days)}).filter("total > 0")
     summary = "request_id bigint, variable string, day bigint, total bigint, part bigint, size bigint, sum_x bigint, sum_y double, x array<bigint>, y array<double>, gap array<bigint>"
-    corners = rows.join(days, [*_KEYS, "day"]).groupBy(*_KEYS, "day").applyInArrow(_summarised(points), summary)
+    # Renamed to themselves, the keys are told apart from those of the rows they came from.
+    days = days.select(*(F.col(k).alias(k) for k in days.columns))
+    corners = rows.groupBy(*shared, "day").cogroup(days.groupBy(*shared, "day")).applyInArrow(_summarised(points), summary)
     return corners.groupBy(*_KEYS).applyInArrow(_chosen(points), "request_id bigint, variable string, x bigint, y double")

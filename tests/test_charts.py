@@ -1,12 +1,16 @@
 """Thinned chart series, against a plain version that walks through each series."""
 
+import datetime as dt
 import math
 import random
 
 import pytest
 
 from airvault import jobs
+from airvault.operators import explorer
 from airvault.operators.charts import thin_series
+from tests.helpers import spark_rows
+from tests.test_explorer import busy_station
 
 
 def slow_thinned(series, points):
@@ -71,3 +75,14 @@ def test_odd_series(spark):
     assert found == {key: rows for key, values in made.items() if (rows := slow_thinned(values, 12))}
     assert thin_series(series.limit(0)).isEmpty()
     assert max(sum(y is not None for _, y in values) for values in found.values()) == 12
+
+
+def test_requests_share_their_points(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    ranges = [(None, None), (day(2), day(3)), (day(2), None), (None, day(2)), (day(3), day(3))]
+    readings, dates = busy_station(spark, [(10 * k + n, "s", *r, name, None, None) for k, r in enumerate(ranges) for n, name in enumerate([None, "pm2_5_atm_a", "voc_a"])])
+    shown = explorer.shared_dates(dates, "variable")
+    once = explorer.variable_series(explorer.request_rows(explorer.dates_once(shown, "variable"), readings), "date")
+    assert once.count() == 3 * readings.count()
+    own = thin_series(explorer.variable_series(explorer.request_rows(dates, readings)), 12)
+    assert own.count() == 10 * 12 and spark_rows(thin_series(once, 12, shown)) == spark_rows(own)
