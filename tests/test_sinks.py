@@ -4,13 +4,16 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from airvault.schema import MEASURES, READINGS_SCHEMA
+from airvault.sinks.day_files import tables_by_key
 from airvault.sinks.manifest import manifest_document, publish_manifest
 from airvault.sinks.named_files import write_named_files
 from airvault.sinks.partitioned import write_partitions
-from airvault.sources.archive import archive_scan
+from airvault.sources.archive import archive_rows, archive_scan
 from airvault.sources.manifest import load_manifest
 
 
@@ -95,3 +98,41 @@ def test_channels_are_compared(spark):
     assert found["humidity"] == (12, 12, "agree") and found["temperature"] == (0, 12, "dead_a") and found["pressure"] == (0, 0, "no_data")
     assert found["voc"] == (12, 12, "diverging") and found["pm1_0_atm"] == (12, 0, "dead_b") and found["deciviews"] == (12, 12, "stuck_a")
     assert found["visual_range"] == (12, 12, "agree")
+
+
+def test_each_day_is_one_file(spark, scratch):
+    root = f"{scratch}/air-quality"
+    names = ["50%/a:b", "c d"]
+    for value in (1.0, 2.0):
+        write_partitions(readings(spark, [(name, D1, dt.datetime(2024, 1, 1, hour), value) for name in names for hour in (5, 3)]), root)
+        stored = sorted(f"{os.path.relpath(folder, root)}/{name}" for folder, _, files in os.walk(root) for name in files)
+        assert stored == ["station=50%25%2Fa%3Ab/date=2024-01-01/part-0.parquet", "station=c d/date=2024-01-01/part-0.parquet"]
+        for rows in (archive_scan(spark, root), archive_rows(spark, root)):
+            assert sorted((r.station, r.date, r.time_stamp.hour, r.humidity_a) for r in rows.collect()) == [(name, D1, hour, value) for name in names for hour in (3, 5)]
+
+
+def test_files_of_another_writer_are_replaced(spark, scratch):
+    root = f"{scratch}/air-quality"
+    old = readings(spark, [("a", day, dt.datetime(2024, 1, 1, hour), 1.0) for day in (D1, D2) for hour in range(4)])
+    old.repartition(4).write.partitionBy("station", "date").parquet(root)
+    write_partitions(readings(spark, [(name, D2, dt.datetime(2024, 1, 2), 2.0) for name in "ab"]), root)
+    got = sorted((r.station, r.date, r.humidity_a) for r in archive_scan(spark, root).collect())
+    assert got == [("a", D1, 1.0)] * 4 + [("a", D2, 2.0), ("b", D2, 2.0)]
+    assert not [name for name in os.listdir(root) if name.startswith(".staging")]
+
+
+def test_failed_write_leaves_the_archive(spark, scratch):
+    root = f"{scratch}/air-quality"
+    write_partitions(readings(spark, [("a", D1, dt.datetime(2024, 1, 1), 1.0)]), root)
+    new = readings(spark, [(name, D1, dt.datetime(2024, 1, 1), 2.0) for name in "abc"])
+    with pytest.raises(Exception, match="no such day"):
+        write_partitions(new.withColumn("humidity_a", F.when(F.col("station") == "c", F.raise_error(F.lit("no such day"))).otherwise(2.0)), root)
+    assert [(r.station, r.humidity_a) for r in archive_scan(spark, root).collect()] == [("a", 1.0)]
+
+
+def test_rows_of_a_key_may_span_batches():
+    rows = [("a", 1), ("a", 1), ("a", 2), ("b", 2), ("b", 2), ("b", 2), ("c", 1)]
+    for size in (1, 2, 3, 7):
+        batches = pa.table([list(column) for column in zip(*rows)], ["station", "date"]).to_batches(size)
+        found = [(t.column("station")[0].as_py(), t.column("date")[0].as_py(), len(t)) for t in tables_by_key(batches, ["station", "date"])]
+        assert found == [("a", 1, 2), ("a", 2, 1), ("b", 2, 3), ("c", 1, 1)]
