@@ -268,3 +268,21 @@ def test_shared_rows_give_the_same_pages(spark):
     assert once.count() == readings.count()
     own = spark_rows(explorer.page_rows(explorer.request_rows(dates, readings)))
     assert len(own) == 280 + 140 + 210 + 140 + 70 and spark_rows(explorer.page_rows(once, shown=shown)) == own
+
+
+def test_requests_alike_share_their_rows(spark):
+    import datetime as dt
+
+    from airvault.operators import explorer
+    from airvault.schema import READINGS_SCHEMA
+
+    day = dt.date(2024, 1, 1)
+    readings = spark.createDataFrame([("a", day, 1, dt.datetime(2024, 1, 1, hour), float(hour), *[None] * 31) for hour in range(3)], READINGS_SCHEMA)
+    dates = spark.createDataFrame(
+        [(k, "a", day, variable, None, search) for k, (variable, search) in enumerate([("humidity_a", "01:00"), ("humidity_a", "01:00"), ("voc_a", "01:00"), (None, "A")])],
+        "request_id long, station string, date date, variable string, page int, search string")
+    found = explorer.row_search(explorer.asked_rows(dates, readings, "search", searchable=True))
+    assert sorted((sorted(r.request_id), r.humidity_a) for r in found.collect()) == [([0, 1, 2], 1.0), ([3], 0.0), ([3], 1.0), ([3], 2.0)]
+    assert sorted((r.request_id, r.humidity_a) for r in explorer.for_each_request(found).collect()) == [(0, 1.0), (1, 1.0), (2, 1.0), (3, 0.0), (3, 1.0), (3, 2.0)]
+    series = explorer.variable_series(explorer.asked_rows(dates, readings, "variable"))
+    assert series.count() == 9 and explorer.for_each_request(series).count() == 12
