@@ -68,3 +68,13 @@ def test_types_are_read_alike_however_many_files_share_them(spark, scratch):
     assert len(rows) == 10 and rows["alpha", first] == 41.5 and rows["alpha", first + dt.timedelta(hours=1)] is None
     assert rows["alpha", dt.datetime(2024, 1, 7)] == 7.0 and rows["beta gamma", first] == 0.5 and rows["007", dt.datetime(2024, 1, 2)] is None
     assert drift.read_drifted(spark, root, drift.file_footers(spark, root)).exceptAll(whole).isEmpty()
+
+
+def test_small_files_are_handed_on_together(tmp_path):
+    paths = [f"{tmp_path}/station=a/date=2024-01-01/{k}.parquet" for k in range(drift.FOOTERS_HELD + 1)]
+    (tmp_path / "station=a/date=2024-01-01").mkdir(parents=True)
+    for k, path in enumerate(paths):
+        pq.write_table(pa.table({"sensor": [k], "humidity_a": [k]}), path)
+    batches = [pa.RecordBatch.from_pydict({"path": paths})]
+    assert [batch.column("sensor").to_pylist() for batch in drift._canonical_file_reader(batches)] == [list(range(len(paths)))]
+    assert [batch.num_rows for batch in drift._footer_reader(batches)] == [2 * drift.FOOTERS_HELD, 2]
