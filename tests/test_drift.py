@@ -78,3 +78,20 @@ def test_small_files_are_handed_on_together(tmp_path):
     batches = [pa.RecordBatch.from_pydict({"path": paths})]
     assert [batch.column("sensor").to_pylist() for batch in drift._canonical_file_reader(batches)] == [list(range(len(paths)))]
     assert [batch.num_rows for batch in drift._footer_reader(batches)] == [2 * drift.FOOTERS_HELD, 2]
+
+
+def test_choosing_files_reads_each_footer_once(spark, scratch):
+    for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+        write(scratch, "alpha", day, base("alpha", day, 2, "us"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    footers = drift.file_footers(spark, f"{scratch}/air-quality").mapInArrow(counted, drift.FOOTER_SCHEMA)
+    lo = int(dt.datetime(2024, 1, 2, tzinfo=UTC).timestamp()) * 1_000_000
+    picked = drift.files_overlapping(footers, "alpha", lo, lo + 1)
+    assert [r.column for r in picked.orderBy("position").collect()] == ["station", "date", "sensor", "time_stamp"]
+    assert seen.value == 3 * 4
