@@ -1,15 +1,17 @@
 """Writers: partition overwrite, named files and the manifest document."""
 
 import datetime as dt
+import io
 import json
 import os
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from airvault.schema import MEASURES, READINGS_SCHEMA
-from airvault.sinks.day_files import tables_by_key
+from airvault.sinks.day_files import tables_by_key, write_small_file
 from airvault.sinks.manifest import manifest_document, publish_manifest
 from airvault.sinks.named_files import write_named_files
 from airvault.sinks.partitioned import write_partitions
@@ -136,3 +138,20 @@ def test_rows_of_a_key_may_span_batches():
         batches = pa.table([list(column) for column in zip(*rows)], ["station", "date"]).to_batches(size)
         found = [(t.column("station")[0].as_py(), t.column("date")[0].as_py(), len(t)) for t in tables_by_key(batches, ["station", "date"])]
         assert found == [("a", 1, 2), ("a", 2, 1), ("b", 2, 3), ("c", 1, 1)]
+
+
+def test_small_files_are_written_in_one_piece():
+    pieces = []
+
+    class Out(io.BytesIO):
+        def write(self, data):
+            pieces.append(bytes(data))
+            return len(data)
+
+    class Files:
+        def open_output_stream(self, path):
+            return Out()
+
+    table = pa.table({name: [1.5, None] for name in MEASURES})
+    write_small_file(table, "any.parquet", Files())
+    assert len(pieces) == 1 and pq.read_table(io.BytesIO(pieces[0])).equals(table)
